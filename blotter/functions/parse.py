@@ -12,12 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and decimal digits, with white space around them.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 # A decimal number: optional sign, digits with an optional point (or a point
-# and digits), an optional exponent; white space around it. No 'nan', 'inf'
-# or letter suffix such as '40.5d', which Spark's own cast would accept.
-DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+# and digits), an optional exponent. No 'nan', 'inf' or letter suffix such as
+# '40.5d', which Spark's own cast would accept.
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+# A decimal number with white space around it.
+DECIMAL_TEXT = rf"^\s*{DECIMAL_NUMBER}\s*$"
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -37,13 +40,19 @@ def is_blank(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """Integer text ('075', '+75', ' 75 ') to int; anything else, or overflow, to null."""
-    return F.regexp_extract(col_of(c), INTEGER_TEXT, 1).try_cast("int")
+    """Integer text ('075', '+75', ' 75 ') to int; anything else, or overflow, to null.
+
+    The shape test admits only what the cast reads the same way (the cast
+    itself trims the surrounding white space).
+    """
+    c = col_of(c)
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
 
 
 def parse_decimal(c: str | Column) -> Column:
     """Decimal or exponent text to double; anything else to null."""
-    return F.regexp_extract(col_of(c), DECIMAL_TEXT, 1).try_cast("double")
+    c = col_of(c)
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def parse_mdy_date(c: str | Column) -> Column:

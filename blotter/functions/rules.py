@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter import profile
-from blotter.functions.parse import col_of, is_blank, parse_decimal, parse_int
+from blotter.functions.parse import DECIMAL_NUMBER, DECIMAL_TEXT, INTEGER_TEXT, col_of, is_blank
 
 VALID = "VALID"
 INVALID = "INVALID"
@@ -28,7 +28,6 @@ NULL = "NULL"
 
 # Patterns of the pattern rules, written for rlike (which searches, so each is anchored).
 COMPLAINT_ID_PATTERN = r"^[1-9][0-9]"
-DATE_PATTERN = r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/([0-9]{4})$"
 TIME_PATTERN = r"^((([01]?[0-9]|2[0-3]):)?[0-5]?[0-9]:)?[0-5]?[0-9]$"
 CODE_PATTERN = r"^[1-9][0-9]{2}$"
 
@@ -79,38 +78,62 @@ def one_of(name: str, values: tuple[str, ...], tag: str = "STRING") -> Rule:
 
 def int_range(name: str, low: int, high: int, tag: str, inclusive: bool,
               blank_status: str = NULL) -> Rule:
+    """An integer (optional sign, digits, white space around) in a range."""
+
     def test(c: Column) -> Column:
-        v = parse_int(c)
-        return (v >= low) & (v <= high) if inclusive else (v > low) & (v < high)
+        v = c.try_cast("int")
+        in_range = (v >= low) & (v <= high) if inclusive else (v > low) & (v < high)
+        return c.rlike(INTEGER_TEXT) & in_range
 
     return Rule(name, tag, test, blank_status)
 
 
+def strictly_between(v: Column, low: float, high: float) -> Column:
+    return (v > low) & (v < high)
+
+
 def decimal_range(name: str, low: float, high: float, tag: str = "COORDINATE",
                   blank_status: str = INVALID) -> Rule:
+    """A decimal number (no 'nan', 'inf' or letter suffix) strictly between two bounds."""
+
     def test(c: Column) -> Column:
-        v = parse_decimal(c)
-        return (v > low) & (v < high)
+        return c.rlike(DECIMAL_TEXT) & strictly_between(c.try_cast("double"), low, high)
 
     return Rule(name, tag, test, blank_status)
 
 
+def date_pattern(first_year: int = profile.FIRST_YEAR, last_year: int = profile.LAST_YEAR) -> str:
+    """Month/day/year with month 1-12, day 1-31 and one of the years, as one anchored pattern."""
+    years = "|".join(str(y) for y in range(first_year, last_year + 1))
+    return rf"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/({years})$"
+
+
 def date_rule(first_year: int = profile.FIRST_YEAR, last_year: int = profile.LAST_YEAR) -> Rule:
     """Month/day/year with month 1-12, day 1-31 and a year in range; no calendar check."""
+    return pattern("validate_dates", date_pattern(first_year, last_year), "DATE")
 
-    def test(c: Column) -> Column:
-        year = F.regexp_extract(c, DATE_PATTERN, 3)
-        return c.rlike(DATE_PATTERN) & year.try_cast("int").between(first_year, last_year)
 
-    return Rule("validate_dates", "DATE", test)
+# Two decimal numbers separated by the only comma, white space allowed around each.
+PAIR_PATTERN = rf"^\s*{DECIMAL_NUMBER}\s*,\s*{DECIMAL_NUMBER}\s*$"
+
 
+def lat_lon_rule(lat_bounds: tuple[float, float] = profile.LATITUDE_BOUNDS,
+                 lon_bounds: tuple[float, float] = profile.LONGITUDE_BOUNDS) -> Rule:
+    """'(lat, lon)': drop every parenthesis, split at commas, need two valid parts.
 
-def lat_lon_rule(lat: Rule, lon: Rule) -> Rule:
-    """'(lat, lon)': drop every parenthesis, split at commas, need two valid parts."""
+    The shape test (exactly one comma between two numbers) stands for the
+    split into two parts and for each part's number test, so only
+    well-formed cells reach the two casts and the bounds.
+    """
 
     def test(c: Column) -> Column:
-        parts = F.split(F.translate(c, "()", ""), ",", -1)
-        return (F.size(parts) == 2) & lat.test(F.get(parts, 0)) & lon.test(F.get(parts, 1))
+        bare = F.replace(F.replace(c, F.lit("("), F.lit("")), F.lit(")"), F.lit(""))
+        parts = F.split(bare, ",", 2)
+        return (
+            bare.rlike(PAIR_PATTERN)
+            & strictly_between(F.get(parts, 0).try_cast("double"), *lat_bounds)
+            & strictly_between(F.get(parts, 1).try_cast("double"), *lon_bounds)
+        )
 
     return Rule("validate_lat_lon", "STRING", test, INVALID)
 
@@ -131,7 +154,7 @@ Y_COORD = int_range("validate_y_coord", *profile.Y_COORD_BOUNDS, tag="COORDINATE
                     inclusive=False, blank_status=INVALID)
 LATITUDE = decimal_range("validate_latitude", *profile.LATITUDE_BOUNDS)
 LONGITUDE = decimal_range("validate_longitude", *profile.LONGITUDE_BOUNDS)
-LAT_LON = lat_lon_rule(LATITUDE, LONGITUDE)
+LAT_LON = lat_lon_rule()
 
 # The rule of each of the 24 complaint columns.
 COLUMN_RULES: dict[str, Rule] = {

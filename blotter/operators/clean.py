@@ -60,6 +60,23 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = DEFAULT_FILLS) ->
     })
 
 
+_GATES_REJECT_HEADER: dict[tuple, bool] = {}
+
+
+def gates_reject_header(spark, gates: tuple[str, ...] = R.GATE_COLUMNS,
+                        rules: Mapping[str, R.Rule] = R.COLUMN_RULES,
+                        header: Mapping[str, str] = schema.HEADER_TEXT) -> bool:
+    """Whether a header line always fails the gates (for the default rules it does:
+    'CMPLNT_FR_DT' is no date). Decided once per rule set on a one-row literal table."""
+    key = (tuple(gates), tuple((c, id(rules[c])) for c in gates), tuple(header.items()))
+    if key not in _GATES_REJECT_HEADER:
+        line = spark.createDataFrame([tuple(header.get(c) for c in schema.COLUMNS)],
+                                     schema.RAW_SCHEMA)
+        passes = line.select(gates_pass(gates, rules).alias("p")).first()["p"]
+        _GATES_REJECT_HEADER[key] = not passes
+    return _GATES_REJECT_HEADER[key]
+
+
 def clean_complaints(raw: DataFrame, gates: tuple[str, ...] = R.GATE_COLUMNS,
                      rules: Mapping[str, R.Rule] = R.COLUMN_RULES,
                      defaults: Mapping[str, str] = DEFAULT_FILLS) -> DataFrame:
@@ -67,9 +84,17 @@ def clean_complaints(raw: DataFrame, gates: tuple[str, ...] = R.GATE_COLUMNS,
 
     Returns the 24 text columns in table order, one row per kept input row;
     repeated rows stay. Running it on its own output changes nothing.
+
+    When the gates are known to reject a header line, the header test only
+    compares the gate cells: the result is the same, and a report that needs
+    a few columns then reads only those and the gate columns from the scan,
+    instead of all 24.
     """
+    header = schema.HEADER_TEXT
+    if gates_reject_header(raw.sparkSession, gates, rules, header):
+        header = {c: header[c] for c in gates}
     return (
-        raw.transform(drop_header_rows)
+        raw.transform(lambda d: drop_header_rows(d, header))
         .transform(lambda d: keep_valid(d, gates, rules))
         .transform(lambda d: fill_defaults(d, defaults))
         .select(*schema.COLUMNS)
