@@ -24,18 +24,20 @@ def count_by(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
 
 def count_by_scope(df: DataFrame, keys: Sequence[str], scope_col: str = "boro_nm",
                    all_label: str = profile.ALL_SCOPE, extra_aggs: Sequence[Column] = (),
-                   ) -> DataFrame:
+                   weight: str | None = None) -> DataFrame:
     """The same count citywide and per borough: (scope, keys..., n, extras...).
 
     One grouping-sets aggregate: Spark expands each row into its borough
     group and its citywide group before the partial aggregation, so one
     scan and one shuffle produce every scope. ``grouping(scope_col)`` tells
     the citywide rows apart, so a null borough could never pose as 'ALL'.
+    With ``weight``, rows are pre-aggregated counts and ``n`` sums that column.
     """
     keys = list(keys)
     grouped = df.groupingSets([[scope_col, *keys], keys], scope_col, *keys)
+    n = F.sum(weight) if weight else F.count(F.lit(1))
     counted = grouped.agg(
-        F.count(F.lit(1)).alias("n"), *extra_aggs, F.grouping(scope_col).alias("_citywide")
+        n.alias("n"), *extra_aggs, F.grouping(scope_col).alias("_citywide")
     )
     scope = F.when(F.col("_citywide") == 1, F.lit(all_label)).otherwise(F.col(scope_col))
     extras = [c for c in counted.columns if c not in {scope_col, "_citywide", "n", *keys}]

@@ -17,23 +17,26 @@ def quality_report(raw: DataFrame, columns: Iterable[str] = schema.COLUMNS,
                    id_column: str = "cmplnt_num") -> DataFrame:
     """One row per input row and judged column: (cmplnt_num, column_name, value, status, value_type).
 
-    Header rows are removed first. All columns are judged in one projection
-    and turned into rows by ``inline`` over one scan of the input.
+    Header rows are removed first. Each cell's status is computed once in a
+    projection (the tag follows from it), then ``inline`` turns the judged
+    cells into rows, all over one scan of the input.
     """
+    columns = list(columns)
+    judged = raw.transform(drop_header_rows).select(
+        F.col(id_column).alias("cmplnt_num"),
+        *[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)],
+        *[rules[c].status(c).alias(f"_s{i}") for i, c in enumerate(columns)],
+    )
     cells = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).alias("value"),
-            rules[c].status(c).alias("status"),
-            rules[c].value_type(c).alias("value_type"),
+            F.col(f"_v{i}").alias("value"),
+            F.col(f"_s{i}").alias("status"),
+            F.when(F.col(f"_s{i}") == F.lit(R.VALID), F.lit(rules[c].tag)).alias("value_type"),
         )
-        for c in columns
+        for i, c in enumerate(columns)
     ]
-    return (
-        raw.transform(drop_header_rows)
-        .select(F.col(id_column).alias("cmplnt_num"), F.inline(F.array(*cells)))
-        .select(*schema.VERDICT_COLUMNS)
-    )
+    return judged.select("cmplnt_num", F.inline(F.array(*cells)))
 
 
 def quality_summary(raw: DataFrame, columns: Iterable[str] = schema.COLUMNS,

@@ -1,104 +1,146 @@
 """All count reports of one analysis run from a single pass over the typed view.
 
-One grouping-sets aggregate carries every report's borough and city-wide
-grouping sets plus the cleaned-row totals; ``grouping_id`` names the report
-of each output row. The long result is written once to the shared folder
-(which also cuts the lineage, so a lost executor never re-scans the input),
-and each report is then split out of that small table into its own folder.
+Every count report is a roll-up of one of a few borough-level "grains": the
+calendar reports (year, month, day, weekday, with or without the offense)
+all roll up from (start date, offense), housing counts from (offense,
+development), and so on. One grouping-sets aggregate computes all grains in
+a single scan; that table, whose size is bounded by the distinct keys and
+not by the rows, is written once to the shared folder (which also cuts the
+lineage: a lost executor never re-scans the input), and each report, with
+its city-wide scope, is rolled up from it into its own folder.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter import profile
+from blotter.operators import filters
+from blotter.operators.aggregate import count_by_scope
 from blotter.operators.joins import join_small
+from blotter.plans import reports as R
 from blotter.plans.reports import REPORTS, key_column
 from blotter.sources import sinks
 
-CLEANED = "*cleaned"
+# The finest borough-level groupings the count reports need.
+GRAINS: dict[str, tuple[str, ...]] = {
+    "date_offense": ("cmplnt_fr_dt", "ofns_desc"),
+    "offense": ("ky_cd", "ofns_desc"),
+    "detailed_offense": ("pd_cd", "pd_desc"),
+    "time_offense": ("cmplnt_fr_tm", "ofns_desc"),
+    "precinct": ("addr_pct_cd",),
+    "housing_offense": ("ofns_desc", "hadevelopt"),
+    "park_offense": ("ofns_desc", "parks_nm"),
+}
+
+# The grain each count report rolls up from.
+GRAIN_OF: dict[str, str] = {
+    "offense_counts": "offense",
+    "detailed_offense_counts": "detailed_offense",
+    "year_counts": "date_offense",
+    "year_offense_counts": "date_offense",
+    "month_counts": "date_offense",
+    "month_offense_counts": "date_offense",
+    "date_offense_counts": "date_offense",
+    "day_counts": "date_offense",
+    "day_offense_counts": "date_offense",
+    "weekday_counts": "date_offense",
+    "time_offense_counts": "time_offense",
+    "precinct_counts": "precinct",
+    "housing_counts": "housing_offense",
+    "housing_offense_counts": "housing_offense",
+    "park_offense_counts": "park_offense",
+}
+
 UNFILTERED_REPORTS = tuple(name for name, r in REPORTS.items() if r.unfiltered)
 
 
-def combined_counts(typed: DataFrame, names: Sequence[str] = tuple(REPORTS)) -> DataFrame:
-    """Long table (report, scope, <every key column>, n) for the named reports.
+def grain_counts(typed: DataFrame, grains: dict[str, tuple[str, ...]] = GRAINS) -> DataFrame:
+    """(grain, boro_nm, <every grain key column>, n) from one scan of ``typed``.
 
-    Rows of report ``'*cleaned'`` hold the number of cleaned rows per scope.
-    Key columns a report does not use are null on its rows.
+    Key columns a grain does not use are null on its rows; ``grouping_id``
+    names the grain of each row.
     """
-    reports = [REPORTS[n] for n in names]
     keys: list[str] = []
-    for r in reports:
-        keys += [k for k in r.keys if k not in keys]
+    for g in grains.values():
+        keys += [k for k in g if k not in keys]
     cols = ["boro_nm", *keys]
-    sets: list[list[str]] = []
-    labels: dict[int, str] = {}
 
-    def gid(members: list[str]) -> int:
+    def gid(members: Sequence[str]) -> int:
         return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in members)
 
-    for r in reports + [None]:
-        members = list(r.keys) if r else []
-        for s in (["boro_nm", *members], members):
-            sets.append(s)
-            labels[gid(s)] = r.name if r else CLEANED
-
-    rows = typed.select("boro_nm", *[key_column(k) for k in keys])
-    counted = rows.groupingSets(sets, *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"),
-        F.grouping("boro_nm").alias("_citywide"),
+    sets = [["boro_nm", *g] for g in grains.values()]
+    labels = {gid(s): name for s, name in zip(sets, grains)}
+    counted = (
+        typed.select("boro_nm", *[key_column(k) for k in keys])
+        .groupingSets(sets, *cols)
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
     )
-    report = F.create_map(*[x for g, name in labels.items() for x in (F.lit(g), F.lit(name))])
-    scope = F.when(F.col("_citywide") == 1, F.lit(profile.ALL_SCOPE)).otherwise(F.col("boro_nm"))
-    out = counted.select(report[F.col("_gid")].alias("report"), scope.alias("scope"), *keys, "n")
-    for r in reports:
-        for k in r.drop_filler:
-            out = out.filter(~((F.col("report") == F.lit(r.name))
-                               & F.col(k).eqNullSafe(F.lit(profile.TEXT_FILLER))))
-    return out
+    grain = F.create_map(*[x for g, name in labels.items() for x in (F.lit(g), F.lit(name))])
+    return counted.select(grain[F.col("_gid")].alias("grain"), *cols, "n")
+
+
+def roll_up(grains: DataFrame, name: str) -> DataFrame:
+    """Count report ``name`` (scope, keys..., n) rolled up from the grain table."""
+    report = REPORTS[name]
+    rows = grains.filter(F.col("grain") == F.lit(GRAIN_OF[name])).select(
+        "boro_nm", *[key_column(k) for k in report.keys], "n")
+    for k in report.drop_filler:
+        rows = filters.drop_missing(rows, k)
+    return count_by_scope(rows, report.keys, weight="n")
 
 
 def count_reports_bundle(typed: DataFrame, out_dir: str,
-                         names: Sequence[str] = tuple(REPORTS), fmt: str = "parquet") -> DataFrame:
+                         names: Sequence[str] = tuple(REPORTS), fmt: str = "parquet",
+                         parallel_writes: int = 8) -> DataFrame:
     """Write every named report to ``out_dir/<report>/scope=<scope>/`` from one scan.
 
-    Returns the manifest (report, scope, n_groups, n_total, path), read back
-    from what was written.
+    The reports are independent small jobs over the stored grain table, so
+    up to ``parallel_writes`` of them are submitted at once and Spark's
+    scheduler runs them side by side. Returns the manifest (report, scope,
+    n_groups, n_total, path) of what was written, from the grain table.
     """
     spark = typed.sparkSession
-    combined_path = f"{out_dir}/_combined"
-    sinks.write_table(combined_counts(typed, names), combined_path, ("report",))
-    combined = spark.read.parquet(combined_path)
-    for name in names:
-        r = REPORTS[name]
-        part = combined.filter(F.col("report") == F.lit(name)).select("scope", *r.keys, "n")
-        sinks.write_by_scope(part, f"{out_dir}/{name}", fmt=fmt)
-    return (
-        combined.filter(F.col("report") != F.lit(CLEANED))
-        .groupBy("report", "scope")
-        .agg(F.count(F.lit(1)).alias("n_groups"), F.sum("n").alias("n_total"))
-        .withColumn("path", F.concat(F.lit(f"{out_dir}/"), F.col("report")))
-    )
+    grains_path = f"{out_dir}/_grains"
+    sinks.write_table(grain_counts(typed), grains_path)
+    grains = spark.read.parquet(grains_path)
+
+    def write(name: str) -> list[tuple]:
+        path = f"{out_dir}/{name}"
+        report = roll_up(grains, name)
+        sinks.write_by_scope(report, path, fmt=fmt)
+        if fmt == "parquet":
+            written = spark.read.parquet(path)
+        else:
+            written = spark.read.schema(report.drop("scope").schema).csv(path)
+        # One row per scope: a bounded summary of what was written.
+        totals = written.groupBy("scope").agg(
+            F.count(F.lit(1)).alias("n_groups"), F.sum("n").alias("n_total")).collect()
+        return [(name, r["scope"], r["n_groups"], r["n_total"], path) for r in totals]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        rows = [row for rows in pool.map(write, names) for row in rows]
+    return spark.createDataFrame(
+        rows, "report string, scope string, n_groups bigint, n_total bigint, path string")
 
 
 def report_totals_check(typed: DataFrame, names: Sequence[str] = UNFILTERED_REPORTS) -> DataFrame:
     """(report, scope, n_total, n_cleaned, balanced) for the unfiltered count reports.
 
-    Every cleaned row must be counted exactly once in each scope of each
-    report; all reports and the cleaned totals come from the same single
-    pass, and the per-scope totals (one row per scope) are broadcast.
+    Each report is computed by its own report function and summed per scope;
+    the cleaned-row count per scope (one row per scope) is broadcast to them.
+    All reports run as one plan, so their scans of the typed view run side by side.
     """
-    combined = combined_counts(typed, names)
-    totals = (
-        combined.filter(F.col("report") != F.lit(CLEANED))
-        .groupBy("report", "scope").agg(F.sum("n").alias("n_total"))
-    )
-    cleaned = combined.filter(F.col("report") == F.lit(CLEANED)).select(
-        "scope", F.col("n").alias("n_cleaned"))
-    return join_small(totals, cleaned, ["scope"], how="left").select(
-        "report", "scope", "n_total", F.coalesce("n_cleaned", F.lit(0)).alias("n_cleaned"),
-        (F.col("n_total") == F.coalesce("n_cleaned", F.lit(0))).alias("balanced"),
-    )
+    totals = None
+    for name in names:
+        t = R.count_report(typed, name).groupBy("scope").agg(F.sum("n").alias("n_total"))
+        t = t.select(F.lit(name).alias("report"), "scope", "n_total")
+        totals = t if totals is None else totals.unionByName(t)
+    cleaned = count_by_scope(typed.select("boro_nm"), []).withColumnRenamed("n", "n_cleaned")
+    joined = join_small(totals, cleaned, ["scope"], how="left")
+    n_cleaned = F.coalesce(F.col("n_cleaned"), F.lit(0).cast("bigint"))
+    return joined.select("report", "scope", "n_total", n_cleaned.alias("n_cleaned"),
+                         (F.col("n_total") == n_cleaned).alias("balanced"))

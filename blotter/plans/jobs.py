@@ -17,7 +17,7 @@ from blotter.operators import quality
 from blotter.operators.reshape import pivot_observed
 from blotter.plans import bundle, explore, rankings, reports
 from blotter.session import run_folder
-from blotter.sources import tables
+from blotter.sources import store, tables
 from blotter.streaming import jobs as streams
 
 
@@ -29,8 +29,15 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_complaints(raw_complaints(spark, data_dir))
 
 
+# Version of the stored typed table: changes whenever cleaning or typing changes.
+TYPED_VERSION = "typed-v1"
+
+
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.typed_complaints(cleaned(spark, data_dir))
+    """The typed view of the cleaned complaints, written once per raw input and reused."""
+    source = tables.table_path(data_dir, tables.COMPLAINTS_RAW)
+    return store.stored(spark, "typed-complaints", [source], TYPED_VERSION,
+                        lambda: cleaning.typed_complaints(cleaned(spark, data_dir)))
 
 
 # Cleaning and profiling.
