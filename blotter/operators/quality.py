@@ -17,26 +17,25 @@ def quality_report(raw: DataFrame, columns: Iterable[str] = schema.COLUMNS,
                    id_column: str = "cmplnt_num") -> DataFrame:
     """One row per input row and judged column: (cmplnt_num, column_name, value, status, value_type).
 
-    Header rows are removed first. Each cell's status is computed once in a
-    projection (the tag follows from it), then ``inline`` turns the judged
-    cells into rows, all over one scan of the input.
+    Header rows are removed first. One projection judges every cell (each
+    rule is evaluated once per cell), ``unpivot`` turns the judged cells into
+    rows, and the tag of a VALID cell is looked up by its column name; all
+    over one scan. (``unpivot`` plans as an Expand, which stays cheap to
+    optimise when callers filter the report on a column name.)
     """
     columns = list(columns)
     judged = raw.transform(drop_header_rows).select(
-        F.col(id_column).alias("cmplnt_num"),
-        *[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)],
-        *[rules[c].status(c).alias(f"_s{i}") for i, c in enumerate(columns)],
+        F.col(id_column).alias("_id"),
+        *[F.struct(F.col(c).alias("value"), rules[c].status(c).alias("status")).alias(c)
+          for c in columns],
+    )
+    tags = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(rules[c].tag))])
+    status = F.col("_cell.status")
+    return judged.unpivot(["_id"], columns, "column_name", "_cell").select(
+        F.col("_id").alias("cmplnt_num"), "column_name",
+        F.col("_cell.value").alias("value"), status.alias("status"),
+        F.when(status == F.lit(R.VALID), tags[F.col("column_name")]).alias("value_type"),
     )
-    cells = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_v{i}").alias("value"),
-            F.col(f"_s{i}").alias("status"),
-            F.when(F.col(f"_s{i}") == F.lit(R.VALID), F.lit(rules[c].tag)).alias("value_type"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return judged.select("cmplnt_num", F.inline(F.array(*cells)))
 
 
 def quality_summary(raw: DataFrame, columns: Iterable[str] = schema.COLUMNS,

@@ -14,12 +14,15 @@ def _csv(writer, header: bool):
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
     )
 
 
 def write_cleaned(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """The cleaned table: CSV with a header line, every value quoted, nothing trimmed."""
+    """The cleaned table: CSV with a header line, every value quoted, nothing trimmed.
+
+    CSV keeps no difference between a null and an empty cell: both are
+    written as ``""`` and read back as null, and both are blank to every rule.
+    """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         _csv(writer, header=True).csv(path)
