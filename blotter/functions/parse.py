@@ -22,6 +22,12 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A decimal number with white space around it.
 DECIMAL_TEXT = rf"^\s*{DECIMAL_NUMBER}\s*$"
 
+# The characters a decimal number may use, white space around them. Java's
+# decimal grammar, which the cast applies, accepts exactly DECIMAL_NUMBER
+# among strings made of these characters, so this cheap class test plus the
+# cast is the same test as DECIMAL_TEXT.
+DECIMAL_CHARS = r"^\s*[0-9.eE+-]+\s*$"
+
 # Month/day/year with one- or two-digit month and day and a four-digit year.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -50,9 +56,9 @@ def parse_int(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Decimal or exponent text to double; anything else to null."""
+    """Decimal or exponent text to double; anything else ('nan', 'inf', '40.5d') to null."""
     c = col_of(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_CHARS), c.try_cast("double"))
 
 
 def parse_mdy_date(c: str | Column) -> Column:

@@ -20,16 +20,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter import profile
-from blotter.functions.parse import DECIMAL_NUMBER, DECIMAL_TEXT, INTEGER_TEXT, col_of, is_blank
+from blotter.functions.parse import DECIMAL_CHARS, INTEGER_TEXT, col_of, is_blank
 
 VALID = "VALID"
 INVALID = "INVALID"
 NULL = "NULL"
 
 # Patterns of the pattern rules, written for rlike (which searches, so each is anchored).
-COMPLAINT_ID_PATTERN = r"^[1-9][0-9]"
 TIME_PATTERN = r"^((([01]?[0-9]|2[0-3]):)?[0-5]?[0-9]:)?[0-5]?[0-9]$"
-CODE_PATTERN = r"^[1-9][0-9]{2}$"
 
 
 @dataclass(frozen=True)
@@ -97,24 +95,62 @@ def decimal_range(name: str, low: float, high: float, tag: str = "COORDINATE",
     """A decimal number (no 'nan', 'inf' or letter suffix) strictly between two bounds."""
 
     def test(c: Column) -> Column:
-        return c.rlike(DECIMAL_TEXT) & strictly_between(c.try_cast("double"), low, high)
+        return c.rlike(DECIMAL_CHARS) & strictly_between(c.try_cast("double"), low, high)
 
     return Rule(name, tag, test, blank_status)
 
 
+def year_pattern(first_year: int, last_year: int) -> str:
+    """Four-digit years from first to last as one alternation per decade ('200[6-9]|201[0-6]')."""
+    parts = []
+    for decade in range(first_year // 10, last_year // 10 + 1):
+        low = max(first_year, decade * 10) % 10
+        high = min(last_year, decade * 10 + 9) % 10
+        parts.append(f"{decade}[{low}-{high}]")
+    return "|".join(parts)
+
+
 def date_pattern(first_year: int = profile.FIRST_YEAR, last_year: int = profile.LAST_YEAR) -> str:
     """Month/day/year with month 1-12, day 1-31 and one of the years, as one anchored pattern."""
-    years = "|".join(str(y) for y in range(first_year, last_year + 1))
+    years = year_pattern(first_year, last_year)
     return rf"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/({years})$"
 
 
+def complaint_id_rule() -> Rule:
+    """Starts with a digit 1-9 and then a digit; anything may follow.
+
+    Compares the first two characters instead of running a pattern: a
+    one-character string lies between '1' and '9' exactly when it is one of
+    those digits.
+    """
+
+    def test(c: Column) -> Column:
+        return F.substring(c, 1, 1).between("1", "9") & F.substring(c, 2, 1).between("0", "9")
+
+    return Rule("validate_complaint_id", "STRING", test)
+
+
+def code_rule() -> Rule:
+    """Exactly three digits, the first not 0 ('100' to '999').
+
+    Three characters that cast to an integer from 100 to 999 can only be
+    three digits (a sign, space or point would leave two digits at most).
+    """
+
+    def test(c: Column) -> Column:
+        return (F.length(c) == 3) & c.try_cast("int").between(100, 999)
+
+    return Rule("validate_codes", "STRING", test)
+
+
 def date_rule(first_year: int = profile.FIRST_YEAR, last_year: int = profile.LAST_YEAR) -> Rule:
     """Month/day/year with month 1-12, day 1-31 and a year in range; no calendar check."""
     return pattern("validate_dates", date_pattern(first_year, last_year), "DATE")
 
 
-# Two decimal numbers separated by the only comma, white space allowed around each.
-PAIR_PATTERN = rf"^\s*{DECIMAL_NUMBER}\s*,\s*{DECIMAL_NUMBER}\s*$"
+# Two runs of number characters separated by the only comma; each run must
+# then cast to a number, which holds exactly for decimal numbers.
+PAIR_PATTERN = r"^\s*[0-9.eE+-]+\s*,\s*[0-9.eE+-]+\s*$"
 
 
 def lat_lon_rule(lat_bounds: tuple[float, float] = profile.LATITUDE_BOUNDS,
@@ -138,10 +174,10 @@ def lat_lon_rule(lat_bounds: tuple[float, float] = profile.LATITUDE_BOUNDS,
     return Rule("validate_lat_lon", "STRING", test, INVALID)
 
 
-COMPLAINT_ID = pattern("validate_complaint_id", COMPLAINT_ID_PATTERN, "STRING")
+COMPLAINT_ID = complaint_id_rule()
 DATE = date_rule()
 TIME = pattern("validate_times", TIME_PATTERN, "TIME")
-CODE = pattern("validate_codes", CODE_PATTERN, "STRING")
+CODE = code_rule()
 DESCRIPTION = present()
 ATTEMPT_STATUS = one_of("validate_attempt_status", profile.ATTEMPT_STATUSES)
 LAW_CATEGORY = one_of("validate_law_category", profile.LAW_CATEGORIES)

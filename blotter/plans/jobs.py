@@ -30,7 +30,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored typed table: changes whenever cleaning or typing changes.
-TYPED_VERSION = "typed-v1"
+TYPED_VERSION = "typed-v2"
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:

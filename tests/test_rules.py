@@ -75,3 +75,60 @@ def test_custom_rule_plugs_in(spark):
     df = spark.createDataFrame([("ab",), ("abc",), ("",)], "cell string")
     assert [r.s for r in df.select(rule.status("cell").alias("s")).collect()] == [
         "VALID", "INVALID", "NULL"]
+
+
+def _random_cells(alphabet: str, max_len: int, n: int, seed: int) -> list[str]:
+    import random
+
+    rnd = random.Random(seed)
+    return ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, max_len)))
+            for _ in range(n)]
+
+
+def test_cheap_tests_equal_their_patterns(spark):
+    """Each rule's cheap form agrees with the plain pattern it stands for, on random text."""
+    import re
+
+    from blotter.functions.parse import DECIMAL_TEXT, parse_decimal
+
+    cells = (_random_cells("0123456789.eE+- \t", 7, 4000, 1)
+             + _random_cells("0123456789 +-.a", 4, 3000, 2)
+             + ["1.e5", "+.5", "5.", ".", "e5", "1e", "--1", "1e+", " 4.05e1 ", "0x1p3", "1d"])
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = df.select(
+        "cell",
+        parse_decimal("cell").isNotNull().alias("decimal"),
+        R.COMPLAINT_ID.passes("cell").alias("id"),
+        R.CODE.passes("cell").alias("code"),
+    ).collect()
+    for r in got:
+        assert r.decimal == bool(re.match(DECIMAL_TEXT, r.cell)), r.cell
+        assert r.id == bool(re.match(r"^[1-9][0-9]", r.cell)), r.cell
+        assert r.code == bool(re.fullmatch(r"[1-9][0-9]{2}", r.cell)), r.cell
+
+
+def test_lat_lon_cheap_form_equals_split_definition(spark):
+    """The pair rule equals: drop parentheses, split at commas, two valid parts."""
+    import re
+
+    from blotter.functions.parse import DECIMAL_TEXT
+
+    import random
+
+    rnd = random.Random(4)
+    near = [f"{rnd.choice(['(', '', '((', ' ('])}{rnd.choice(['', '+'])}{rnd.uniform(39.5, 41.5):.{rnd.randint(0, 4)}f}"
+            f"{rnd.choice([',', ', ', ' ,'])}{rnd.uniform(-75.5, -72.5):.{rnd.randint(0, 4)}f}"
+            f"{rnd.choice([')', '', ' )', ')('])}" for _ in range(3000)]
+    cells = _random_cells("0123456789.-,() e", 14, 4000, 3) + near + [
+        "(40.7, -73.9)", "40.5,-74", "(40.7,,-73.9)", "40.5,-74,", "(40, -74)", "(41.0, -74)"]
+
+    def expected(cell: str) -> bool:
+        parts = cell.replace("(", "").replace(")", "").split(",")
+        if len(parts) != 2 or not all(re.match(DECIMAL_TEXT, p) for p in parts):
+            return False
+        lat, lon = float(parts[0]), float(parts[1])
+        return 40 < lat < 41 and -75 < lon < -73
+
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    for r in df.select("cell", R.LAT_LON.passes("cell").alias("ok")).collect():
+        assert r.ok == expected(r.cell), r.cell
