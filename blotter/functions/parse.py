@@ -77,3 +77,11 @@ def null_if(c: str | Column, value: str) -> Column:
     """The cell, or null where it equals ``value``."""
     c = col_of(c)
     return F.when(c != F.lit(value), c)
+
+
+def normalize_dates(c: str | Column, fmt: str = "MM/dd/yyyy") -> Column:
+    """Month/day/year text rendered zero-padded in ``fmt`` ('1/5/2010' -> '01/05/2010').
+
+    A cell that is not a real date becomes null.
+    """
+    return F.date_format(parse_mdy_date(c), fmt)

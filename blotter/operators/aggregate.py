@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import profile
-from blotter.operators.joins import join_small
+from blotter.operators.joins import join_on_keys
 
 
 def count_by(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
@@ -44,18 +44,17 @@ def count_by_scope(df: DataFrame, keys: Sequence[str], scope_col: str = "boro_nm
     return counted.select(scope.alias("scope"), *keys, "n", *extras)
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], n: str = "group_n",
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def with_group_count(df: DataFrame, keys: Sequence[str], n: str = "group_n") -> DataFrame:
     """Add the size of its key group to every row.
 
     Computed as a pre-aggregated count joined back on the keys (null keys
     match null keys), not as a window: a window would move every row of a
-    hot key into one task, while the count table is small and is broadcast
-    when its checked size allows.
+    hot key into one task. The count table is derived from the data, so its
+    size is only known at run time; adaptive execution then broadcasts it
+    when it is small, and otherwise splits skewed partitions of the join.
     """
     counts = count_by(df, keys, n)
-    return join_small(df, counts, keys, how="inner", max_rows=max_broadcast_rows,
-                      null_safe=True)
+    return join_on_keys(df, counts, keys, null_safe=True)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

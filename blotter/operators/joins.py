@@ -19,19 +19,32 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS, null_safe: bool = False) -> DataFrame:
-    """Join ``big`` to ``small`` on ``on``; broadcast ``small`` only if its size is proven.
+    """Join ``big`` to a side table ``small``; broadcast it only if its size is proven.
 
-    Beyond the bound the join stays a shuffle join, and adaptive execution
-    may still pick a broadcast or split skewed partitions at run time.
+    For side tables read from storage (census, calendars) the check is a
+    bounded read. Beyond the bound the join stays a shuffle join, and
+    adaptive execution may still pick a broadcast or split skewed
+    partitions at run time.
     """
-    on = list(on)
     right = F.broadcast(small) if fits(small, max_rows) else small
+    return join_on_keys(big, right, on, how, null_safe)
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast-join a side whose size is bounded by construction (e.g. one row per borough)."""
+    return join_on_keys(big, F.broadcast(small), on, how)
+
+
+def join_on_keys(big: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
+                 null_safe: bool = False) -> DataFrame:
+    """Equi-join on ``on``; with ``null_safe`` a null key matches a null key."""
+    on = list(on)
     if not null_safe:
         return big.join(right, on, how)
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in on])
     joined = big.join(r, cond, how)
-    rest = [c for c in small.columns if c not in on]
+    rest = [c for c in right.columns if c not in on]
     return joined.select(*big.columns, *[F.col(f"_r_{c}").alias(c) for c in rest])
 
 

@@ -56,3 +56,21 @@ def pivot_observed(df: DataFrame, index: Sequence[str], column: str,
     if not aggs:
         return df.select(*index).distinct()
     return df.groupBy(*index).agg(*aggs)
+
+
+def pivot_trend(counts: DataFrame, period: str, labels: Sequence[str], names: Sequence[str],
+                label_col: str = "ofns_desc") -> DataFrame:
+    """Trend table: one row per scope and period, one count column per listed label."""
+    return pivot_fixed(counts, ["scope", period], label_col, labels, names)
+
+
+def pivot_ranked_by_offense(ranked: DataFrame, index: str, label_col: str = "ofns_desc",
+                            partition: str = "scope") -> DataFrame:
+    """One row per place, time or day of a ranked table, one column per offense in it."""
+    return pivot_observed(ranked, [partition, index], label_col)
+
+
+def pivot_ranked_by_code(ranked: DataFrame, label: str = "ofns_desc", code: str = "ky_cd",
+                         partition: str = "scope") -> DataFrame:
+    """One row per offense label of a ranked table, one column per offense code in it."""
+    return pivot_observed(ranked, [partition, label], code)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import filters
 from blotter.operators.aggregate import count_by_scope
-from blotter.operators.joins import join_small
+from blotter.operators.joins import join_bounded
 from blotter.plans import reports as R
 from blotter.plans.reports import REPORTS, key_column
 from blotter.sources import sinks
@@ -131,7 +131,8 @@ def report_totals_check(typed: DataFrame, names: Sequence[str] = UNFILTERED_REPO
     """(report, scope, n_total, n_cleaned, balanced) for the unfiltered count reports.
 
     Each report is computed by its own report function and summed per scope;
-    the cleaned-row count per scope (one row per scope) is broadcast to them.
+    the cleaned-row count per scope (one row per scope, bounded by the
+    borough names) is broadcast to them.
     All reports run as one plan, so their scans of the typed view run side by side.
     """
     totals = None
@@ -140,7 +141,7 @@ def report_totals_check(typed: DataFrame, names: Sequence[str] = UNFILTERED_REPO
         t = t.select(F.lit(name).alias("report"), "scope", "n_total")
         totals = t if totals is None else totals.unionByName(t)
     cleaned = count_by_scope(typed.select("boro_nm"), []).withColumnRenamed("n", "n_cleaned")
-    joined = join_small(totals, cleaned, ["scope"], how="left")
+    joined = join_bounded(totals, cleaned, ["scope"], how="left")
     n_cleaned = F.coalesce(F.col("n_cleaned"), F.lit(0).cast("bigint"))
     return joined.select("report", "scope", "n_total", n_cleaned.alias("n_cleaned"),
                          (F.col("n_total") == n_cleaned).alias("balanced"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
-from blotter.operators.reshape import pivot_observed
+from blotter.operators import reshape
 from blotter.plans import bundle, explore, rankings, reports
 from blotter.session import run_folder
 from blotter.sources import store, tables
@@ -158,12 +158,10 @@ approx_hotspots = _report(rankings.approx_hotspots)
 
 def _watchlist_pivot(period: str):
     from blotter import profile
-    from blotter.operators.reshape import pivot_fixed
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = rankings.watchlist_counts(typed(spark, data_dir), period)
-        return pivot_fixed(counts, ["scope", period], "ofns_desc", profile.WATCHLIST,
-                           profile.WATCHLIST_COLUMNS)
+        return reshape.pivot_trend(counts, period, profile.WATCHLIST, profile.WATCHLIST_COLUMNS)
 
     job.__name__ = f"watchlist_{period}_pivot"
     job.__doc__ = f"One row per scope and {period}, one count column per watchlist offense."
@@ -179,13 +177,13 @@ def pivot_ranked_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top (offense, development) pairs as a cross-tab: one row per scope and development,
     one column per offense that reached the ranking."""
     ranked = rankings.top_housing_offenses(typed(spark, data_dir))
-    return pivot_observed(ranked, ["scope", "hadevelopt"], "ofns_desc")
+    return reshape.pivot_ranked_by_offense(ranked, "hadevelopt")
 
 
 def pivot_ranked_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top offenses as a cross-tab: one row per scope and label, one column per offense code."""
     ranked = rankings.top_offenses(typed(spark, data_dir))
-    return pivot_observed(ranked, ["scope", "ofns_desc"], "ky_cd")
+    return reshape.pivot_ranked_by_code(ranked, "ofns_desc", "ky_cd")
 
 
 # Exploration.

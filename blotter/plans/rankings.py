@@ -172,26 +172,26 @@ def hotspots(typed: DataFrame,
     return ranked.filter(F.col("rank") <= F.coalesce(limit[F.col("scope")], F.lit(0)))
 
 
-def approx_hotspots(typed: DataFrame, support: float = 0.002, error: float = 0.001,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def approx_hotspots(typed: DataFrame, support: float = 0.002, error: float = 0.001) -> DataFrame:
     """Frequent coordinates per borough: every pair with at least ``support`` of the
     borough's points, none below ``support - error``, each with an estimate within
     ``error`` of the borough's point count.
 
     The estimate here is the exact count, which meets the bound: partial
     aggregation already limits the shuffle to the distinct coordinates of
-    each task. The per-borough totals are a separate tiny aggregate joined
-    back by broadcast, so no borough's groups are gathered into one task.
+    each task. The per-borough totals are a separate tiny aggregate (one row
+    per borough, a bound that holds by construction) joined back by
+    broadcast, so no borough's groups are gathered into one task.
     """
     from blotter.operators.aggregate import count_by
-    from blotter.operators.joins import join_small
+    from blotter.operators.joins import join_bounded
 
     points = reports.offense_points(typed)
     counts = count_by(points, ["scope", "latitude", "longitude"], "n_est")
     totals = count_by(points, ["scope"], "points")
     floor = (support - error)
     return (
-        join_small(counts, totals, ["scope"], max_rows=max_broadcast_rows)
+        join_bounded(counts, totals, ["scope"])
         .filter(F.col("n_est") >= F.col("points") * F.lit(floor))
         .select("scope", "latitude", "longitude", "n_est")
     )

@@ -99,3 +99,32 @@ def test_quality_summary_adds_up_per_column(spark):
     assert totals == {c: non_header for c in schema.COLUMNS}
     coords = {(r.status, r.n) for r in summary if r.column_name == "x_coord_cd"}
     assert ("INVALID", 2) in coords          # a blank and a null coordinate are INVALID
+
+
+def test_type_tags_come_from_the_schema(spark):
+    from blotter.functions.types import tag_value_type
+
+    df = spark.createDataFrame([(1, 2, 1.5, "75", None)],
+                               "i int, l long, d double, s string, n string")
+    for col, tag in (("i", "INT"), ("l", "LONG"), ("d", "FLOAT"), ("s", "STRING"), ("n", None)):
+        assert tag_value_type(df, col).first()[f"{col}_type"] == tag
+
+
+def test_normalize_dates(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.parse import normalize_dates
+
+    df = spark.createDataFrame([("1/5/2010",), ("02/31/2010",), ("2010-01-05",), (None,)], "d string")
+    assert [r.n for r in df.select(normalize_dates(F.col("d")).alias("n")).collect()] == [
+        "01/05/2010", None, None, None]
+
+
+def test_group_count_and_distinct(spark):
+    from blotter.operators.aggregate import distinct_rows, with_group_count
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3)], "k string, v int")
+    counted = sorted(map(tuple, with_group_count(df, ["k"]).collect()), key=str)
+    assert counted == sorted([("a", 1, 2), ("a", 1, 2), ("b", 2, 1), (None, 3, 2), (None, 3, 2)],
+                             key=str)
+    assert distinct_rows(df).count() == 3
