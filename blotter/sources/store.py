@@ -63,7 +63,8 @@ def stored(spark: SparkSession, name: str, sources: list[str], version: str,
         build().write.mode("errorifexists").parquet(staging)
         fs, _ = _fs(spark, staging)
         jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        if not fs.rename(jpath(staging), jpath(target)):
-            # Another run stored the same table first; drop this run's own copy.
+        # Renaming onto an existing folder would move this copy inside it, so a
+        # table another run finished first is kept and this run's copy dropped.
+        if fs.exists(jpath(target)) or not fs.rename(jpath(staging), jpath(target)):
             fs.delete(jpath(staging), True)
     return spark.read.parquet(target)
