@@ -50,10 +50,15 @@ class Rule:
         return ~is_blank(c) & F.coalesce(self.test(c), F.lit(False))
 
     def status(self, c: str | Column) -> Column:
+        """VALID, INVALID or NULL.
+
+        The pass test comes first: Spark shares repeated subexpressions only
+        in the first condition of a CASE, which is always evaluated.
+        """
         c = col_of(c)
         return (
-            F.when(is_blank(c), F.lit(self.blank_status))
-            .when(F.coalesce(self.test(c), F.lit(False)), F.lit(VALID))
+            F.when(self.passes(c), F.lit(VALID))
+            .when(is_blank(c), F.lit(self.blank_status))
             .otherwise(F.lit(INVALID))
         )
 
