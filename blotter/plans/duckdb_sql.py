@@ -373,6 +373,21 @@ REPORT_TOTALS_CHECK = _with(
     + ") r JOIN (SELECT scope, count(*) AS n_cleaned FROM scoped GROUP BY scope) c "
     "ON r.scope = c.scope")
 
+DUPLICATE_COMPLAINTS = _with(
+    "SELECT cmplnt_num, count(*) AS n_rows, count(DISTINCT (" + ", ".join(schema.COLUMNS)
+    + ")) AS n_distinct_rows, min(" + _mdy("rpt_dt") + ") AS first_rpt_dt, max("
+    + _mdy("rpt_dt") + ") AS last_rpt_dt FROM cleaned WHERE cmplnt_num IS NOT NULL "
+    "AND cmplnt_num <> '' GROUP BY cmplnt_num HAVING count(*) > 1")
+
+PRECINCT_BOROUGH_MISMATCH = _with("""
+SELECT addr_pct_cd, boro_nm, n, n_precinct, n / n_precinct AS share, is_main FROM (
+  SELECT addr_pct_cd, boro_nm, n,
+         count(*) OVER (PARTITION BY addr_pct_cd) AS n_boroughs,
+         sum(n) OVER (PARTITION BY addr_pct_cd) AS n_precinct,
+         row_number() OVER (PARTITION BY addr_pct_cd ORDER BY n DESC, boro_nm) = 1 AS is_main
+  FROM (SELECT addr_pct_cd, boro_nm, count(*) AS n FROM typed GROUP BY ALL))
+WHERE n_boroughs > 1""")
+
 # Query name to statement, for every query whose result SQL can state.
 STATEMENTS: dict[str, str] = {
     "clean_complaints": CLEAN_COMPLAINTS,
@@ -441,4 +456,6 @@ STATEMENTS: dict[str, str] = {
     "single_month_by_year": SINGLE_MONTH_BY_YEAR,
     "employment_series": EMPLOYMENT_SERIES,
     "report_totals_check": REPORT_TOTALS_CHECK,
+    "duplicate_complaints": DUPLICATE_COMPLAINTS,
+    "precinct_borough_mismatch": PRECINCT_BOROUGH_MISMATCH,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
-from blotter.plans import bundle, explore, rankings, reports
+from blotter.plans import bundle, explore, integrity, rankings, reports
 from blotter.session import run_folder
 from blotter.sources import store, tables
 from blotter.streaming import jobs as streams
@@ -218,6 +218,18 @@ def employment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.employment_series(raw)
 
 
+# Integrity reports.
+
+def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint numbers that occur on more than one cleaned row."""
+    return integrity.duplicate_complaints(cleaned(spark, data_dir))
+
+
+def precinct_borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precincts recorded under more than one borough."""
+    return integrity.precinct_borough_mismatch(typed(spark, data_dir))
+
+
 # Whole-run jobs.
 
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
