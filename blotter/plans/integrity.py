@@ -18,17 +18,21 @@ def duplicate_complaints(cleaned: DataFrame) -> DataFrame:
     reported again later). Blank numbers identify nothing and are left out.
 
     Two plain aggregates, both partial before their shuffle: exact copies
-    collapse first (keyed by every cell, so even a row repeated millions of
-    times is one row per task), then the copies are counted per number.
+    collapse first (keyed by the number and a SHA-256 digest of the row's
+    JSON form, which tells null from empty and never confuses cell
+    boundaries, so even a row repeated millions of times is one row per task
+    and only the digest, not all 24 cells, crosses the shuffle), then the
+    copies are counted per number.
     """
     rows = cleaned.filter(~is_blank("cmplnt_num"))
-    copies = rows.groupBy(*schema.COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    reported = parse_mdy_date("rpt_dt")
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in schema.COLUMNS])), 256)
+    copies = rows.groupBy("cmplnt_num", digest.alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(parse_mdy_date("rpt_dt")).alias("_reported"))
     per_number = copies.groupBy("cmplnt_num").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
-        F.min(reported).alias("first_rpt_dt"),
-        F.max(reported).alias("last_rpt_dt"),
+        F.min("_reported").alias("first_rpt_dt"),
+        F.max("_reported").alias("last_rpt_dt"),
     )
     return per_number.filter(F.col("n_rows") > 1)
 
