@@ -19,7 +19,7 @@ from blotter.operators.clean import clean_complaints, drop_header_rows, typed_co
 from blotter.operators.quality import summary_from_counts, verdict_counts
 
 
-def read_complaint_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def read_complaint_stream(spark: SparkSession, source: str, files_per_batch: int = 100,
                           fmt: str = "parquet") -> DataFrame:
     """Raw complaint files under ``source`` as a stream, ``files_per_batch`` files at a time.
 
@@ -49,7 +49,7 @@ def _trigger(writer, until_caught_up: bool):
 
 
 def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, until_caught_up: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 100, until_caught_up: bool = True) -> StreamingQuery:
     """Append cleaned rows to the Parquet table at ``out_dir`` as extracts arrive.
 
     The file sink commits each batch in its own log, so readers of ``out_dir``
@@ -72,7 +72,7 @@ def _overwrite_each_batch(out_dir: str, shape=None):
 
 
 def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                               files_per_batch: int = 1,
+                               files_per_batch: int = 100,
                                until_caught_up: bool = True) -> StreamingQuery:
     """Keep (scope, ky_cd, ofns_desc, n) current in ``out_dir`` as extracts arrive.
 
@@ -95,7 +95,7 @@ def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, c
 
 
 def start_quality_summary_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                 files_per_batch: int = 1,
+                                 files_per_batch: int = 100,
                                  until_caught_up: bool = True) -> StreamingQuery:
     """Keep the per-column verdict counts current in ``out_dir`` as extracts arrive.
 
