@@ -32,10 +32,12 @@ def test_clean_stream_restart_gives_batch_result(spark, data_root, scratch):
     for p in parts[:2]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    streams.run_to_end(streams.start_clean_stream(spark, source + "/*", out, ckpt))
+    streams.run_to_end(streams.start_clean_stream(spark, source + "/*", out, ckpt,
+                                                  files_per_batch=1))
     for p in parts[2:]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    streams.run_to_end(streams.start_clean_stream(spark, source + "/*", out, ckpt))
+    streams.run_to_end(streams.start_clean_stream(spark, source + "/*", out, ckpt,
+                                                  files_per_batch=1))
     streams.run_to_end(streams.start_clean_stream(spark, source + "/*", out, ckpt))
     got = spark.read.parquet(out)
     want = clean.clean_complaints(jobs.raw_complaints(spark, data_dir))
