@@ -17,8 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from blotter.operators import clean, quality
-from blotter.plans import bundle, explore, rankings
-from blotter.session import run_folder
+from blotter.plans import bundle, explore, jobs, rankings
 from blotter.sources import sinks, tables
 
 RANKINGS = (
@@ -33,12 +32,8 @@ RANKINGS = (
 PER_PRECINCT = ("top_precinct_offenses", "bottom_precinct_offenses")
 
 
-def _typed_from(spark: SparkSession, args) -> object:
-    raw = tables.read_complaints(spark, args.raw, args.raw_format)
-    typed = clean.typed_complaints(clean.clean_complaints(raw))
-    path = f"{run_folder(spark, 'typed')}"
-    sinks.write_table(typed, path)
-    return spark.read.parquet(path)
+def _typed_from(spark: SparkSession, args):
+    return jobs.stored_typed(spark, args.raw, args.raw_format)
 
 
 def run_clean(spark: SparkSession, args) -> None:

@@ -379,6 +379,13 @@ DUPLICATE_COMPLAINTS = _with(
     + _mdy("rpt_dt") + ") AS last_rpt_dt FROM cleaned WHERE cmplnt_num IS NOT NULL "
     "AND cmplnt_num <> '' GROUP BY cmplnt_num HAVING count(*) > 1")
 
+LATEST_COMPLAINTS = _with(
+    "SELECT * EXCLUDE (_rank) FROM (SELECT *, row_number() OVER (PARTITION BY cmplnt_num ORDER BY "
+    + _mdy("rpt_dt") + " DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in schema.COLUMNS)
+    + ") AS _rank FROM cleaned WHERE cmplnt_num IS NOT NULL AND cmplnt_num <> '') WHERE _rank = 1 "
+    "UNION ALL SELECT * FROM cleaned WHERE cmplnt_num IS NULL OR cmplnt_num = ''")
+
 PRECINCT_BOROUGH_MISMATCH = _with("""
 SELECT addr_pct_cd, boro_nm, n, n_precinct, n / n_precinct AS share, is_main FROM (
   SELECT addr_pct_cd, boro_nm, n,
@@ -457,5 +464,6 @@ STATEMENTS: dict[str, str] = {
     "employment_series": EMPLOYMENT_SERIES,
     "report_totals_check": REPORT_TOTALS_CHECK,
     "duplicate_complaints": DUPLICATE_COMPLAINTS,
+    "latest_complaints": LATEST_COMPLAINTS,
     "precinct_borough_mismatch": PRECINCT_BOROUGH_MISMATCH,
 }

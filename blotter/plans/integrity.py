@@ -37,6 +37,25 @@ def duplicate_complaints(cleaned: DataFrame) -> DataFrame:
     return per_number.filter(F.col("n_rows") > 1)
 
 
+def latest_complaints(cleaned: DataFrame) -> DataFrame:
+    """The cleaned table with one row per complaint number: the one reported last.
+
+    Among rows of a number the latest report date wins (an unreadable date
+    ranks below any real one) and remaining ties go to the greatest row,
+    compared cell by cell, so the choice never depends on row order. Rows
+    with a blank number identify nothing and all stay.
+
+    One ``max`` over a (report date, row) struct per number: the aggregate
+    is partial, so a number repeated on a third of all rows still reaches
+    the shuffle as one row per task.
+    """
+    numbered = cleaned.filter(~is_blank("cmplnt_num"))
+    candidate = F.struct(parse_mdy_date("rpt_dt").alias("reported"),
+                         F.struct(*[F.col(c) for c in schema.COLUMNS]).alias("row"))
+    latest = numbered.groupBy("cmplnt_num").agg(F.max(candidate).alias("_latest"))
+    return latest.select("_latest.row.*").unionByName(cleaned.filter(is_blank("cmplnt_num")))
+
+
 def precinct_borough_mismatch(typed: DataFrame) -> DataFrame:
     """Precincts recorded under more than one borough, with each borough's count.
 

@@ -33,11 +33,18 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPED_VERSION = "typed-v2"
 
 
+def stored_typed(spark: SparkSession, raw_path: str, fmt: str = "parquet") -> DataFrame:
+    """The typed view of the cleaned complaints of ``raw_path``, written once per input version."""
+    def build() -> DataFrame:
+        raw = tables.read_complaints(spark, raw_path, fmt)
+        return cleaning.typed_complaints(cleaning.clean_complaints(raw))
+
+    return store.stored(spark, f"typed-complaints-{fmt}", [raw_path], TYPED_VERSION, build)
+
+
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed view of the cleaned complaints, written once per raw input and reused."""
-    source = tables.table_path(data_dir, tables.COMPLAINTS_RAW)
-    return store.stored(spark, "typed-complaints", [source], TYPED_VERSION,
-                        lambda: cleaning.typed_complaints(cleaned(spark, data_dir)))
+    """The typed view of the cleaned complaints in ``data_dir``, written once and reused."""
+    return stored_typed(spark, tables.table_path(data_dir, tables.COMPLAINTS_RAW))
 
 
 # Cleaning and profiling.
@@ -225,6 +232,11 @@ def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.duplicate_complaints(cleaned(spark, data_dir))
 
 
+def latest_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned complaints with one row per complaint number, the latest report."""
+    return integrity.latest_complaints(cleaned(spark, data_dir))
+
+
 def precinct_borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precincts recorded under more than one borough."""
     return integrity.precinct_borough_mismatch(typed(spark, data_dir))

@@ -59,3 +59,33 @@ def test_precinct_borough_mismatch_brute_force(spark):
             expected[(p, b)] = (n, per_precinct[p], n / per_precinct[p], b == main)
     assert got == expected
     assert set(got) == {(75, "BROOKLYN"), (75, "QUEENS"), (40, "BRONX"), (40, "MANHATTAN")}
+
+
+def test_latest_complaints_brute_force(spark):
+    rows = odd_rows() + [row(cmplnt_num="100000002", rpt_dt="07/05/2012"),
+                         row(cmplnt_num="100000002", rpt_dt="1/2/2013"),
+                         row(cmplnt_num="100000002", rpt_dt="xx", juris_desc="LATE"),
+                         row(cmplnt_num="")]
+    cleaned = clean.clean_complaints(spark.createDataFrame(rows, schema.RAW_SCHEMA))
+    kept = [tuple(r) for r in cleaned.collect()]
+
+    def day(text):
+        try:
+            m, d, y = (int(x) for x in text.split("/"))
+            return datetime.date(y, m, d)
+        except ValueError:
+            return None
+
+    def rank(r):
+        reported = day(r[5])
+        return (reported is not None, reported or datetime.date.min,
+                tuple((v is not None, v or "") for v in r))
+
+    best = {}
+    for r in kept:
+        if r[0] and (r[0] not in best or rank(r) > rank(best[r[0]])):
+            best[r[0]] = r
+    expected = sorted(list(best.values()) + [r for r in kept if not r[0]], key=str)
+    got = sorted(map(tuple, integrity.latest_complaints(cleaned).collect()), key=str)
+    assert got == expected
+    assert [r for r in got if r[0] == "100000002"][0][5] == "1/2/2013"
