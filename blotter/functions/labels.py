@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.parse import col_of
+from blotter.functions.parse import col_of, parse_decimal
 
 
 def replace_commas(c: str | Column, with_: str = " ") -> Column:
@@ -30,6 +30,4 @@ def plain_label(c: str | Column) -> Column:
 
 def to_number(c: str | Column) -> Column:
     """Drop stray parentheses and read the rest as a decimal number, else null."""
-    from blotter.functions.parse import parse_decimal
-
     return parse_decimal(F.translate(col_of(c), "()", ""))

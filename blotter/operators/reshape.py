@@ -14,9 +14,10 @@ def pivot_fixed(df: DataFrame, index: Sequence[str], column: str, values: Sequen
     """One row per index tuple, one column per listed value, named by ``names``.
 
     The values are given, so the schema is fixed and no job runs to find
-    them; a cell with no group is null (never 0).
+    them; a cell with no group is null (never 0). Each index tuple and value
+    names one group of the input, whose value the cell holds.
     """
-    pivoted = df.groupBy(*index).pivot(column, list(values)).agg(F.first(value_col))
+    pivoted = df.groupBy(*index).pivot(column, list(values)).agg(F.max(value_col))
     return pivoted.select(
         *index, *[F.col(f"`{v}`").alias(name) for v, name in zip(values, names)]
     )
