@@ -49,13 +49,14 @@ def _trigger(writer, until_caught_up: bool):
 
 
 def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 100, until_caught_up: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 100, until_caught_up: bool = True,
+                       fmt: str = "parquet") -> StreamingQuery:
     """Append cleaned rows to the Parquet table at ``out_dir`` as extracts arrive.
 
     The file sink commits each batch in its own log, so readers of ``out_dir``
     see every row exactly once even across restarts.
     """
-    cleaned = clean_complaints(read_complaint_stream(spark, source, files_per_batch))
+    cleaned = clean_complaints(read_complaint_stream(spark, source, files_per_batch, fmt))
     writer = (
         cleaned.writeStream.format("parquet").outputMode("append")
         .option("path", out_dir).option("checkpointLocation", checkpoint)
@@ -73,14 +74,16 @@ def _overwrite_each_batch(out_dir: str, shape=None):
 
 def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                files_per_batch: int = 100,
-                               until_caught_up: bool = True) -> StreamingQuery:
+                               until_caught_up: bool = True,
+                               fmt: str = "parquet") -> StreamingQuery:
     """Keep (scope, ky_cd, ofns_desc, n) current in ``out_dir`` as extracts arrive.
 
     The running counts live in the state store (one row per scope and
     offense, so state stays small); after each batch the complete table is
     rewritten, which makes a replayed batch harmless.
     """
-    typed = typed_complaints(clean_complaints(read_complaint_stream(spark, source, files_per_batch)))
+    typed = typed_complaints(clean_complaints(
+        read_complaint_stream(spark, source, files_per_batch, fmt)))
     rows = typed.select(
         F.explode(F.array(F.lit(profile.ALL_SCOPE), F.col("boro_nm"))).alias("scope"),
         "ky_cd", "ofns_desc",
@@ -96,13 +99,14 @@ def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, c
 
 def start_quality_summary_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                  files_per_batch: int = 100,
-                                 until_caught_up: bool = True) -> StreamingQuery:
+                                 until_caught_up: bool = True,
+                                 fmt: str = "parquet") -> StreamingQuery:
     """Keep the per-column verdict counts current in ``out_dir`` as extracts arrive.
 
     The state is a single row of three counters per column.
     """
     columns = list(schema.COLUMNS)
-    raw = drop_header_rows(read_complaint_stream(spark, source, files_per_batch))
+    raw = drop_header_rows(read_complaint_stream(spark, source, files_per_batch, fmt))
     counts = raw.agg(*verdict_counts(columns, R.COLUMN_RULES))
     writer = (
         counts.writeStream.outputMode("complete")

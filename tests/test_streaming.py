@@ -67,3 +67,25 @@ def test_count_and_profile_streams_restart(spark, data_root, scratch):
     assert _bag(spark.read.parquet(counts_out).select("scope", "ky_cd", "ofns_desc", "n")) == _bag(
         reports.offense_counts(typed))
     assert _bag(spark.read.parquet(prof_out)) == _bag(quality.quality_summary(raw))
+
+
+def test_clean_stream_reads_csv_drops_with_header_lines(spark, scratch):
+    from blotter.sources import tables
+    from tests.rows import header, odd_rows
+
+    def encode(cells):
+        return ",".join("" if c is None else '"' + c.replace('"', '""') + '"' for c in cells)
+
+    source = f"{scratch}/drops"
+    os.makedirs(source)
+    rows = odd_rows()
+    # Two made-up extract files, each starting with its own header line.
+    for i, chunk in enumerate((rows[:7], rows[7:])):
+        with open(f"{source}/extract-{i}.csv", "w") as f:
+            f.write("\n".join(encode(r) for r in [header()] + chunk) + "\n")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    streams.run_to_end(streams.start_clean_stream(spark, source, out, ckpt, files_per_batch=1,
+                                                  fmt="csv"))
+    want = clean.clean_complaints(tables.read_complaints(spark, source, fmt="csv"))
+    assert _bag(spark.read.parquet(out)) == _bag(want)
+    assert want.count() == 10
