@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter import profile, schema
+from blotter import schema
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
@@ -166,8 +166,7 @@ approx_hotspots = _report(rankings.approx_hotspots)
 
 def _watchlist_pivot(period: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        counts = rankings.watchlist_counts(typed(spark, data_dir), period)
-        return reshape.pivot_trend(counts, period, profile.WATCHLIST, profile.WATCHLIST_COLUMNS)
+        return rankings.watchlist_trend(typed(spark, data_dir), period)
 
     job.__name__ = f"watchlist_{period}_pivot"
     job.__doc__ = f"One row per scope and {period}, one count column per watchlist offense."

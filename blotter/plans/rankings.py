@@ -148,6 +148,22 @@ def watchlist_counts(typed: DataFrame, period: str,
     return count_by_scope(rows, [period, "ofns_desc"])
 
 
+def watchlist_trend(typed: DataFrame, period: str,
+                    labels: Sequence[str] = profile.WATCHLIST,
+                    names: Sequence[str] = profile.WATCHLIST_COLUMNS) -> DataFrame:
+    """Trend table: (scope, period, one count column per listed label).
+
+    Counted and spread in one grouping-sets aggregate (one shuffle): each
+    label's column sums the rows that carry it, so a label without rows in
+    a period is null, never 0.
+    """
+    rows = filters.in_watchlist(typed.select("boro_nm", "ofns_desc", "cmplnt_fr_dt"), labels)
+    rows = rows.select("boro_nm", key_column(period), "ofns_desc")
+    cells = [F.sum(F.when(F.col("ofns_desc") == F.lit(label), F.lit(1))).alias(name)
+             for label, name in zip(labels, names)]
+    return count_by_scope(rows, [period], extra_aggs=cells).drop("n")
+
+
 def watchlist_by_year(typed: DataFrame) -> DataFrame:
     return rank_by_count(watchlist_counts(typed, "year"), ["year", "ofns_desc"])
 
