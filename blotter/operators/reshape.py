@@ -15,12 +15,14 @@ def pivot_fixed(df: DataFrame, index: Sequence[str], column: str, values: Sequen
 
     The values are given, so the schema is fixed and no job runs to find
     them; a cell with no group is null (never 0). Each index tuple and value
-    names one group of the input, whose value the cell holds.
+    names one group of the input, whose value the cell holds. Written as
+    conditional aggregates, which is one aggregation (Spark's ``pivot``
+    plans two).
     """
-    pivoted = df.groupBy(*index).pivot(column, list(values)).agg(F.max(value_col))
-    return pivoted.select(
-        *index, *[F.col(f"`{v}`").alias(name) for v, name in zip(values, names)]
-    )
+    return df.groupBy(*index).agg(*[
+        F.max(F.when(F.col(column) == F.lit(v), F.col(value_col))).alias(name)
+        for v, name in zip(values, names)
+    ])
 
 
 def column_name_for(value) -> str:
