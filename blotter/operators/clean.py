@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import profile, schema
@@ -161,3 +161,18 @@ def cleaning_funnel(raw: DataFrame, gates: tuple[str, ...] = R.GATE_COLUMNS,
     return totals.selectExpr(
         f"stack({len(names)}, {stacked}) as (column_name, n_failed)", "n_checked"
     ).select("column_name", "n_checked", "n_failed")
+
+
+def rejections_by_gates(raw: DataFrame, gates: tuple[str, ...] = R.GATE_COLUMNS,
+                        rules: Mapping[str, R.Rule] = R.COLUMN_RULES) -> DataFrame:
+    """Rejected rows per combination of failed gates: (failed_columns, n, share).
+
+    ``share`` is the part of all rejected rows. Shows which faults travel
+    together (a short row fails every trailing gate at once). One aggregate
+    keyed by the list, partial before its shuffle; the total is a window over
+    the aggregated combinations (at most 2^9 of them).
+    """
+    combos = rejected_complaints(raw, gates, rules).groupBy("failed_columns").agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    return combos.select("failed_columns", "n", (F.col("n") / total).alias("share"))

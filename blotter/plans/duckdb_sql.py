@@ -187,11 +187,17 @@ CLEANING_FUNNEL = _with("\nUNION ALL\n".join(
     + ["SELECT '*' AS column_name, count(*) AS n_checked, count(*) FILTER (WHERE NOT ("
        + " AND ".join(_valid(c) for c in _GATES) + ")) AS n_failed FROM raw"]))
 
+_FAILED_GATES = "list_filter([" + ", ".join(
+    f"CASE WHEN NOT {_valid(c)} THEN '{c}' END" for c in _GATES) + "], lambda x: x IS NOT NULL)"
+_ANY_GATE_FAILS = "NOT (" + " AND ".join(_valid(c) for c in _GATES) + ")"
+
 REJECTED_COMPLAINTS = _with(
-    "SELECT *, list_filter([" + ", ".join(
-        f"CASE WHEN NOT {_valid(c)} THEN '{c}' END" for c in _GATES)
-    + "], lambda x: x IS NOT NULL) AS failed_columns FROM raw WHERE NOT ("
-    + " AND ".join(_valid(c) for c in _GATES) + ")")
+    f"SELECT *, {_FAILED_GATES} AS failed_columns FROM raw WHERE {_ANY_GATE_FAILS}")
+
+REJECTIONS_BY_GATES = _with(
+    "SELECT failed_columns, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM ("
+    f"SELECT {_FAILED_GATES} AS failed_columns FROM raw WHERE {_ANY_GATE_FAILS}) "
+    "GROUP BY failed_columns")
 
 
 def _counts(keys: str, where: str = "TRUE") -> str:
@@ -403,6 +409,7 @@ STATEMENTS: dict[str, str] = {
     "quality_summary": QUALITY_SUMMARY,
     "cleaning_funnel": CLEANING_FUNNEL,
     "rejected_complaints": REJECTED_COMPLAINTS,
+    "rejections_by_gates": REJECTIONS_BY_GATES,
     "stream_clean_complaints": CLEAN_COMPLAINTS,
     "stream_quality_summary": QUALITY_SUMMARY,
     "stream_offense_counts": OFFENSE_COUNTS,

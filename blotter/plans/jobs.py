@@ -74,6 +74,10 @@ def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_complaints(raw_complaints(spark, data_dir))
 
 
+def rejections_by_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.rejections_by_gates(raw_complaints(spark, data_dir))
+
+
 def _validate(rule_name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.validate_columns(raw_complaints(spark, data_dir), rule_name)

@@ -128,3 +128,15 @@ def test_group_count_and_distinct(spark):
     assert counted == sorted([("a", 1, 2), ("a", 1, 2), ("b", 2, 1), (None, 3, 2), (None, 3, 2)],
                              key=str)
     assert distinct_rows(df).count() == 3
+
+
+def test_rejections_by_gates_brute_force(spark):
+    from collections import Counter
+
+    raw = raw_df(spark, odd_rows())
+    rejected = [tuple(r.failed_columns) for r in clean.rejected_complaints(raw).collect()]
+    expected = Counter(rejected)
+    got = {tuple(r.failed_columns): (r.n, r.share)
+           for r in clean.rejections_by_gates(raw).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(expected)
+    assert abs(sum(v[1] for v in got.values()) - 1.0) < 1e-12
