@@ -297,7 +297,7 @@ WATCHLIST_BY_DAY = _ranked(_watch_counts("day"), ["day", "ofns_desc"], True, Non
 
 def _watch_pivot(period: str) -> str:
     cells = ", ".join(
-        f"sum(n) FILTER (WHERE ofns_desc = {_q(label)}) AS {name}"
+        f"CAST(sum(n) FILTER (WHERE ofns_desc = {_q(label)}) AS BIGINT) AS {name}"
         for label, name in zip(profile.WATCHLIST, profile.WATCHLIST_COLUMNS))
     return _with(f"SELECT scope, {period}, {cells} FROM ({_watch_counts(period)}) GROUP BY ALL")
 
@@ -396,7 +396,7 @@ PRECINCT_BOROUGH_MISMATCH = _with("""
 SELECT addr_pct_cd, boro_nm, n, n_precinct, n / n_precinct AS share, is_main FROM (
   SELECT addr_pct_cd, boro_nm, n,
          count(*) OVER (PARTITION BY addr_pct_cd) AS n_boroughs,
-         sum(n) OVER (PARTITION BY addr_pct_cd) AS n_precinct,
+         CAST(sum(n) OVER (PARTITION BY addr_pct_cd) AS BIGINT) AS n_precinct,
          row_number() OVER (PARTITION BY addr_pct_cd ORDER BY n DESC, boro_nm) = 1 AS is_main
   FROM (SELECT addr_pct_cd, boro_nm, count(*) AS n FROM typed GROUP BY ALL))
 WHERE n_boroughs > 1""")
