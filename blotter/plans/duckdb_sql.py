@@ -356,6 +356,19 @@ SINGLE_MONTH_BY_YEAR = _with(
     "SELECT scope, year, count(*) AS n, count(DISTINCT (cmplnt_fr_dt, ofns_desc)) AS n_groups "
     "FROM scoped WHERE month = 2 GROUP BY ALL")
 
+REPORT_DELAY_COUNTS = _with("""
+SELECT scope, delay, count(*) AS n FROM (
+  SELECT scope, CASE
+      WHEN rpt_dt IS NULL OR cmplnt_fr_dt IS NULL THEN 'unknown'
+      WHEN rpt_dt < cmplnt_fr_dt THEN 'report before start'
+      WHEN rpt_dt = cmplnt_fr_dt THEN 'same day'
+      WHEN rpt_dt - cmplnt_fr_dt <= 7 THEN '1-7 days'
+      WHEN rpt_dt - cmplnt_fr_dt <= 30 THEN '8-30 days'
+      WHEN rpt_dt - cmplnt_fr_dt <= 365 THEN '31-365 days'
+      ELSE 'over a year' END AS delay
+  FROM scoped)
+GROUP BY ALL""")
+
 EMPLOYMENT_SERIES = (
     "SELECT CASE WHEN regexp_full_match(month_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
     "THEN TRY_STRPTIME(month_text, '%Y-%m-%d')::DATE END AS month, "
@@ -469,6 +482,7 @@ STATEMENTS: dict[str, str] = {
     "rate_per_100k": RATE_PER_100K,
     "single_month_by_year": SINGLE_MONTH_BY_YEAR,
     "employment_series": EMPLOYMENT_SERIES,
+    "report_delay_counts": REPORT_DELAY_COUNTS,
     "report_totals_check": REPORT_TOTALS_CHECK,
     "duplicate_complaints": DUPLICATE_COMPLAINTS,
     "latest_complaints": LATEST_COMPLAINTS,

@@ -115,6 +115,32 @@ def single_month_by_year(typed: DataFrame, month: int = 2) -> DataFrame:
     )
 
 
+# Reporting-delay buckets: (label, lowest day count, highest day count).
+DELAY_BUCKETS: tuple[tuple[str, int, int | None], ...] = (
+    ("same day", 0, 0),
+    ("1-7 days", 1, 7),
+    ("8-30 days", 8, 30),
+    ("31-365 days", 31, 365),
+    ("over a year", 366, None),
+)
+
+
+def report_delay_counts(typed: DataFrame, buckets=DELAY_BUCKETS) -> DataFrame:
+    """Complaints per scope and reporting delay: (scope, delay, n).
+
+    The delay is the days from the start date to the report date, bucketed;
+    'report before start' flags a report dated before the incident began,
+    and 'unknown' a missing or impossible date on either side.
+    """
+    days = F.datediff(F.col("rpt_dt"), F.col("cmplnt_fr_dt"))
+    label = F.when(days.isNull(), F.lit("unknown")).when(days < 0, F.lit("report before start"))
+    for name, low, high in buckets:
+        cond = days >= low if high is None else days.between(low, high)
+        label = label.when(cond, F.lit(name))
+    rows = typed.select("boro_nm", label.alias("delay"))
+    return count_by_scope(rows, ["delay"])
+
+
 def employment_series(raw: DataFrame) -> DataFrame:
     """(month, employment) from the raw monthly series: header row dropped, both columns typed.
 

@@ -222,6 +222,11 @@ def single_month_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.single_month_by_year(typed(spark, data_dir), month=2)
 
 
+def report_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per scope and days between the start and the report, bucketed."""
+    return explore.report_delay_counts(typed(spark, data_dir))
+
+
 def employment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_employment_raw(spark, tables.table_path(data_dir, tables.EMPLOYMENT_RAW))
     return explore.employment_series(raw)

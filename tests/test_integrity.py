@@ -89,3 +89,28 @@ def test_latest_complaints_brute_force(spark):
     got = sorted(map(tuple, integrity.latest_complaints(cleaned).collect()), key=str)
     assert got == expected
     assert [r for r in got if r[0] == "100000002"][0][5] == "1/2/2013"
+
+
+def test_report_delay_buckets_brute_force(spark):
+    from blotter.plans import explore
+
+    rows = [row(cmplnt_num=str(100000100 + i), cmplnt_fr_dt=start, rpt_dt=reported, boro_nm=boro)
+            for i, (start, reported, boro) in enumerate([
+                ("07/04/2012", "07/04/2012", "QUEENS"),
+                ("07/04/2012", "07/11/2012", "QUEENS"),
+                ("07/04/2012", "07/12/2012", "BRONX"),
+                ("07/04/2012", "08/03/2012", "BRONX"),
+                ("07/04/2012", "07/04/2013", "BRONX"),     # 365 days (2013 is no leap year)
+                ("07/04/2012", "07/05/2013", "BRONX"),
+                ("07/04/2012", "07/01/2012", "QUEENS"),    # reported before it started
+                ("02/31/2012", "03/01/2012", "QUEENS"),    # no such start date
+                ("07/04/2012", "2012-07-05", "QUEENS"),    # unreadable report date
+            ])]
+    typed = clean.typed_complaints(clean.clean_complaints(
+        spark.createDataFrame(rows, schema.RAW_SCHEMA)))
+    got = {(r.scope, r.delay): r.n for r in explore.report_delay_counts(typed).collect()}
+    per_row = ["same day", "1-7 days", "8-30 days", "8-30 days", "31-365 days", "over a year",
+               "report before start", "unknown", "unknown"]
+    boros = ["QUEENS", "QUEENS", "BRONX", "BRONX", "BRONX", "BRONX", "QUEENS", "QUEENS", "QUEENS"]
+    expected = Counter(zip(boros, per_row)) + Counter(("ALL", d) for d in per_row)
+    assert got == dict(expected)
