@@ -198,3 +198,17 @@ def test_employment_series_keeps_bad_values_as_null(spark, odd_dir):
     rows = jobs.employment_series(spark, odd_dir).collect()
     assert all(r.month is None or r.month.day == 1 for r in rows)
     assert any(r.employment is None for r in rows)
+
+
+def test_hotspot_schemas_and_tie_order(typed):
+    approx = rankings.approx_hotspots(typed)
+    assert [(f.name, f.dataType.simpleString()) for f in approx.schema] == [
+        ("scope", "string"), ("latitude", "double"), ("longitude", "double"), ("n_est", "bigint")]
+    ranked = rankings.hotspots(typed).collect()
+    by_scope = defaultdict(list)
+    for r in ranked:
+        by_scope[r.scope].append(r)
+    for rows in by_scope.values():
+        rows.sort(key=lambda r: r.rank)
+        keys = [(-r.n, r.latitude, r.longitude) for r in rows]
+        assert keys == sorted(keys)
