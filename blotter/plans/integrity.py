@@ -45,15 +45,22 @@ def latest_complaints(cleaned: DataFrame) -> DataFrame:
     compared cell by cell, so the choice never depends on row order. Rows
     with a blank number identify nothing and all stay.
 
-    One ``max`` over a (report date, row) struct per number: the aggregate
-    is partial, so a number repeated on a third of all rows still reaches
-    the shuffle as one row per task.
+    One scan and one ``max`` over a (report date, row) struct: rows group by
+    their number, and a blank-number row by its own row id (derived from its
+    scan partition and position, so a recomputed partition gets the same
+    ids). The aggregate is partial, so a number repeated on a third of all
+    rows still reaches the shuffle as one row per task.
     """
-    numbered = cleaned.filter(~is_blank("cmplnt_num"))
+    blank = is_blank("cmplnt_num")
     candidate = F.struct(parse_mdy_date("rpt_dt").alias("reported"),
                          F.struct(*[F.col(c) for c in schema.COLUMNS]).alias("row"))
-    latest = numbered.groupBy("cmplnt_num").agg(F.max(candidate).alias("_latest"))
-    return latest.select("_latest.row.*").unionByName(cleaned.filter(is_blank("cmplnt_num")))
+    keyed = cleaned.select(
+        F.when(~blank, F.col("cmplnt_num")).alias("_number"),
+        F.when(blank, F.monotonically_increasing_id()).alias("_blank_row"),
+        candidate.alias("_candidate"),
+    )
+    latest = keyed.groupBy("_number", "_blank_row").agg(F.max("_candidate").alias("_latest"))
+    return latest.select("_latest.row.*")
 
 
 def precinct_borough_mismatch(typed: DataFrame) -> DataFrame:
