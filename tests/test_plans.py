@@ -41,7 +41,8 @@ def test_one_scan_of_the_typed_view_and_no_python(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["quality_summary", "quality_report", "cleaning_funnel",
-                                  "rejected_complaints", "clean_complaints"])
+                                  "rejected_complaints", "clean_complaints", "rejections_by_gates",
+                                  "duplicate_complaints", "latest_complaints"])
 def test_raw_jobs_scan_once(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert scans(plan, "complaints_raw") == 1, plan
