@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from blotter.operators import clean, quality
-from blotter.plans import bundle, explore, jobs, rankings
+from blotter.plans import bundle, explore, jobs, rankings, reports
 from blotter.sources import sinks, tables
 
 RANKINGS = (
@@ -57,6 +57,12 @@ def run_analyze(spark: SparkSession, args) -> None:
     for name in PER_PRECINCT:
         sinks.write_ranked(getattr(rankings, name)(typed), f"{args.out}/ranked/{name}",
                            partition_col="addr_pct_cd")
+    sinks.write_by_scope(reports.precinct_offense_counts(typed),
+                         f"{args.out}/precinct_offense_counts", partition_col="addr_pct_cd")
+    sinks.write_by_scope(reports.offense_points(typed), f"{args.out}/offense_points")
+    for period in ("year", "month", "day"):
+        sinks.write_by_scope(rankings.watchlist_trend(typed, period),
+                             f"{args.out}/watchlist_{period}_pivot", fmt="parquet")
 
 
 def run_explore(spark: SparkSession, args) -> None:
