@@ -34,8 +34,9 @@ def test_clean_profile_analyze_explore(spark, data_root, scratch):
     scopes = [d for d in os.listdir(f"{scratch}/analysis/ranked/top_offenses")
               if d.startswith("scope=")]
     assert "scope=ALL" in scopes and len(scopes) == 6
-    assert sorted(os.listdir(f"{scratch}/analysis/precinct_offense_counts"))[:2] == [
-        "_SUCCESS", "addr_pct_cd=22"]
+    precincts = sorted(d for d in os.listdir(f"{scratch}/analysis/precinct_offense_counts")
+                       if "=" in d)
+    assert precincts == ["addr_pct_cd=22", "addr_pct_cd=75"]
     boroughs = [d for d in os.listdir(f"{scratch}/analysis/offense_points") if "=" in d]
     assert "scope=ALL" not in boroughs and len(boroughs) == 5
     trend = spark.read.parquet(f"{scratch}/analysis/watchlist_year_pivot")
