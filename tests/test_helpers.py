@@ -72,3 +72,21 @@ def test_borough_and_missing_filters(spark):
     assert filters.in_watchlist(spark.createDataFrame(
         [(" ROBBERY",), ("ROBBERY ",), ("robbery",)], "ofns_desc string")).select(
         F.col("ofns_desc")).distinct().collect()[0].ofns_desc == "ROBBERY"
+
+
+def test_offense_points_match_substring_or_exact(spark):
+    from blotter import schema
+    from blotter.operators import clean
+    from tests.rows import row
+
+    rows = [row(boro_nm="BRONX", ofns_desc="FELONY ASSAULT"),
+            row(boro_nm="BRONX", ofns_desc="ASSAULT"),
+            row(boro_nm="QUEENS", ofns_desc="PETIT LARCENY"),
+            row(boro_nm="QUEENS", ofns_desc="ASSAULT"),          # assault is not mapped in Queens
+            row(boro_nm="BRONX", ofns_desc="assault 3"),         # the match is case-sensitive
+            row(boro_nm="BRONX", ofns_desc="ASSAULT", latitude="", longitude="")]
+    typed = clean.typed_complaints(clean.clean_complaints(spark.createDataFrame(rows, schema.RAW_SCHEMA)))
+    contains = sorted(r.scope for r in filters.offense_points(typed).collect())
+    exact = sorted(r.scope for r in filters.offense_points(typed, match="exact").collect())
+    assert contains == ["BRONX", "BRONX", "QUEENS"]
+    assert exact == ["BRONX"]
