@@ -6,6 +6,8 @@
 reads what it needs and returns the result DataFrame lazily, except the
 jobs whose purpose is to write (bundle, streams), which write under a new
 folder in the session's shared checkpoint folder and return what they wrote.
+Reports over the typed view read it from a table stored once per version of
+the raw input (see ``stored_typed``); the first such report writes it.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from blotter.streaming import jobs as streams
 
 
 def raw_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extract of ``data_dir``: 24 text columns, header lines included."""
     return tables.read_complaints(spark, tables.table_path(data_dir, tables.COMPLAINTS_RAW))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned complaints of ``data_dir`` (computed from the raw extract)."""
     return cleaning.clean_complaints(raw_complaints(spark, data_dir))
 
 
@@ -51,30 +55,37 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and profiling.
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header lines out, rows with an invalid gate cell out, six blank columns filled."""
     return cleaned(spark, data_dir)
 
 
 def typed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned complaints with dates, codes and coordinates parsed."""
     return typed(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of every cell of every column."""
     return quality.quality_report(raw_complaints(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict counts per column."""
     return quality.quality_summary(raw_complaints(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each gate of the cleaning job, and failing any gate."""
     return cleaning.cleaning_funnel(raw_complaints(spark, data_dir))
 
 
 def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows cleaning drops, with the gates each one fails."""
     return cleaning.rejected_complaints(raw_complaints(spark, data_dir))
 
 
 def rejections_by_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per combination of failed gates."""
     return cleaning.rejections_by_gates(raw_complaints(spark, data_dir))
 
 
