@@ -17,24 +17,28 @@ def quality_report(raw: DataFrame, columns: Iterable[str] = schema.COLUMNS,
                    id_column: str = "cmplnt_num") -> DataFrame:
     """One row per input row and judged column: (cmplnt_num, column_name, value, status, value_type).
 
-    Header rows are removed first. One projection judges every cell (each
-    rule is evaluated once per cell), ``unpivot`` turns the judged cells into
-    rows, and the tag of a VALID cell is looked up by its column name; all
-    over one scan. (``unpivot`` plans as an Expand, which stays cheap to
-    optimise when callers filter the report on a column name.)
+    Header rows are removed first. One projection judges every cell into a
+    (value, status, value_type) struct, each rule evaluated once per cell,
+    and ``unpivot`` turns the judged cells into rows, all over one scan.
+    (``unpivot`` plans as an Expand, which stays cheap to optimise when
+    callers filter the report on a column name.)
     """
     columns = list(columns)
     judged = raw.transform(drop_header_rows).select(
-        F.col(id_column).alias("_id"),
-        *[F.struct(F.col(c).alias("value"), rules[c].status(c).alias("status")).alias(c)
-          for c in columns],
-    )
-    tags = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(rules[c].tag))])
-    status = F.col("_cell.status")
+        F.col(id_column).alias("_id"), *[_verdict(c, rules[c]).alias(c) for c in columns])
     return judged.unpivot(["_id"], columns, "column_name", "_cell").select(
         F.col("_id").alias("cmplnt_num"), "column_name",
-        F.col("_cell.value").alias("value"), status.alias("status"),
-        F.when(status == F.lit(R.VALID), tags[F.col("column_name")]).alias("value_type"),
+        F.col("_cell.value").alias("value"), F.col("_cell.status").alias("status"),
+        F.col("_cell.value_type").alias("value_type"),
+    )
+
+
+def _verdict(c: str, rule: R.Rule):
+    status = rule.status(c)
+    return F.struct(
+        F.col(c).alias("value"),
+        status.alias("status"),
+        F.when(status == F.lit(R.VALID), F.lit(rule.tag)).alias("value_type"),
     )
 
 
