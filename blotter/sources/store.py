@@ -19,6 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.session import checkpoint_root
 
 
+def has_file_system_access(spark: SparkSession) -> bool:
+    """Whether the session reaches Hadoop's file system API (classic sessions do; Spark
+    Connect sessions do not, and then intermediate tables are simply not stored)."""
+    try:
+        return spark.sparkContext._jvm is not None
+    except Exception:
+        return False
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,8 +63,11 @@ def stored(spark: SparkSession, name: str, sources: list[str], version: str,
 
     The table is written to a fresh folder and renamed into place, so a
     reader never sees a half-written table; a folder without Spark's
-    ``_SUCCESS`` marker is never read.
+    ``_SUCCESS`` marker is never read. Without file-system access the table
+    is computed in place instead of stored.
     """
+    if not has_file_system_access(spark):
+        return build()
     key = fingerprint(spark, sources) + "-" + version
     target = f"{checkpoint_root(spark)}/{name}-{key}"
     if not _complete(spark, target):

@@ -37,11 +37,15 @@ def read_complaint_stream(spark: SparkSession, source: str, files_per_batch: int
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    """Whether ``path`` names a folder, asked of the cluster's file system (or, where the
+    session cannot reach it, judged by a file extension on the last path element)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    except Exception:
+        return "." not in path.rstrip("/").rsplit("/", 1)[-1]
 
 
 def _trigger(writer, until_caught_up: bool):
