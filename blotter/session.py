@@ -27,7 +27,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="blotter-")
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # A session without a SparkContext keeps no checkpoint folder of its own.
+            pass
     return root.rstrip("/")
 
 
