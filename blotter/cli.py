@@ -71,7 +71,7 @@ def run_explore(spark: SparkSession, args) -> None:
     typed = _typed_from(spark, args)
     census = tables.read_census(spark, tables.table_path(args.data, tables.CENSUS))
     rates = explore.rate_per_100k(typed, census)
-    sinks.write_table(explore.holiday_counts(typed, explore.holiday_calendar(spark)),
+    sinks.write_table(explore.holiday_counts(typed, explore.holiday_calendar(spark), bounded=True),
                       f"{args.out}/holiday_counts")
     sinks.write_table(rates, f"{args.out}/rate_per_100k")
     sinks.write_table(explore.rates_pivot(rates), f"{args.out}/rates_pivot")

@@ -50,15 +50,16 @@ def join_on_keys(big: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 
 def on_dates(df: DataFrame, calendar: DataFrame, date_col: str = "cmplnt_fr_dt",
              calendar_date_col: str = "date", keep_names: bool = True,
-             max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+             max_rows: int = DEFAULT_BROADCAST_ROWS, bounded: bool = False) -> DataFrame:
     """Complaints whose start date is in ``calendar``.
 
     With ``keep_names`` an inner join adds the calendar's other columns (a
     date listed under two holidays then yields a row for each); otherwise a
-    left-semi join keeps each complaint at most once.
+    left-semi join keeps each complaint at most once. A calendar whose size
+    is fixed by construction (``bounded``) is broadcast without a size probe.
     """
     cal = calendar.withColumnRenamed(calendar_date_col, date_col)
-    cal = F.broadcast(cal) if fits(cal, max_rows) else cal
+    cal = F.broadcast(cal) if bounded or fits(cal, max_rows) else cal
     return df.join(cal, date_col, "inner" if keep_names else "left_semi")
 
 

@@ -61,14 +61,16 @@ def calendar_from_table(wide: DataFrame, id_columns: Sequence[str] = ("row_index
     )
 
 
-def holiday_counts(typed: DataFrame, calendar: DataFrame) -> DataFrame:
+def holiday_counts(typed: DataFrame, calendar: DataFrame, bounded: bool = False) -> DataFrame:
     """Citywide complaints per holiday and date: (holiday, date, n); dates without complaints have no row.
 
     The calendar is broadcast into the scan, so only holiday rows reach the
-    aggregate; one pass covers every holiday.
+    aggregate; one pass covers every holiday. ``bounded`` marks a calendar
+    whose size is fixed by construction (the rule-built one: eight holidays
+    a year), which needs no size probe.
     """
     starts = typed.select("cmplnt_fr_dt").filter(F.col("cmplnt_fr_dt").isNotNull())
-    joined = on_dates(starts, calendar, "cmplnt_fr_dt", keep_names=True)
+    joined = on_dates(starts, calendar, "cmplnt_fr_dt", keep_names=True, bounded=bounded)
     return count_by(joined.withColumnRenamed("cmplnt_fr_dt", "date"), ["holiday", "date"])
 
 

@@ -213,7 +213,8 @@ def _census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.holiday_counts(typed(spark, data_dir), explore.holiday_calendar(spark))
+    return explore.holiday_counts(typed(spark, data_dir), explore.holiday_calendar(spark),
+                                  bounded=True)
 
 
 def holiday_counts_user_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
