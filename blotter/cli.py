@@ -6,8 +6,8 @@
     python -m blotter explore  --data DIR --out DIR
 
 Every job overwrites its outputs, so a rerun after a stop replaces them.
-Run with ``spark-submit -m``-style launchers or plain ``python -m`` against
-any Spark master; intermediate tables go under ``spark.checkpoint.dir``.
+Run with ``python -m blotter`` or ``spark-submit blotter/cli.py`` against any
+Spark master; intermediate tables go under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
