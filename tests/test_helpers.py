@@ -90,3 +90,31 @@ def test_offense_points_match_substring_or_exact(spark):
     exact = sorted(r.scope for r in filters.offense_points(typed, match="exact").collect())
     assert contains == ["BRONX", "BRONX", "QUEENS"]
     assert exact == ["BRONX"]
+
+
+def test_date_parser_agrees_with_the_calendar(spark):
+    import random
+
+    from blotter.functions.parse import parse_mdy_date
+
+    rnd = random.Random(7)
+    cells = []
+    for _ in range(3000):
+        m, d, y = rnd.randint(0, 13), rnd.randint(0, 32), rnd.choice([1999, 2000, 2011, 2012, 2016])
+        cells.append(rnd.choice(["{m}/{d}/{y}", "{m:02d}/{d:02d}/{y}", "{m:02d}/{d}/{y}",
+                                 "{m}/{d}/{y} ", "{m}-{d}-{y}", "{m:03d}/{d}/{y}"]).format(m=m, d=d, y=y))
+
+    def expected(text):
+        import re
+
+        if not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+            return None
+        m, d, y = (int(x) for x in text.split("/"))
+        try:
+            return datetime.date(y, m, d)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    for r in df.select("cell", parse_mdy_date("cell").alias("d")).collect():
+        assert r.d == expected(r.cell), r.cell
