@@ -118,3 +118,24 @@ def test_date_parser_agrees_with_the_calendar(spark):
     df = spark.createDataFrame([(c,) for c in cells], "cell string")
     for r in df.select("cell", parse_mdy_date("cell").alias("d")).collect():
         assert r.d == expected(r.cell), r.cell
+
+
+def test_integer_parser_agrees_with_python(spark):
+    import random
+    import re
+
+    from blotter.functions.parse import parse_int
+
+    rnd = random.Random(11)
+    cells = ["".join(rnd.choice("0123456789+- \t.x") for _ in range(rnd.randint(1, 12)))
+             for _ in range(4000)] + ["2147483647", "2147483648", "-2147483648", " +075 ", "0"]
+
+    def expected(text):
+        if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+            return None
+        v = int(text)
+        return v if -2**31 <= v < 2**31 else None
+
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    for r in df.select("cell", parse_int("cell").alias("v")).collect():
+        assert r.v == expected(r.cell), repr(r.cell)
