@@ -139,3 +139,18 @@ def test_integer_parser_agrees_with_python(spark):
     df = spark.createDataFrame([(c,) for c in cells], "cell string")
     for r in df.select("cell", parse_int("cell").alias("v")).collect():
         assert r.v == expected(r.cell), repr(r.cell)
+
+
+def test_observed_pivot_refuses_unbounded_columns(spark):
+    import pytest
+
+    from blotter.operators import reshape
+
+    df = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "z", 3), ("b", None, 4)],
+                               "k string, label string, n long")
+    wide = reshape.pivot_observed(df, ["k"], "label")
+    assert wide.columns == ["k", "x", "y", "z", "null"]
+    assert {r.k: (r.x, r.y, r.z, r["null"]) for r in wide.collect()} == {
+        "a": (1, 2, None, None), "b": (None, None, 3, 4)}
+    with pytest.raises(ValueError):
+        reshape.pivot_observed(df, ["k"], "label", max_values=3)
