@@ -154,3 +154,13 @@ def test_observed_pivot_refuses_unbounded_columns(spark):
         "a": (1, 2, None, None), "b": (None, None, 3, 4)}
     with pytest.raises(ValueError):
         reshape.pivot_observed(df, ["k"], "label", max_values=3)
+
+
+def test_scoped_count_keeps_null_borough_apart_from_all(spark):
+    from blotter.operators.aggregate import count_by_scope
+
+    df = spark.createDataFrame([("BRONX", 1), (None, 1), (None, 2), ("BRONX", None)],
+                               "boro_nm string, k int")
+    got = sorted(((r.scope, r.k, r.n) for r in count_by_scope(df, ["k"]).collect()), key=str)
+    assert got == sorted([("ALL", 1, 2), ("ALL", 2, 1), ("ALL", None, 1), ("BRONX", 1, 1),
+                          ("BRONX", None, 1), (None, 1, 1), (None, 2, 1)], key=str)
