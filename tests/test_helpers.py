@@ -164,3 +164,19 @@ def test_scoped_count_keeps_null_borough_apart_from_all(spark):
     got = sorted(((r.scope, r.k, r.n) for r in count_by_scope(df, ["k"]).collect()), key=str)
     assert got == sorted([("ALL", 1, 2), ("ALL", 2, 1), ("ALL", None, 1), ("BRONX", 1, 1),
                           ("BRONX", None, 1), (None, 1, 1), (None, 2, 1)], key=str)
+
+
+def test_decimal_values_equal_python_float(spark):
+    import random
+    import re
+
+    from blotter.functions.parse import DECIMAL_TEXT, parse_decimal
+
+    rnd = random.Random(13)
+    cells = [f"{rnd.choice(['', '+', '-', ' '])}{rnd.uniform(-100, 100):.{rnd.randint(0, 9)}f}"
+             f"{rnd.choice(['', 'e1', 'E-2', 'e+0'])}{rnd.choice(['', ' '])}" for _ in range(3000)]
+    cells += ["4.05e1", ".5", "5.", "1e308", "1e309", "-0.0"]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    for r in df.select("cell", parse_decimal("cell").alias("v")).collect():
+        want = float(r.cell) if re.match(DECIMAL_TEXT, r.cell) else None
+        assert r.v == want, repr(r.cell)
