@@ -6,14 +6,18 @@ computed inside its row, so nothing is shuffled and no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import WORD_GAP, unused
+from blotter.llm.common import WORD, WORD_GAP
 
 SYMBOLS = r"[#*$%&|<>]"
+# A word with two or more capitals and no small letter.
+CAPITAL_WORD = (r"(?<![^\x20\x09-\x0D])[^\p{Ll}\x20\x09-\x0D]*\p{Lu}[^\p{Ll}\x20\x09-\x0D]*\p{Lu}"
+                r"[^\p{Ll}\x20\x09-\x0D]*(?![^\x20\x09-\x0D])")
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -37,7 +41,7 @@ class Rule:
     most: float = float("inf")
 
 
-# Each ratio is an SQL expression over the statistics that ``text_statistics`` makes.
+# Each ratio divides two of the counts that ``text_statistics`` makes.
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 14.0),
     Rule("symbols_per_word", "n_symbols / n_words", most=0.3),
@@ -48,98 +52,92 @@ RULES = (
 )
 
 
-def _windows(words: Column, n_words: Column) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it.
+
+    Naming the value by a column instead would let Spark copy its expression into every
+    use when it moves filters, and into every step of a loop over an array.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _windows(words: Column) -> Column:
     """A hash of each run of REPEAT_WINDOW words, in order."""
-    starts = F.sequence(F.lit(1), n_words - (REPEAT_WINDOW - 1))
     return F.when(
-        n_words >= REPEAT_WINDOW,
-        F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, REPEAT_WINDOW))),
+        F.size(words) >= REPEAT_WINDOW,
+        F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
+                    lambda i: F.xxhash64(F.slice(words, i, REPEAT_WINDOW))),
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
-    """``docs`` with one more column, a struct of counts, and that column's name.
+def _repeated_words(windows: Column) -> Column:
+    """Words covered by windows that occur more than once.
+
+    Sort the windows, keep those equal to a neighbour, and add up what they cover. Texts
+    whose windows all differ skip that.
+    """
+    def covered(starts: Column) -> Column:
+        own = F.transform(starts, lambda x, i: F.least(F.lit(REPEAT_WINDOW), F.coalesce(F.get(starts, i + 1) - x, F.lit(REPEAT_WINDOW))))
+        return F.aggregate(own, F.lit(0), lambda total, x: total + x)
+
+    def repeated_starts(ranked: Column) -> Column:
+        twice = F.filter(ranked, lambda x, i: x["hash"].eqNullSafe(F.get(ranked, i - 1)["hash"])
+                         | x["hash"].eqNullSafe(F.get(ranked, i + 1)["hash"]))
+        return F.array_sort(F.transform(twice, lambda x: x["at"]))
+
+    ranked = F.array_sort(F.transform(windows, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                  _let(_let(ranked, repeated_starts), covered)).otherwise(0)
 
-    The counts: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
-    ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier
-    one), ``n_repeat_words`` (words inside an 8-word window that occurs again in
-    the text, its first occurrence included), ``n_stop_words``, ``n_echo_words``
-    (equal to the word before) and ``n_capital_words`` (two or more capitals and
-    no small letter). A null text counts as an empty one. The name avoids every
-    column that ``docs`` has.
+
+def text_statistics(text: str | Column = "text") -> Column:
+    """A struct of counts of a whole text; null counts as an empty one.
+
+    ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines
+    with a word), ``n_dup_lines`` (those equal to an earlier one), ``n_repeat_words``
+    (words inside an 8-word window that occurs again in the text, its first occurrence
+    included), ``n_stop_words``, ``n_echo_words`` (equal to the word before) and
+    ``n_capital_words`` (two or more capitals and no small letter).
     """
-    have = list(docs.columns)
-    words, lines, windows, ranked, starts, out = (
-        unused(have, f"_{n}") for n in ("words", "lines", "windows", "ranked", "starts", "statistics"))
-    whole = F.coalesce(F.col(text), F.lit(""))
-    w, n_words = F.col(words), F.size(words)
-    # Each step is a projection of its own: an array that a lambda looks into must
-    # be a finished column, or it would be built again for every element.
-    step = docs.select(
-        "*",
-        F.array_remove(F.split(whole, WORD_GAP), "").alias(words),
-        F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias(lines),
-    )
-    step = step.select("*", _windows(w, n_words).alias(windows))
-    # Only a text in which some window occurs twice pays for the rest: sort the windows,
-    # keep those equal to a neighbour, and add up the words that they cover.
-    h = F.col(windows)
-    step = step.select(
-        "*",
-        F.when(F.size(F.array_distinct(h)) < F.size(h),
-               F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))).alias(ranked),
-    )
-    r = F.col(ranked)
-    twice = F.filter(r, lambda x, i: (x["h"] == F.get(r, i - 1)["h"]).eqNullSafe(True)
-                     | (x["h"] == F.get(r, i + 1)["h"]).eqNullSafe(True))
-    step = step.select("*", F.array_sort(F.transform(twice, lambda x: x["i"])).alias(starts))
-    s = F.col(starts)
-    covered = F.aggregate(
-        F.transform(s, lambda x, i: F.least(F.lit(REPEAT_WINDOW), F.coalesce(F.get(s, i + 1) - x, F.lit(REPEAT_WINDOW)))),
-        F.lit(0), lambda a, x: a + x)
-    counts = F.struct(
-        n_words.cast("long").alias("n_words"),
-        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).cast("long").alias("n_echo_words"),
-        F.regexp_count(whole, F.lit(r"(?<![^\x20\x09-\x0D])[^\p{Ll}\x20\x09-\x0D]*\p{Lu}[^\p{Ll}\x20\x09-\x0D]*\p{Lu}"
-                                    r"[^\p{Ll}\x20\x09-\x0D]*(?![^\x20\x09-\x0D])")).cast("long").alias("n_capital_words"),
-    )
-    return step.select(*(F.col(f"`{c}`") for c in have), counts.alias(out)), out
-
-
-def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, a struct of the counts and the verdict, and its name.
+    whole = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+    def counts(words: Column, lines: Column) -> Column:
+        return F.struct(*(value.cast("long").alias(name) for name, value in {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _let(_windows(words), _repeated_words),
+            "n_stop_words": F.size(F.filter(words, lambda x: F.lower(x).isin(*STOP_WORDS))),
+            "n_echo_words": F.size(F.filter(words, lambda x, i: x == F.get(words, i - 1))),
+            "n_capital_words": F.regexp_count(whole, F.lit(CAPITAL_WORD)),
+        }.items()))
+
+    return _let(F.array_remove(F.split(whole, WORD_GAP), ""), lambda words: _let(
+        F.filter(F.split(whole, "\n"), lambda x: x.rlike(WORD)), lambda lines: counts(words, lines)))
+
+
+def judge(text: str | Column = "text", rules: tuple[Rule, ...] = RULES) -> Column:
+    """The counts of a text and the verdict on it, as one struct.
 
     To the counts it adds ``base_failed`` (under 20 words, or over 30 % of them in
     repeated passages), ``broken_rules`` (the names of the rules whose ratio lies
     outside its range) and ``kept`` (neither). A text without words fails the base.
     """
-    counted, stats = text_statistics(docs, text)
-    have = list(docs.columns)
-    n = F.col(stats)
-    base_failed = (n["n_words"] < MIN_WORDS) | (100 * n["n_repeat_words"] > MAX_REPEAT_PERCENT * n["n_words"])
-    fields = counted.schema[stats].dataType.fieldNames()
-    ratios = {r.name: _over(r.ratio, n) for r in rules}
-    broken = F.filter(
-        F.array(*(F.when(~ratios[r.name].between(r.least, r.most), F.lit(r.name)) for r in rules)),
-        lambda x: x.isNotNull())
-    out = unused(have, "_judged")
-    judged = counted.select(
-        *(F.col(f"`{c}`") for c in have),
-        F.struct(*(n[f].alias(f) for f in fields), base_failed.alias("base_failed"), broken.alias("broken_rules"),
-                 (~base_failed & (F.size(broken) == 0)).alias("kept")).alias(out))
-    return judged, out
-
-
-def _over(ratio: str, stats: Column) -> Column:
-    """``a / b`` of two statistics; null where b is 0."""
-    above, below = (x.strip() for x in ratio.split("/"))
-    return F.try_divide(stats[above].cast("double"), stats[below].cast("double"))
+    def ratio(rule: Rule, counts: Column) -> Column:
+        above, below = (x.strip() for x in rule.ratio.split("/"))
+        return F.try_divide(counts[above].cast("double"), counts[below].cast("double"))
+
+    def verdict(counts: Column) -> Column:
+        failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+        broken = F.filter(F.array(*(F.when(~ratio(r, counts).between(r.least, r.most), F.lit(r.name)) for r in rules)),
+                          lambda x: x.isNotNull())
+        return _let(broken, lambda names: F.struct(
+            *(counts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+            failed.alias("base_failed"), (~failed & (F.size(names) == 0)).alias("kept"), names.alias("broken_rules")))
+
+    return _let(text_statistics(text), verdict)
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -148,13 +146,9 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, broken_rules. Repeated rows give repeated results.
     """
-    judged, name = judge(docs.select("doc_id", "text"))
-    v = F.col(name)
-    return judged.select("doc_id", *(v[c].alias(c) for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")))
+    return docs.select("doc_id", judge().alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text passes, with their columns as they are."""
-    judged, name = judge(docs)
-    return judged.filter(F.col(name)["kept"]).drop(name)
+    return docs.filter(judge()["kept"])
