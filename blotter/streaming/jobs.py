@@ -23,9 +23,12 @@ def read_complaint_stream(spark: SparkSession, source: str, files_per_batch: int
                           fmt: str = "parquet") -> DataFrame:
     """Raw complaint files under ``source`` as a stream, ``files_per_batch`` files at a time.
 
-    ``source`` is a folder that extracts are dropped into, or a single file.
+    ``source`` is a folder that extracts are dropped into, or a single file. Files
+    count however old they are beside the newest one, so the checkpoint remembers
+    every file for good.
     """
-    reader = spark.readStream.schema(schema.RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.schema(schema.RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d"))
     if not _is_folder(spark, source):
         # A one-name glob: the file source then lists the parent folder and
         # picks the file, instead of taking the file itself as the base folder.

@@ -89,3 +89,18 @@ def test_clean_stream_reads_csv_drops_with_header_lines(spark, scratch):
     want = clean.clean_complaints(tables.read_complaints(spark, source, fmt="csv"))
     assert _bag(spark.read.parquet(out)) == _bag(want)
     assert want.count() == 10
+
+
+def test_a_file_much_older_than_the_newest_still_counts(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    parts = _split_input(spark, data_dir, f"{scratch}/parts", 2)
+    source = f"{scratch}/incoming"
+    os.makedirs(source)
+    for n, part in enumerate(parts):
+        target = f"{source}/{os.path.basename(part)}"
+        os.rename(part, target)
+        at = os.path.getmtime(target) - n * 30 * 86_400
+        for name in os.listdir(target):
+            os.utime(f"{target}/{name}", (at, at))
+        streams.run_to_end(streams.start_clean_stream(spark, source + "/*", f"{scratch}/out", f"{scratch}/ckpt"))
+    assert _bag(spark.read.parquet(f"{scratch}/out")) == _bag(clean.clean_complaints(jobs.raw_complaints(spark, data_dir)))
