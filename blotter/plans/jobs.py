@@ -12,9 +12,13 @@ the raw input (see ``stored_typed``); the first such report writes it.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter import schema
+from blotter import profile, schema
+from blotter.functions import parse, rules
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
@@ -34,8 +38,10 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_complaints(raw_complaints(spark, data_dir))
 
 
-# Version of the stored typed table: changes whenever cleaning or typing changes.
-TYPED_VERSION = "typed-v2"
+# Version of the stored typed table: a digest of the code that cleans and types, so that it
+# changes whenever a rule does.
+TYPED_VERSION = hashlib.sha256(
+    "".join(map(inspect.getsource, (cleaning, parse, rules, profile, schema))).encode()).hexdigest()[:16]
 
 
 def stored_typed(spark: SparkSession, raw_path: str, fmt: str = "parquet") -> DataFrame:

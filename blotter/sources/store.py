@@ -15,6 +15,7 @@ import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.session import checkpoint_root
 
@@ -35,19 +36,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the inputs' metadata: total bytes, file count and modification time.
+    """A digest of the path, length and modification time of every file under ``paths``.
 
-    Only file-system metadata is read (one summary call per path), never data.
+    Only file-system metadata is read, never data.
     """
     digest = hashlib.sha256()
     for path in paths:
-        fs, hpath = _fs(spark, path)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        digest.update(
-            f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|"
-            f"{summary.getFileCount()}|{status.getModificationTime()}\n".encode()
-        )
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        # Sums don't depend on the order of the files; two kinds of hash make a chance match hopeless.
+        one = files.agg(
+            F.count("*").alias("n"), F.sum(F.hash("path", "length", "modificationTime").cast("decimal(38,0)")).alias("a"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("b")).first()
+        digest.update(f"{path}|{one['n']}|{one['a']}|{one['b']}\n".encode())
     return digest.hexdigest()[:24]
 
 

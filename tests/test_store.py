@@ -36,3 +36,17 @@ def test_fingerprint_reads_metadata_only(spark, scratch):
     os.makedirs(f"{scratch}/other")
     spark.range(4).coalesce(1).write.parquet(f"{scratch}/other/two.parquet")
     assert a != store.fingerprint(spark, [f"{scratch}/other/two.parquet"])
+
+
+def test_a_replaced_file_of_equal_size_in_a_subfolder_changes_the_fingerprint(spark, scratch):
+    folder = f"{scratch}/nested/day=1"
+    os.makedirs(folder)
+    for at, text in ((1_600_000_000, "old"), (1_600_000_100, "new")):
+        with open(f"{folder}/a.txt", "w") as f:
+            f.write(text)
+        os.utime(f"{folder}/a.txt", (at, at))
+        os.utime(folder, (1_600_000_000, 1_600_000_000))
+        found = store.fingerprint(spark, [f"{scratch}/nested"])
+        if text == "old":
+            before = found
+    assert found != before
