@@ -29,10 +29,10 @@ DECIMAL_TEXT = rf"^\s*{DECIMAL_NUMBER}\s*$"
 DECIMAL_CHARS = r"^\s*[0-9.eE+-]+\s*$"
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Year-month-day with a four-digit year.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -27,7 +27,7 @@ INVALID = "INVALID"
 NULL = "NULL"
 
 # Patterns of the pattern rules, written for rlike (which searches, so each is anchored).
-TIME_PATTERN = r"^((([01]?[0-9]|2[0-3]):)?[0-5]?[0-9]:)?[0-5]?[0-9]$"
+TIME_PATTERN = r"^((([01]?[0-9]|2[0-3]):)?[0-5]?[0-9]:)?[0-5]?[0-9]\z"
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def year_pattern(first_year: int, last_year: int) -> str:
 def date_pattern(first_year: int = profile.FIRST_YEAR, last_year: int = profile.LAST_YEAR) -> str:
     """Month/day/year with month 1-12, day 1-31 and one of the years, as one anchored pattern."""
     years = year_pattern(first_year, last_year)
-    return rf"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/({years})$"
+    return rf"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/({years})\z"
 
 
 def complaint_id_rule() -> Rule:

@@ -132,3 +132,9 @@ def test_lat_lon_cheap_form_equals_split_definition(spark):
     df = spark.createDataFrame([(c,) for c in cells], "cell string")
     for r in df.select("cell", R.LAT_LON.passes("cell").alias("ok")).collect():
         assert r.ok == expected(r.cell), r.cell
+
+
+def test_a_line_break_after_a_date_or_time_is_invalid(spark):
+    cells = spark.createDataFrame([("01/05/2010\n", "12:00:00\n"), ("01/05/2010\r\n", "12:00:00\r\n")], "d string, t string")
+    found = cells.select(R.COLUMN_RULES["cmplnt_fr_dt"].status("d"), R.COLUMN_RULES["cmplnt_fr_tm"].status("t")).collect()
+    assert {v for row in found for v in row} == {R.INVALID}
