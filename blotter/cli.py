@@ -45,7 +45,7 @@ def run_clean(spark: SparkSession, args) -> None:
 
 def run_profile(spark: SparkSession, args) -> None:
     raw = tables.read_complaints(spark, args.raw, args.raw_format)
-    sinks.write_table(quality.quality_report(raw), f"{args.out}/verdicts", ("column_name",))
+    sinks.write_table(quality.quality_report(raw), f"{args.out}/verdicts")
     sinks.write_table(quality.quality_summary(raw), f"{args.out}/verdict_counts")
 
 
@@ -59,6 +59,7 @@ def run_analyze(spark: SparkSession, args) -> None:
                            partition_col="addr_pct_cd")
     sinks.write_by_scope(reports.precinct_offense_counts(typed),
                          f"{args.out}/precinct_offense_counts", partition_col="addr_pct_cd")
+    sinks.write_by_scope(reports.offense_counts_plain_labels(typed), f"{args.out}/offense_counts_plain_labels")
     sinks.write_by_scope(reports.offense_points(typed), f"{args.out}/offense_points")
     for period in ("year", "month", "day"):
         sinks.write_by_scope(rankings.watchlist_trend(typed, period),

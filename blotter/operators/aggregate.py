@@ -27,13 +27,16 @@ def count_by_scope(df: DataFrame, keys: Sequence[str], scope_col: str = "boro_nm
                    weight: str | None = None) -> DataFrame:
     """The same count citywide and per borough: (scope, keys..., n, extras...).
 
-    One grouping-sets aggregate: Spark expands each row into its borough
-    group and its citywide group before the partial aggregation, so one
-    scan and one shuffle produce every scope. ``grouping(scope_col)`` tells
-    the citywide rows apart, so a null borough could never pose as 'ALL'.
+    Rows are counted per borough first, and only those counts are added up for
+    the citywide scope, so no row is copied. ``grouping(scope_col)`` tells the
+    citywide rows apart, so a null borough could never pose as 'ALL'.
     With ``weight``, rows are pre-aggregated counts and ``n`` sums that column.
+    Extra aggregates need the rows themselves: with them, every row is counted
+    in both of its scopes.
     """
     keys = list(keys)
+    if not extra_aggs and not weight:
+        df, weight = count_by(df, [scope_col, *keys], "n"), "n"
     grouped = df.groupingSets([[scope_col, *keys], keys], scope_col, *keys)
     n = F.sum(weight) if weight else F.count(F.lit(1))
     counted = grouped.agg(

@@ -28,7 +28,7 @@ DEFAULT_FILLS: dict[str, str] = {
 
 
 def _all(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
+    return reduce(lambda a, b: a & b, conditions, F.lit(True))
 
 
 def is_header_row(header: Mapping[str, str] = schema.HEADER_TEXT) -> Column:

@@ -15,13 +15,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import filters
 from blotter.operators.aggregate import count_by_scope
-from blotter.operators.joins import join_bounded
-from blotter.plans import reports as R
 from blotter.plans.reports import REPORTS, key_column
 from blotter.sources import sinks
 
@@ -130,18 +128,17 @@ def count_reports_bundle(typed: DataFrame, out_dir: str,
 def report_totals_check(typed: DataFrame, names: Sequence[str] = UNFILTERED_REPORTS) -> DataFrame:
     """(report, scope, n_total, n_cleaned, balanced) for the unfiltered count reports.
 
-    Each report is computed by its own report function and summed per scope;
-    the cleaned-row count per scope (one row per scope, bounded by the
-    borough names) is broadcast to them.
-    All reports run as one plan, so their scans of the typed view run side by side.
+    One scan computes the grains that the reports roll up from, and the cleaned rows
+    per borough beside them; each report's total is the total of its grain.
     """
-    totals = None
-    for name in names:
-        t = R.count_report(typed, name).groupBy("scope").agg(F.sum("n").alias("n_total"))
-        t = t.select(F.lit(name).alias("report"), "scope", "n_total")
-        totals = t if totals is None else totals.unionByName(t)
-    cleaned = count_by_scope(typed.select("boro_nm"), []).withColumnRenamed("n", "n_cleaned")
-    joined = join_bounded(totals, cleaned, ["scope"], how="left")
+    grains = grain_counts(typed, GRAINS | {"cleaned": ()}).select("grain", "boro_nm", "n")
+    reports_of = {g: [n for n in names if GRAIN_OF[n] == g] for g in GRAINS} | {"cleaned": ["cleaned"]}
+    of_grain = F.create_map(*[x for g, of in reports_of.items()
+                              for x in (F.lit(g), F.array(*map(F.lit, of)).cast("array<string>"))])
+    totals = count_by_scope(grains, ["grain"], weight="n").select(
+        F.explode(of_grain[F.col("grain")]).alias("report"), "scope", F.col("n").alias("n_total"))
+    cleaned = F.max(F.when(F.col("report") == "cleaned", F.col("n_total"))).over(Window.partitionBy("scope"))
+    joined = totals.withColumn("n_cleaned", cleaned).filter("report != 'cleaned'")
     n_cleaned = F.coalesce(F.col("n_cleaned"), F.lit(0).cast("bigint"))
     return joined.select("report", "scope", "n_total", n_cleaned.alias("n_cleaned"),
                          (F.col("n_total") == n_cleaned).alias("balanced"))

@@ -202,7 +202,7 @@ def approx_hotspots(typed: DataFrame, support: float = 0.002, error: float = 0.0
     """
     points = reports.offense_points(typed)
     counts = count_by(points, ["scope", "latitude", "longitude"], "n_est")
-    totals = count_by(points, ["scope"], "points")
+    totals = counts.groupBy("scope").agg(F.sum("n_est").alias("points"))
     floor = (support - error)
     return (
         join_bounded(counts, totals, ["scope"])
