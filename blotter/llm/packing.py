@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.common import stored, unused
-from blotter.llm.tokens import Encoder, vocabulary
+from blotter.llm.tokens import vocabulary, worker_encoder
 
 CAPACITY = 1024
 END_ID = 2
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     its end id. A repeated row is packed as often as it occurs.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         end = np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.elias_fano import EliasFano
-from blotter.llm.tokens import Encoder, vocabulary
+from blotter.llm.tokens import vocabulary, worker_encoder
 from blotter.session import run_folder
 
 BLOCK_IDS = 1 << 18
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     all kept, side by side; rows without one come first.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         shard, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []

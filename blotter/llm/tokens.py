@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 
 import numpy as np
 
@@ -22,6 +24,19 @@ def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
+# Spark reuses a Python worker for many tasks, but sends this code anew with each. What should
+# outlive a task is kept under a module name of its own.
+_KEPT = f"{__name__}.kept"
+
+
+def worker_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, with the words it learned in earlier tasks."""
+    kept = sys.modules.setdefault(_KEPT, types.ModuleType(_KEPT)).__dict__
+    if kept.get("source") != tokenizer_json:
+        kept.update(source=tokenizer_json, encoder=Encoder(tokenizer_json))
+    return kept["encoder"]
+
+
 class Encoder:
     """Encodes texts to token ids, remembering the ids of words it has met.
 
@@ -29,30 +44,40 @@ class Encoder:
     not added); most words recur, so few of them reach the tokenizer.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break = int(self._encode("\n")[0])
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces. Words are encoded in one go, a line each: far cheaper than one by one."""
+        words = [p for p in pieces if not p.isspace()]
+        self.known.update((p, self._encode(p).tobytes()) for p in pieces if p.isspace())
+        ids = self._encode("\n".join(words))
+        ends = [*np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
+        raw = ids.tobytes()
+        for word, start, end in zip(words, [0, *(e + 1 for e in ends)], ends):
+            self.known[word] = raw[4 * start:4 * end]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
         if UNSAFE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
+            return self._encode(text).tobytes()
         pieces = PIECE.findall(text)
         new = list({p for p in pieces if p not in self.known})
         if new:
             if len(self.known) + len(new) > self.remembered:
                 self.known.clear()
                 new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
