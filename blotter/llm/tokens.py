@@ -44,7 +44,7 @@ class Encoder:
     not added); most words recur, so few of them reach the tokenizer.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 250_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
@@ -52,6 +52,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = int(self._encode("\n")[0])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words that were known before; those still in use move back
         self.remembered = remembered
 
     def _encode(self, text: str) -> np.ndarray:
@@ -60,6 +61,8 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces. Words are encoded in one go, a line each: far cheaper than one by one."""
         words = [p for p in pieces if not p.isspace()]
+        if not pieces:
+            return
         self.known.update((p, self._encode(p).tobytes()) for p in pieces if p.isspace())
         ids = self._encode("\n".join(words))
         ends = [*np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
@@ -74,10 +77,10 @@ class Encoder:
         if UNSAFE.search(text) or any(s in text for s in self.special):
             return self._encode(text).tobytes()
         pieces = PIECE.findall(text)
-        new = list({p for p in pieces if p not in self.known})
+        new = {p for p in pieces if p not in self.known}
+        if new and len(self.known) + len(new) > self.remembered:
+            self.older, self.known, new = self.known, {}, set(pieces)
         if new:
-            if len(self.known) + len(new) > self.remembered:
-                self.known.clear()
-                new = list(set(pieces))
-            self._learn(new)
+            self.known.update((p, self.older[p]) for p in new if p in self.older)
+            self._learn([p for p in new if p not in self.known])
         return b"".join(map(self.known.__getitem__, pieces))

@@ -107,26 +107,23 @@ def test_archive_round_trip(spark):
     assert warc.archive_digest(pages.limit(0)).count() == 0
 
 
+def _check_search(spark, vectors):
+    odd = [(1000, None), (1001, [None] * 40), (1002, [float("nan")] * 40), (1003, [float("inf")] * 40)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()] + odd, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in vector_search.embedding_neighbours(table).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in vectors.items()}
+    for q in (i for i in whole if i % 20 == 0):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        assert found[q] == [(i, -s) for s, i in scores[:20]]
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
-    vectors = {i: rng.integers(-3, 4, 40) / 64 for i in range(500)} | {i: np.full(40, 1e15) for i in (500, 501)}
-    rows = [(i, v.tolist()) for i, v in vectors.items()]
-    odd = [(1000, None), (1001, [None] * 40), (1002, [float("nan")] * 40), (1003, [float("inf")] * 40)]
-    for size in (500, 502):  # with the last two, scores exceed what floating point holds
-        table = spark.createDataFrame(rows[:size] + odd, "vec_id long, embedding array<double>")
-        if size == 502:
-            table = table.filter("vec_id != 501")
-            vectors.pop(501)
-        else:
-            table = table.filter("vec_id < 500 or vec_id >= 1000")
-        found = defaultdict(list)
-        for r in vector_search.embedding_neighbours(table).orderBy("query_id", "rank").collect():
-            found[r.query_id].append((r.vec_id, r.score))
-        whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in vectors.items() if size == 502 or i < 500}
-        for q in range(0, len(whole), 20):
-            scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
-            if abs(scores[0][0]) < 2**63 and abs(scores[-1][0]) < 2**63:
-                assert found[q] == [(i, -s) for s, i in scores[:20]]
+    _check_search(spark, {i: rng.integers(-3, 4, 40) / 64 for i in range(500)})  # many ties
+    _check_search(spark, {i: rng.normal(0, 1, 40) for i in range(15)})  # fewer than twenty others
+    _check_search(spark, {i: rng.integers(-2**22, 2**22, 40).astype(float) for i in range(60)})  # beyond exact floating point
 
 
 def test_captures_are_judged_by_the_lists_of_their_day(spark):

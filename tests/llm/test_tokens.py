@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
 
@@ -18,16 +19,20 @@ from blotter.llm.elias_fano import EliasFano
 ODD = [None, "", " ", "a  b\n\n c\t", "x<|endoftext|> y  <|endoftext|>", "unit\x1fseparator \x1c file", "déjà vu 漢字 🙂", "long " * 3_000]
 
 
+@functools.cache
 def _plain():
     return Tokenizer.from_str(tokens.vocabulary())
 
 
+@functools.cache
+def _encoder():
+    return tokens.Encoder(tokens.vocabulary(), remembered=50)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from("ab Z9.,'s\n\t\r\x0b\x1c\x85\xa0 é漢🙂<|"), max_size=40))
 def test_encoder_equals_the_tokenizer(text):
-    encoder = test_encoder_equals_the_tokenizer.__dict__.setdefault("encoder", tokens.Encoder(tokens.vocabulary(), remembered=50))
-    plain = test_encoder_equals_the_tokenizer.__dict__.setdefault("plain", _plain())
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(_encoder().encode(text), "<u4").tolist() == _plain().encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
