@@ -16,6 +16,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # before it. The control characters are white space to Python but not to the tokenizer.
 PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 UNSAFE = re.compile(r"[\x1c-\x1f]")
+# Nearly all texts have only blanks and line breaks between words, and never three in a row or two at
+# the end. They can be cut before each of these, which takes a fraction of the time.
+CUT = "\0"
+UNEVEN = re.compile(r"\s\s(?:\s|\Z)|[^\S \n]|\0")
 
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -50,7 +54,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.line_break = int(self._encode("\n")[0])
+        # Tokens that start with a blank or a line break, which are spelled Ġ and Ċ: a new piece begins there.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "ĠĊ"]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words that were known before; those still in use move back
         self.remembered = remembered
@@ -59,16 +65,13 @@ class Encoder:
         return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces. Words are encoded in one go, a line each: far cheaper than one by one."""
-        words = [p for p in pieces if not p.isspace()]
-        if not pieces:
-            return
-        self.known.update((p, self._encode(p).tobytes()) for p in pieces if p.isspace())
-        ids = self._encode("\n".join(words))
-        ends = [*np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
+        """Remember the ids of new pieces. Words after white space are encoded in one go: far cheaper than one by one."""
+        together = [p for p in pieces if p[0] in " \n" and not p.isspace()]
+        self.known.update((p, self._encode(p).tobytes()) for p in set(pieces).difference(together))
+        ids = self._encode("".join(together))
+        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
         raw = ids.tobytes()
-        for word, start, end in zip(words, [0, *(e + 1 for e in ends)], ends):
-            self.known[word] = raw[4 * start:4 * end]
+        self.known.update(zip(together, [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text (null: none) as little-endian unsigned 32-bit integers."""
@@ -76,8 +79,13 @@ class Encoder:
             return b""
         if UNSAFE.search(text) or any(s in text for s in self.special):
             return self._encode(text).tobytes()
-        pieces = PIECE.findall(text)
-        new = {p for p in pieces if p not in self.known}
+        if UNEVEN.search(text):
+            pieces = PIECE.findall(text)
+        else:
+            pieces = text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n").split(CUT)
+            if not pieces[0]:  # the text starts with white space
+                del pieces[0]
+        new = set(pieces).difference(self.known)
         if new and len(self.known) + len(new) > self.remembered:
             self.older, self.known, new = self.known, {}, set(pieces)
         if new:
