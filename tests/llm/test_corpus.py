@@ -54,6 +54,19 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_stay_with_it(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join(base)]
+    for k in range(150):  # each shares 0.82 of the runs with the original, and about 0.7 with the others
+        copy = list(base)
+        for at in rng.sample(range(5, 390, 6), 8):
+            copy[at] = f"x{k}_{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).select("class_id", "class_size").collect()} == {(0, 151)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
