@@ -10,20 +10,19 @@ itself; the whole text always counts.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.common import hashed_share, held_out, unused
 
 UNKNOWN = "und"
-#: Documents per language whose text fills the dictionary, and the characters taken from each.
+#: Documents per language, about, whose words fill the dictionary.
 SAMPLE_DOCS = 400
-SAMPLE_CHARS = 2_000
 DICTIONARY_BYTES = 16_000
 PIECE_CHARS = 4_000
 #: Lower levels miss many of the short matches that tell brief texts apart.
@@ -41,33 +40,32 @@ def _plain(text: str) -> str:
 
 
 def language_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each value of ``lang``, from a bounded random sample of its documents.
+    """A dictionary for each value of ``lang``: the commonest words of a random sample of its documents.
 
-    Rows without a language or text and held-out documents are never read. About
-    ``SAMPLE_DOCS`` documents a language, ``SAMPLE_CHARS`` characters of each, reach
-    the driver, whatever the size of the corpus.
+    Rows without a language or text and held-out documents are never read. The words of
+    about ``SAMPLE_DOCS`` whole documents a language are counted; only those that fit into
+    a dictionary reach the driver, whatever the size of the corpus.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, SAMPLE_DOCS / n)))
-    sample = (known.filter(hashed_share("doc_id", seed=5) < share[F.col("lang")])
-              .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
-    words: dict[str, Counter] = {lang: Counter() for lang in counts}
-    for row in sample:
-        words[row["lang"]].update(_plain(row["text"]).split())
-    return {lang: _dictionary(c) for lang, c in sorted(words.items()) if c}
-
-
-def _dictionary(words: Counter) -> bytes:
-    """The commonest words, the commonest last: matches close to the text are the cheapest."""
-    chosen, size = [], 1
-    for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
-        size += len(word.encode()) + 1
-        if size > DICTIONARY_BYTES:
-            break
-        chosen.append(word)
+    words = (known.filter(hashed_share("doc_id", seed=5) < share[F.col("lang")])
+             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+             .groupBy("lang", "word").count())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = words.withColumn("rank", rank).filter(F.col("rank") <= DICTIONARY_BYTES // 2).collect()
+    ranked: dict[str, list[str]] = {}
+    for row in sorted(common, key=lambda r: (r["lang"], r["rank"])):
+        ranked.setdefault(row["lang"], []).append(row["word"])
+    return {lang: _dictionary(chosen) for lang, chosen in ranked.items()}
+
+
+def _dictionary(words: list[str]) -> bytes:
+    """As many words as fit, the commonest last: matches close to the text are the cheapest. ``words`` starts with it."""
+    ends = accumulate(len(word.encode()) + 1 for word in words)
+    chosen = [word for word, end in zip(words, ends) if end < DICTIONARY_BYTES]
     return f" {' '.join(reversed(chosen))} ".encode()
 
 
