@@ -22,7 +22,7 @@ from blotter.functions import parse, rules
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
-from blotter.plans import bundle, explore, integrity, rankings, reports
+from blotter.plans import bundle, crosstabs, explore, integrity, rankings, reports
 from blotter.session import run_folder
 from blotter.sources import store, tables
 from blotter.streaming import jobs as streams
@@ -212,6 +212,11 @@ def pivot_ranked_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pivot_ranked_by_code(ranked, "ofns_desc", "ky_cd")
 
 
+def ranking_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-tabs of all offense rankings, written as wide tables and returned cell by cell."""
+    return crosstabs.write_crosstabs(typed(spark, data_dir), run_folder(spark, "ranking-crosstabs"))
+
+
 # Exploration.
 
 def _census(spark: SparkSession, data_dir: str) -> DataFrame:
