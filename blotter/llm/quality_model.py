@@ -9,8 +9,6 @@ so all pairs of features interact, at a cost linear in their number.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.common import hashed_share, held_out
+from blotter.llm.dart_minhash import scramble
 
 WORD_BUCKETS = 1 << 14
 FACTORS = 4
 #: Labelled documents that the model is fitted on, about; more labels add nothing measurable.
 SAMPLE_DOCS = 4_000
-EPOCHS = 80
+#: Least number of training steps, each on about ``BATCH_DOCS`` documents.
+STEPS = 200
+BATCH_DOCS = 128
 LEARNING_RATE = 0.05
 DECAY = 1e-4
 #: Texts scoring at least this are predicted good.
@@ -36,30 +37,50 @@ STRUCTURE = ("one", "log_words", "log_lines", "word_length", "capitals", "digits
 FEATURES = len(STRUCTURE) + WORD_BUCKETS
 
 
-def _share(histogram: np.ndarray, chars: bytes) -> float:
-    return float(histogram[list(chars)].sum()) / max(1, int(histogram.sum()))
+#: Kinds of bytes whose shares in a text are features, with their scales.
+BYTE_KINDS = ((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 5), (b"0123456789", 5), (b"#*$%&<>!", 10), (b".,;:?", 10), (b"|", 10))
+BYTE_SCALES = np.stack([np.isin(np.arange(256), list(chars)) * float(scale) for chars, scale in BYTE_KINDS], axis=1)
+
+
+IS_GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BASE = 0x9E3779B1
+INVERSE_BASE = pow(BASE, -1, 1 << 32)
+
+
+def word_hashes(chars: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of a text given as bytes, for all words at once.
+
+    A word's hash is a polynomial of its bytes: the difference of two running sums over
+    the whole text, moved to the word's own start. This takes no lookup for each word.
+    """
+    edges = np.flatnonzero(np.diff(IS_GAP[chars], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(chars) + 1, np.uint32)
+    np.cumsum((chars + np.uint32(1)) * np.cumprod(np.full(len(chars), BASE, np.uint32), dtype=np.uint32),
+              dtype=np.uint32, out=sums[1:])
+    back = np.cumprod(np.full(len(chars), INVERSE_BASE, np.uint32), dtype=np.uint32)
+    return scramble(((sums[ends] - sums[starts]) * back[starts]).astype(np.uint64))
 
 
 def features(text: str | None, declared_chars: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of a whole text (null: empty) and its declared length (may be missing)."""
     text = text or ""
-    words = text.split()
+    chars = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     lines = text.split("\n")
-    n = max(1, len(words))
-    counts = Counter(words)
-    bytes_ = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
+    hashed = word_hashes(chars)
+    n = max(1, len(hashed))
+    distinct, counts = np.unique(hashed, return_counts=True)
+    histogram = np.bincount(chars, minlength=256)
     missing = declared_chars is None or not np.isfinite(declared_chars)
     structure = (
-        1.0, np.log1p(len(words)) / 10, np.log1p(len(lines)) / 10, min(len(text) / n, 40) / 10,
-        5 * _share(bytes_, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), 5 * _share(bytes_, b"0123456789"),
-        10 * _share(bytes_, b"#*$%&<>!"), 10 * _share(bytes_, b".,;:?"), 10 * _share(bytes_, b"|"),
-        len(counts) / n, sum(map(str.__eq__, words, words[1:])) / n, 1 - len(set(lines)) / len(lines),
+        1.0, np.log1p(len(hashed)) / 10, np.log1p(len(lines)) / 10, min(len(text) / n, 40) / 10,
+        *(histogram @ BYTE_SCALES / max(1, histogram.sum())),
+        len(distinct) / n, np.count_nonzero(hashed[1:] == hashed[:-1]) / n, 1 - len(set(lines)) / len(lines),
         0.0 if missing else np.log1p(max(0.0, declared_chars)) / 10, float(missing),
     )
-    hashed = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in counts), np.int64, len(counts))
-    weight = np.sqrt(np.fromiter(counts.values(), np.float64, len(counts)) / n)
-    return (np.concatenate([np.arange(len(STRUCTURE)), len(STRUCTURE) + hashed % WORD_BUCKETS]),
-            np.concatenate([np.asarray(structure, np.float64), weight]))
+    buckets = (distinct % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    return (np.concatenate([np.arange(len(STRUCTURE)), len(STRUCTURE) + buckets]),
+            np.concatenate([np.asarray(structure, np.float64), np.sqrt(counts / n)]))
 
 
 @dataclass
@@ -71,41 +92,43 @@ class FactorisationMachine:
 
     @staticmethod
     def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> FactorisationMachine:
-        """Adam on the logistic loss over all rows; the same rows always give the same model."""
+        """Adam on the logistic loss, in small batches; the same rows always give the same model."""
         rng = np.random.default_rng(7)
         model = FactorisationMachine(np.zeros(FEATURES), rng.normal(0, 0.05, (FEATURES, FACTORS)))
         if not rows or labels.min() == labels.max():  # nothing to tell apart
             model.pairs[:] = 0
             model.linear[0] = 0.0 if not rows else 4.0 * (2 * labels[0] - 1)
             return model
-        index, value = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
-        row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (model.linear, model.pairs)]
-        for step in range(1, EPOCHS + 1):
-            score, sums = model._scores(index, value, row, len(rows))
-            slope = (_sigmoid(score) - labels) / len(rows)
-            pull = slope[row] * value
-            linear = np.bincount(index, pull, FEATURES)
-            pairs = np.stack([np.bincount(index, pull * (sums[row, f] - model.pairs[index, f] * value), FEATURES)
-                              for f in range(FACTORS)], axis=1)
-            for p, g, (m, v) in zip((model.linear, model.pairs), (linear, pairs), moments):
-                g += DECAY * p
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= LEARNING_RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        step = 0
+        while step < STEPS:
+            for batch in np.array_split(rng.permutation(len(rows)), -(-len(rows) // BATCH_DOCS)):
+                step += 1
+                gradients = model._gradients([rows[i] for i in batch], labels[batch])
+                for p, g, (m, v) in zip((model.linear, model.pairs), gradients, moments):
+                    g += DECAY * p
+                    m += 0.1 * (g - m)
+                    v += 0.001 * (g * g - v)
+                    p -= LEARNING_RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         return model
 
-    def _scores(self, index, value, row, n) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.stack([np.bincount(row, self.pairs[index, f] * value, n) for f in range(FACTORS)], axis=1)
-        squares = np.bincount(row, (self.pairs[index] ** 2).sum(axis=1) * value**2, n)
-        return np.bincount(row, self.linear[index] * value, n) + 0.5 * ((sums**2).sum(axis=1) - squares), sums
+    def _gradients(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slopes of the mean loss over ``rows`` by ``linear`` and by ``pairs``."""
+        index, value = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
+        row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+        slope = (np.array([self.score(r) for r in rows]) - labels) / len(rows)
+        sums = np.stack([v @ self.pairs[i] for i, v in rows])
+        pull = slope[row] * value
+        squares = np.bincount(index, pull * value, FEATURES)
+        pairs = np.stack([np.bincount(index, pull * sums[row, f], FEATURES) for f in range(FACTORS)], axis=1)
+        return np.bincount(index, pull, FEATURES), pairs - squares[:, None] * self.pairs
 
     def score(self, row: tuple[np.ndarray, np.ndarray]) -> float:
         """Between 0 and 1; higher for texts more like the good ones."""
         index, value = row
-        v = self.pairs[index] * value[:, None]
-        total = self.linear[index] @ value + 0.5 * ((v.sum(axis=0) ** 2).sum() - (v**2).sum())
-        return float(_sigmoid(total))
+        factors = self.pairs[index]
+        squares = (value * value) @ (factors * factors)
+        return float(_sigmoid(self.linear[index] @ value + 0.5 * ((value @ factors) ** 2 - squares).sum()))
 
 
 def _sigmoid(x):
@@ -131,7 +154,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> FactorisationMachin
                                 "index": [i.astype(np.int32) for i, _ in found],
                                 "value": [v.astype(np.float32) for _, v in found]})
 
-    rows = texts.mapInPandas(extract, "doc_id long, quality int, index array<int>, value array<float>").toPandas()
+    rows = texts.mapInPandas(extract, "doc_id long, quality int, index array<int>, value array<float>").toArrow().to_pandas()
     rows = rows.sort_values("doc_id")
     pairs = [(np.asarray(i, np.int64), np.asarray(v, np.float64)) for i, v in zip(rows["index"], rows["value"])]
     return FactorisationMachine.fit(pairs, rows["quality"].to_numpy(np.float64))
