@@ -299,11 +299,11 @@ def stream_offense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream-offense-counts")
     streams.run_to_end(streams.start_offense_count_stream(
         spark, _complaints_source(data_dir), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("scope", "ky_cd", "ofns_desc", "n")
+    return streams.latest_result(spark, f"{run}/out").select("scope", "ky_cd", "ofns_desc", "n")
 
 
 def stream_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream-quality-summary")
     streams.run_to_end(streams.start_quality_summary_stream(
         spark, _complaints_source(data_dir), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("column_name", "status", "value_type", "n")
+    return streams.latest_result(spark, f"{run}/out").select("column_name", "status", "value_type", "n")

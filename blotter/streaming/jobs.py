@@ -71,14 +71,28 @@ def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
     return _trigger(writer, until_caught_up).start()
 
 
-def _overwrite_each_batch(out_dir: str, shape=None):
+def _keep_latest(out_dir: str, shape=None):
+    """Write each batch's complete result, which must be small, for ``latest_result`` to read.
+
+    Batches take two folders in turn, so the result before stays whole while one is
+    written, and a batch that is run again only replaces itself. A result is one file,
+    which appears complete or not at all.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         result = shape(batch) if shape else batch
-        result.write.mode("overwrite").parquet(out_dir)
+        (result.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1)
+         .write.mode("overwrite").parquet(f"{out_dir}/slot={batch_id % 2}"))
 
     return write
 
 
+def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete result of a stream that keeps a table current in ``out_dir``."""
+    results = spark.read.parquet(out_dir)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id", "slot")
+
+
 def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                files_per_batch: int = 100,
                                until_caught_up: bool = True,
@@ -86,8 +100,8 @@ def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, c
     """Keep (scope, ky_cd, ofns_desc, n) current in ``out_dir`` as extracts arrive.
 
     The running counts live in the state store (one row per scope and
-    offense, so state stays small); after each batch the complete table is
-    rewritten, which makes a replayed batch harmless.
+    offense, so state stays small); each batch writes the complete table, which
+    makes a replayed batch harmless. Read it with ``latest_result``.
     """
     typed = typed_complaints(clean_complaints(
         read_complaint_stream(spark, source, files_per_batch, fmt)))
@@ -99,7 +113,7 @@ def start_offense_count_stream(spark: SparkSession, source: str, out_dir: str, c
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(out_dir))
+        .foreachBatch(_keep_latest(out_dir))
     )
     return _trigger(writer, until_caught_up).start()
 
@@ -110,7 +124,8 @@ def start_quality_summary_stream(spark: SparkSession, source: str, out_dir: str,
                                  fmt: str = "parquet") -> StreamingQuery:
     """Keep the per-column verdict counts current in ``out_dir`` as extracts arrive.
 
-    The state is a single row of three counters per column.
+    The state is a single row of three counters per column. Read the table with
+    ``latest_result``.
     """
     columns = list(schema.COLUMNS)
     raw = drop_header_rows(read_complaint_stream(spark, source, files_per_batch, fmt))
@@ -118,7 +133,7 @@ def start_quality_summary_stream(spark: SparkSession, source: str, out_dir: str,
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(out_dir, lambda b: summary_from_counts(b, columns)))
+        .foreachBatch(_keep_latest(out_dir, lambda b: summary_from_counts(b, columns)))
     )
     return _trigger(writer, until_caught_up).start()
 

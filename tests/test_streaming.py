@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import clean, quality
@@ -64,9 +65,21 @@ def test_count_and_profile_streams_restart(spark, data_root, scratch):
                                                             prof_ckpt))
     raw = jobs.raw_complaints(spark, data_dir)
     typed = clean.typed_complaints(clean.clean_complaints(raw))
-    assert _bag(spark.read.parquet(counts_out).select("scope", "ky_cd", "ofns_desc", "n")) == _bag(
+    assert _bag(streams.latest_result(spark, counts_out).select("scope", "ky_cd", "ofns_desc", "n")) == _bag(
         reports.offense_counts(typed))
-    assert _bag(spark.read.parquet(prof_out)) == _bag(quality.quality_summary(raw))
+    assert _bag(streams.latest_result(spark, prof_out)) == _bag(quality.quality_summary(raw))
+
+
+def test_a_write_that_fails_halfway_leaves_the_last_result(spark, scratch):
+    out = f"{scratch}/current"
+    write = streams._keep_latest(out)
+    for batch_id in range(3):
+        write(spark.range(batch_id + 1), batch_id)
+    with pytest.raises(Exception):
+        write(spark.range(9).select(F.raise_error(F.lit("lost")).alias("id")), 3)
+    assert streams.latest_result(spark, out).count() == 3
+    write(spark.range(4), 3)
+    assert _bag(streams.latest_result(spark, out)) == [(0,), (1,), (2,), (3,)]
 
 
 def test_clean_stream_reads_csv_drops_with_header_lines(spark, scratch):
