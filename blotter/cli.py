@@ -3,7 +3,7 @@
     python -m blotter clean    --raw RAW --out DIR [--raw-format csv]
     python -m blotter profile  --raw RAW --out DIR
     python -m blotter analyze  --raw RAW --out DIR
-    python -m blotter explore  --data DIR --out DIR
+    python -m blotter explore  --data DIR --out DIR [--side-format csv]
 
 Every job overwrites its outputs, so a rerun after a stop replaces them.
 Run with ``python -m blotter`` or ``spark-submit blotter/cli.py`` against any
@@ -59,7 +59,8 @@ def run_analyze(spark: SparkSession, args) -> None:
                            partition_col="addr_pct_cd")
     sinks.write_by_scope(reports.precinct_offense_counts(typed),
                          f"{args.out}/precinct_offense_counts", partition_col="addr_pct_cd")
-    sinks.write_by_scope(reports.offense_counts_plain_labels(typed), f"{args.out}/offense_counts_plain_labels")
+    sinks.write_by_scope(reports.offense_counts_plain_labels(typed), f"{args.out}/offense_counts_plain_labels",
+                         sort_by=("ky_cd", "ofns_desc"))
     sinks.write_by_scope(reports.offense_points(typed), f"{args.out}/offense_points")
     for period in ("year", "month", "day"):
         sinks.write_by_scope(rankings.watchlist_trend(typed, period),
@@ -70,7 +71,7 @@ def run_explore(spark: SparkSession, args) -> None:
     args.raw = tables.table_path(args.data, tables.COMPLAINTS_RAW)
     args.raw_format = "parquet"
     typed = _typed_from(spark, args)
-    census = tables.read_census(spark, tables.table_path(args.data, tables.CENSUS))
+    census = tables.read_census(spark, tables.table_path(args.data, tables.CENSUS, args.side_format), args.side_format)
     rates = explore.rate_per_100k(typed, census)
     sinks.write_table(explore.holiday_counts(typed, explore.holiday_calendar(spark), bounded=True),
                       f"{args.out}/holiday_counts")
@@ -78,7 +79,7 @@ def run_explore(spark: SparkSession, args) -> None:
     sinks.write_table(explore.rates_pivot(rates), f"{args.out}/rates_pivot")
     sinks.write_table(explore.single_month_by_year(typed), f"{args.out}/february_by_year")
     employment = tables.read_employment_raw(
-        spark, tables.table_path(args.data, tables.EMPLOYMENT_RAW))
+        spark, tables.table_path(args.data, tables.EMPLOYMENT_RAW, args.side_format), args.side_format)
     sinks.write_table(explore.employment_series(employment), f"{args.out}/employment")
 
 
@@ -91,7 +92,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--raw-format", default="parquet", choices=("parquet", "csv"))
         p.add_argument("--out", required=True)
     p = sub.add_parser("explore")
-    p.add_argument("--data", required=True, help="folder with the four tables as Parquet")
+    p.add_argument("--data", required=True, help="folder with the complaints as Parquet, and the side tables")
+    p.add_argument("--side-format", default="parquet", choices=("parquet", "csv"),
+                   help="format of the census and employment tables")
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()

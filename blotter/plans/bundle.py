@@ -109,7 +109,9 @@ def count_reports_bundle(typed: DataFrame, out_dir: str,
     def write(name: str) -> list[tuple]:
         path = f"{out_dir}/{name}"
         report = roll_up(grains, name)
-        sinks.write_by_scope(report, path, fmt=fmt)
+        # CSV files are read by people, who look groups up by key.
+        keys = [c for c in report.columns if c not in ("scope", "n")] if fmt == "csv" else []
+        sinks.write_by_scope(report, path, fmt=fmt, sort_by=keys)
         if fmt == "parquet":
             written = spark.read.parquet(path)
         else:

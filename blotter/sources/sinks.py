@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,13 @@ def write_cleaned(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
 
 def write_by_scope(df: DataFrame, path: str, partition_col: str = "scope",
-                   fmt: str = "csv") -> None:
-    """One folder per scope (``partition_col=value``), headerless CSV or Parquet."""
+                   fmt: str = "csv", sort_by: Sequence[str] = ()) -> None:
+    """One folder per scope (``partition_col=value``), headerless CSV or Parquet.
+
+    With ``sort_by``, a folder's files read in name order give its rows in that order.
+    """
+    if sort_by:
+        df = df.orderBy(partition_col, *sort_by)
     writer = df.write.mode("overwrite").partitionBy(partition_col)
     if fmt == "csv":
         _csv(writer, header=False).csv(path)

@@ -13,9 +13,9 @@ EMPLOYMENT_RAW = "employment_raw"
 HOLIDAY_DATES_RAW = "holiday_dates_raw"
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Path of ``table`` stored as Parquet inside ``data_dir``."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Path of ``table`` stored as ``fmt`` inside ``data_dir``."""
+    return f"{data_dir.rstrip('/')}/{table}.{fmt}"
 
 
 def read_complaints(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -42,7 +42,18 @@ def test_clean_profile_analyze_explore(spark, data_root, scratch):
     trend = spark.read.parquet(f"{scratch}/analysis/watchlist_year_pivot")
     assert "robbery" in trend.columns and trend.select("scope").distinct().count() == 6
 
-    cli.run_explore(spark, SimpleNamespace(data=data, out=f"{scratch}/explore"))
+    cli.run_explore(spark, SimpleNamespace(data=data, out=f"{scratch}/explore", side_format="parquet"))
     for name in ("holiday_counts", "rate_per_100k", "rates_pivot", "february_by_year",
                  "employment"):
         assert spark.read.parquet(f"{scratch}/explore/{name}").count() > 0
+
+
+def test_side_tables_read_alike_from_csv(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    for name, header in ((tables.CENSUS, True), (tables.EMPLOYMENT_RAW, False)):
+        spark.read.parquet(tables.table_path(data, name)).write.option("header", header).csv(f"{scratch}/{name}.csv")
+    read = {tables.CENSUS: tables.read_census, tables.EMPLOYMENT_RAW: tables.read_employment_raw}
+    for name, reader in read.items():
+        from_csv, from_parquet = (sorted(map(tuple, reader(spark, tables.table_path(folder, name, fmt), fmt).collect()), key=str)
+                                  for folder, fmt in ((scratch, "csv"), (data, "parquet")))
+        assert from_csv == from_parquet and from_csv

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from blotter import schema
 from blotter.operators import clean
 from blotter.sources import sinks, tables
@@ -58,3 +60,16 @@ def test_ranked_and_scoped_writers(spark, scratch, data_root):
     assert back.count() == counts.count()
     sinks.write_text_report(counts, f"{scratch}/text")
     assert spark.read.text(f"{scratch}/text").count() == counts.count()
+
+
+def test_files_of_a_scope_keep_their_order(spark, scratch):
+    rows = spark.range(400).selectExpr("(id * 37) % 400 AS key", "id AS n", "if(id % 3 = 0, 'ALL', 'BRONX') AS scope").repartition(7)
+    sinks.write_by_scope(rows, f"{scratch}/counts", sort_by=["key"])
+    sinks.write_ranked(rows, f"{scratch}/ranked", order_col="key")
+    for name, header in (("counts", 0), ("ranked", 1)):
+        for scope in ("ALL", "BRONX"):
+            folder, keys = f"{scratch}/{name}/scope={scope}", []
+            for file in sorted(f for f in os.listdir(folder) if f.endswith(".csv")):
+                with open(f"{folder}/{file}") as lines:
+                    keys += [int(line.split(",")[0].strip('"')) for line in list(lines)[header:]]
+            assert len(keys) > 100 and keys == sorted(keys)
