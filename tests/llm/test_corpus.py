@@ -67,6 +67,17 @@ def test_copies_that_only_resemble_their_original_stay_with_it(spark):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs).select("class_id", "class_size").collect()} == {(0, 151)}
 
 
+def test_texts_that_repeat_their_content_stay_with_the_single_text(spark):
+    rng = random.Random(9)
+    texts = []
+    for times in (2, 3, 5) * 10:
+        base = " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(50, 300)))
+        texts += [base, " ".join([base] * times)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [i for i in found if found[i] != i - i % 2] == []
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
