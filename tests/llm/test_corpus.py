@@ -78,6 +78,19 @@ def test_texts_that_repeat_their_content_stay_with_the_single_text(spark):
     assert [i for i in found if found[i] != i - i % 2] == []
 
 
+def test_one_row_of_each_class_is_kept_whatever_the_ids(spark):
+    a, b, c, d, e, f, g = (" ".join(f"{k}{i}" for i in range(100)) for k in "abcdefg")
+    rows = [(1, a), (1, a), (None, a),  # repeated rows, and a copy without an id
+            (None, b), (None, b), (None, b + " end"), (None, e),  # classes without any id
+            (2, c), (3, d), (3, c),  # an id on a text of its own and on a later copy
+            (4, f), (4, g)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[0]) for r in near_duplicates.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a"), (None, "b"), (None, "e"), (2, "c"), (3, "d"), (4, "f"), (4, "g")], key=str)
+    classes = near_duplicates.near_duplicates(docs).collect()
+    assert sorted(r.class_size for r in classes) == [1, 1, 1, 1, 2, 2, 3, 3, 3, 3, 3, 3]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
