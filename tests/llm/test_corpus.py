@@ -78,6 +78,20 @@ def test_texts_that_repeat_their_content_stay_with_the_single_text(spark):
     assert [i for i in found if found[i] != i - i % 2] == []
 
 
+def test_long_texts_with_one_changed_word_are_compared_each_for_itself(spark):
+    texts = []
+    for k in range(6):
+        first = [f"w{k}_{i}" for i in range(5_000)]
+        second = first[:2_000] + ["other"] + first[2_001:]
+        third = list(second)  # shares 0.8000 of its runs with the second text, and 0.798 with the first
+        for at in range(2_020, 2_020 + 111 * 20, 20):
+            third[at] = "new"
+        texts += [" ".join(t) for t in (first, second, third)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.class_size, r.links) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: (i - i % 3, 3, (1, 2, 1)[i % 3]) for i in range(len(texts))}
+
+
 def test_one_row_of_each_class_is_kept_whatever_the_ids(spark):
     a, b, c, d, e, f, g = (" ".join(f"{k}{i}" for i in range(100)) for k in "abcdefg")
     rows = [(1, a), (1, a), (None, a),  # repeated rows, and a copy without an id
