@@ -13,14 +13,16 @@ its city-wide scope, is rolled up from it into its own folder.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import filters
 from blotter.operators.aggregate import count_by_scope
 from blotter.plans.reports import REPORTS, key_column
+from blotter.session import run_folder
 from blotter.sources import sinks
 
 # The finest borough-level groupings the count reports need.
@@ -130,17 +132,18 @@ def count_reports_bundle(typed: DataFrame, out_dir: str,
 def report_totals_check(typed: DataFrame, names: Sequence[str] = UNFILTERED_REPORTS) -> DataFrame:
     """(report, scope, n_total, n_cleaned, balanced) for the unfiltered count reports.
 
-    One scan computes the grains that the reports roll up from, and the cleaned rows
-    per borough beside them; each report's total is the total of its grain.
+    One scan computes the grains, and the cleaned rows per borough beside them. Each
+    report is then rolled up from the stored grains as the bundle does it, and its counts
+    are added up; a scope that a report lost has a total of 0.
     """
-    grains = grain_counts(typed, GRAINS | {"cleaned": ()}).select("grain", "boro_nm", "n")
-    reports_of = {g: [n for n in names if GRAIN_OF[n] == g] for g in GRAINS} | {"cleaned": ["cleaned"]}
-    of_grain = F.create_map(*[x for g, of in reports_of.items()
-                              for x in (F.lit(g), F.array(*map(F.lit, of)).cast("array<string>"))])
-    totals = count_by_scope(grains, ["grain"], weight="n").select(
-        F.explode(of_grain[F.col("grain")]).alias("report"), "scope", F.col("n").alias("n_total"))
-    cleaned = F.max(F.when(F.col("report") == "cleaned", F.col("n_total"))).over(Window.partitionBy("scope"))
-    joined = totals.withColumn("n_cleaned", cleaned).filter("report != 'cleaned'")
-    n_cleaned = F.coalesce(F.col("n_cleaned"), F.lit(0).cast("bigint"))
-    return joined.select("report", "scope", "n_total", n_cleaned.alias("n_cleaned"),
-                         (F.col("n_total") == n_cleaned).alias("balanced"))
+    spark = typed.sparkSession
+    path = run_folder(spark, "totals-grains")
+    sinks.write_table(grain_counts(typed, GRAINS | {"cleaned": ()}), path)
+    grains = spark.read.parquet(path)
+    cleaned = count_by_scope(grains.filter("grain = 'cleaned'"), [], weight="n").select(
+        "scope", F.col("n").alias("n_cleaned"), F.explode(F.array(*map(F.lit, names))).alias("report"))
+    rolled = [roll_up(grains, name).select(F.lit(name).alias("report"), "scope", "n") for name in names]
+    totals = reduce(DataFrame.unionAll, rolled).groupBy("report", "scope").agg(F.sum("n").alias("n_total"))
+    n_total, n_cleaned = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_total", "n_cleaned"))
+    return totals.join(cleaned, ["report", "scope"], "full").select(
+        "report", "scope", n_total.alias("n_total"), n_cleaned.alias("n_cleaned"), (n_total == n_cleaned).alias("balanced"))

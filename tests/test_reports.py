@@ -166,6 +166,15 @@ def test_report_totals_check_balanced(spark, odd_dir):
     assert len(rows) == 13 * 6 and all(r.balanced for r in rows)
 
 
+def test_report_totals_check_shows_a_report_that_loses_rows(spark, typed, monkeypatch):
+    whole = bundle.roll_up
+    monkeypatch.setattr(bundle, "roll_up", lambda grains, name: whole(grains, name).filter(
+        "scope != 'BRONX'" if name == "year_counts" else "true"))
+    rows = bundle.report_totals_check(typed).collect()
+    assert len(rows) == 13 * 6
+    assert [(r.report, r.scope, r.n_total) for r in rows if not r.balanced] == [("year_counts", "BRONX", 0)]
+
+
 def test_single_month_groups_at_most_rows(spark, odd_dir):
     rows = jobs.single_month_by_year(spark, odd_dir).collect()
     assert rows and all(r.n_groups <= r.n for r in rows)
