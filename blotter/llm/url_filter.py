@@ -1,8 +1,9 @@
 """URL filters: judge each capture by the block lists as they stood when it was fetched.
 
-List entries are dated: a domain is added to a list on one day and may be removed on
+List entries are dated: a domain is added to a list at one time and may be removed at
 another. The entries become intervals of validity, and an as-of join finds those that
-cover a capture's host, or a domain above it, on the day of the fetch.
+cover a capture's host, or a domain above it, at the time of the fetch. A date without a
+time stands for the start of that day.
 """
 
 from __future__ import annotations
@@ -30,32 +31,36 @@ def domains(of: str | Column) -> Column:
 def validity(entries: DataFrame) -> DataFrame:
     """Dated entries (list_name, domain, action, since) as intervals: list_name, domain, valid_from, valid_to.
 
-    An entry holds from its day up to the day before the next one for that list and domain;
-    ``valid_to`` is that next day, or null. If a day has several entries, the domain is on the
-    list if any of them adds it. Entries with a null or an unknown action are left out.
+    An entry holds from its time until the next one for that list and domain; ``valid_to`` is
+    the time of that next one, or null. If several entries have the very same time, the domain is
+    on the list if any of them adds it. Entries with a null or an unknown action are left out.
     """
     known = entries.filter(F.col("action").isin(ADD, REMOVE)).select(
-        "list_name", F.lower("domain").alias("domain"), F.to_date("since").alias("valid_from"), (F.col("action") == ADD).alias("listed"))
-    days = known.dropna().groupBy("list_name", "domain", "valid_from").agg(F.max("listed").alias("listed"))
+        "list_name", F.lower("domain").alias("domain"), F.to_timestamp("since").alias("valid_from"), (F.col("action") == ADD).alias("listed"))
+    times = known.dropna().groupBy("list_name", "domain", "valid_from").agg(F.max("listed").alias("listed"))
     later = Window.partitionBy("list_name", "domain").orderBy("valid_from")
-    return days.withColumn("valid_to", F.lead("valid_from").over(later)).filter("listed").drop("listed")
+    return times.withColumn("valid_to", F.lead("valid_from").over(later)).filter("listed").drop("listed")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The verdict on every capture (page_id, url, fetched_at): page_id, host, fetched_on, blocked, lists.
 
-    ``lists`` names the lists that held the host or a domain above it on that day, in order.
+    ``lists`` names the lists that held the host or a domain above it at that time, in order.
     A capture without a host or a date is on no list. Each input row gives one output row.
     """
-    seen = captures.select("page_id", host("url").alias("host"), F.to_date("fetched_at").alias("fetched_on"))
-    # Captures of one host on one day share a verdict, so a host with very many captures is judged
-    # once a day, and a domain above many hosts meets them once each.
+    seen = captures.select("page_id", host("url").alias("host"), F.to_timestamp("fetched_at").alias("at"))
+    seen = seen.withColumn("fetched_on", F.to_date("at"))
+    # The intervals that touch a day are found once for each host and day, so a host with very many
+    # captures, or a domain above many hosts, meets them once a day. Each capture then picks by its time.
     days = seen.dropna(subset=["host", "fetched_on"]).select("host", "fetched_on").distinct()
     entry = validity(entries)
     active = (days.select("host", "fetched_on", F.explode(domains("host")).alias("domain")).join(entry, "domain")
-              .filter((F.col("fetched_on") >= F.col("valid_from"))
-                      & (F.col("valid_to").isNull() | (F.col("fetched_on") < F.col("valid_to")))))
-    verdicts = active.groupBy("host", "fetched_on").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
-    return seen.join(verdicts, ["host", "fetched_on"], "left").select(
-        "page_id", "host", "fetched_on", F.col("lists").isNotNull().alias("blocked"),
-        F.coalesce("lists", F.array().cast("array<string>")).alias("lists"))
+              .filter((F.col("fetched_on") >= F.to_date("valid_from"))
+                      & (F.col("valid_to").isNull() | (F.col("fetched_on") <= F.to_date("valid_to")))))
+    touching = active.groupBy("host", "fetched_on").agg(
+        F.collect_set(F.struct("list_name", "valid_from", "valid_to")).alias("entries"))
+    holding = F.filter("entries", lambda e: (e["valid_from"] <= F.col("at")) & (e["valid_to"].isNull() | (F.col("at") < e["valid_to"])))
+    lists = F.array_sort(F.array_distinct(F.transform(holding, lambda e: e["list_name"])))
+    judged = seen.join(touching, ["host", "fetched_on"], "left").withColumn(
+        "lists", F.coalesce(lists, F.array().cast("array<string>")))
+    return judged.select("page_id", "host", "fetched_on", (F.size("lists") > 0).alias("blocked"), "lists")

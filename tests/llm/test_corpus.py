@@ -197,6 +197,20 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert url_filter.judge_captures(captures, entries.limit(0)).filter("blocked").count() == 0
 
 
+def test_captures_are_judged_by_the_lists_of_their_minute(spark):
+    at = lambda day, hour: datetime.datetime(2024, 1, day, hour)
+    entries = spark.createDataFrame([
+        ("spam", "bad.org", "add", at(10, 9)), ("spam", "bad.org", "remove", at(10, 17)),
+        ("spam", "bad.org", "add", at(10, 20)), ("spam", "bad.org", "remove", at(10, 20)), ("spam", "bad.org", "remove", at(12, 8)),
+    ], "list_name string, domain string, action string, since timestamp")
+    times = [(at(10, 8), False), (at(10, 9), True), (at(10, 16), True), (at(10, 17), False), (at(10, 20), True), (at(12, 7), True),
+             (at(12, 8), False), (at(13, 0), False)]
+    captures = spark.createDataFrame([(i, "http://x.bad.org/", t) for i, (t, _) in enumerate(times)],
+                                     "page_id long, url string, fetched_at timestamp")
+    found = {r.page_id: r.blocked for r in url_filter.judge_captures(captures, entries).collect()}
+    assert found == {i: blocked for i, (_, blocked) in enumerate(times)}
+
+
 def test_real_pages_have_hosts(spark, data_root):
     pages = read_table(spark, os.path.join(data_root, "sf0.001"), "pages")
     assert pages.filter(url_filter.host("url").isNull() & pages.url.isNotNull()).count() == 0
