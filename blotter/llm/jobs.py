@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import (language_id, mixing, near_duplicates, packing, quality_model, quality_rules, token_files,
-                         vector_search, warc)
+from blotter.llm import (collocations, language_id, mixing, near_duplicates, packing, quality_model, quality_rules,
+                         token_counts, token_files, url_filter, vector_search, warc)
 from blotter.llm.common import read_table
 
 
+def judged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every capture by the block lists of its day."""
+    return url_filter.judge_captures(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "block_list_entries"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a quality classifier learned from ``labels``."""
     return quality_model.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -56,3 +61,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with each payload kept once, and report every record read back."""
     return warc.archive_digest(read_table(spark, data_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every document."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -1,9 +1,8 @@
 """URL filters: judge each capture by the block lists as they stood when it was fetched.
 
-List entries are dated: a domain is added to a list at one time and may be removed at
-another. The entries become intervals of validity, and an as-of join finds those that
-cover a capture's host, or a domain above it, at the time of the fetch. A date without a
-time stands for the start of that day.
+A list entry names a host, or a host and the start of a path, and holds from one time until
+another. It covers the host's subdomains, and everything below the path. Each capture looks up every
+address above its own, and an as-of join keeps the entries in force at the time of its fetch.
 """
 
 from __future__ import annotations
@@ -14,53 +13,65 @@ from pyspark.sql import functions as F
 ADD, REMOVE = "add", "remove"
 
 
+def _bare(url: str | Column) -> Column:
+    """A URL in small letters, without blanks at the edges and ``http://`` or ``https://``."""
+    return F.regexp_replace(F.lower(F.trim(F.col(url) if isinstance(url, str) else url)), "^https?://", "")
+
+
 def host(url: str | Column) -> Column:
     """The host of a URL in small letters, without user, port or closing dot; null if there is none."""
-    found = F.regexp_extract(F.lower(F.col(url) if isinstance(url, str) else url),
-                             r"^\s*[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    found = F.regexp_replace(found, r"\.+$", "")
+    found = F.regexp_extract(_bare(url), "^[^/?#]*", 0)
+    found = F.regexp_replace(F.regexp_replace(F.regexp_replace(found, "^.*@", ""), ":.*$", ""), r"\.$", "")
     return F.when(found != "", found)
 
 
-def domains(of: str | Column) -> Column:
-    """A host and every domain above it: a.b.org, b.org, org."""
-    labels = F.split(of, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def steps(url: str | Column) -> Column:
+    """What follows the host, as an array: a new step begins at each ``/``, ``?`` and ``#``."""
+    return F.regexp_extract_all(F.regexp_replace(_bare(url), "^[^/?#]*", ""), F.lit("[/?#][^/?#]*"), 0)
 
 
-def validity(entries: DataFrame) -> DataFrame:
-    """Dated entries (list_name, domain, action, since) as intervals: list_name, domain, valid_from, valid_to.
+def validity(events: DataFrame) -> DataFrame:
+    """Dated changes (category, pattern, action, since) as entries: category, pattern, added_on, removed_on.
 
-    An entry holds from its time until the next one for that list and domain; ``valid_to`` is
-    the time of that next one, or null. If several entries have the very same time, the domain is
-    on the list if any of them adds it. Entries with a null or an unknown action are left out.
+    An entry holds from its time until the next change of that pattern on that list; ``removed_on`` is
+    the time of that one, or null. If several changes have the very same time, the pattern is on the list
+    if any of them adds it. Changes with a null or an unknown action are left out.
     """
-    known = entries.filter(F.col("action").isin(ADD, REMOVE)).select(
-        "list_name", F.lower("domain").alias("domain"), F.to_timestamp("since").alias("valid_from"), (F.col("action") == ADD).alias("listed"))
-    times = known.dropna().groupBy("list_name", "domain", "valid_from").agg(F.max("listed").alias("listed"))
-    later = Window.partitionBy("list_name", "domain").orderBy("valid_from")
-    return times.withColumn("valid_to", F.lead("valid_from").over(later)).filter("listed").drop("listed")
+    known = events.filter(F.col("action").isin(ADD, REMOVE)).select(
+        "category", F.lower("pattern").alias("pattern"), F.col("since").alias("added_on"), (F.col("action") == ADD).alias("listed"))
+    times = known.dropna().groupBy("category", "pattern", "added_on").agg(F.max("listed").alias("listed"))
+    later = Window.partitionBy("category", "pattern").orderBy("added_on")
+    return times.withColumn("removed_on", F.lead("added_on").over(later)).filter("listed").drop("listed")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """The verdict on every capture (page_id, url, fetched_at): page_id, host, fetched_on, blocked, lists.
+    """The verdict on every capture: capture_id, url, fetch_date, blocked, categories.
 
-    ``lists`` names the lists that held the host or a domain above it at that time, in order.
-    A capture without a host or a date is on no list. Each input row gives one output row.
+    Needs capture_id, url and fetch_date of captures, and category, pattern, added_on and removed_on of entries. An
+    entry is in force from ``added_on`` until before ``removed_on`` (null: without end); times may be dates or
+    timestamps. ``categories`` names the lists that held the address then, in order. A capture without a host
+    or a time is on no list, an entry without a host, category or start matches nothing. Each input row
+    gives one output row.
     """
-    seen = captures.select("page_id", host("url").alias("host"), F.to_timestamp("fetched_at").alias("at"))
-    seen = seen.withColumn("fetched_on", F.to_date("at"))
-    # The intervals that touch a day are found once for each host and day, so a host with very many
-    # captures, or a domain above many hosts, meets them once a day. Each capture then picks by its time.
-    days = seen.dropna(subset=["host", "fetched_on"]).select("host", "fetched_on").distinct()
-    entry = validity(entries)
-    active = (days.select("host", "fetched_on", F.explode(domains("host")).alias("domain")).join(entry, "domain")
-              .filter((F.col("fetched_on") >= F.to_date("valid_from"))
-                      & (F.col("valid_to").isNull() | (F.col("fetched_on") <= F.to_date("valid_to")))))
-    touching = active.groupBy("host", "fetched_on").agg(
-        F.collect_set(F.struct("list_name", "valid_from", "valid_to")).alias("entries"))
-    holding = F.filter("entries", lambda e: (e["valid_from"] <= F.col("at")) & (e["valid_to"].isNull() | (F.col("at") < e["valid_to"])))
-    lists = F.array_sort(F.array_distinct(F.transform(holding, lambda e: e["list_name"])))
-    judged = seen.join(touching, ["host", "fetched_on"], "left").withColumn(
-        "lists", F.coalesce(lists, F.array().cast("array<string>")))
-    return judged.select("page_id", "host", "fetched_on", (F.size("lists") > 0).alias("blocked"), "lists")
+    # A closing slash of a pattern is a last step without text.
+    path = steps("pattern")
+    path = F.when(F.try_element_at(path, F.lit(-1)) == "/", F.slice(path, 1, F.size(path) - 1)).otherwise(path)
+    listed = entries.select(host("pattern").alias("host"), path.alias("path"), "category", "added_on", "removed_on").dropna(
+        subset=["host", "path", "category", "added_on"]).filter(F.col("removed_on").isNull() | (F.col("removed_on") > F.col("added_on")))
+    # No capture needs to look up longer addresses than the longest listed.
+    labels, depth = listed.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size("path"))).first()
+    listed = listed.select(F.concat("host", F.array_join("path", "")).alias("address"), "category", "added_on", "removed_on").distinct()
+
+    seen = captures.select("capture_id", "url", "fetch_date", F.struct("capture_id", "url", "fetch_date").alias("capture"))
+    parts = F.split(host("url"), r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels or 1))),
+                        lambda n: F.array_join(F.slice(parts, -n, n), "."))
+    way = steps("url")
+    below = F.transform(F.sequence(F.lit(0), F.least(F.size(way), F.lit(depth or 0))), lambda n: F.array_join(F.slice(way, 1, n), ""))
+    addresses = F.flatten(F.transform(above, lambda a: F.transform(below, lambda b: F.concat(a, b))))
+    looked_up = seen.dropna(subset=["url", "fetch_date"]).filter(host("url").isNotNull()).select("capture", "fetch_date", F.explode(addresses).alias("address"))
+    in_force = (F.col("fetch_date") >= F.col("added_on")) & (F.col("removed_on").isNull() | (F.col("fetch_date") < F.col("removed_on")))
+    found = looked_up.join(listed, "address").filter(in_force).groupBy("capture").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    none = F.array().cast("array<string>")
+    return seen.join(found.withColumnRenamed("capture", "judged"), F.col("capture").eqNullSafe(F.col("judged")), "left").select(
+        "capture_id", "url", "fetch_date", F.col("categories").isNotNull().alias("blocked"), F.coalesce("categories", none).alias("categories"))

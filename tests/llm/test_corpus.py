@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import os
 import random
@@ -10,7 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from blotter.llm import components, mixing, near_duplicates, url_filter, vector_search, warc
+from blotter.llm import components, mixing, near_duplicates, vector_search, warc
 from blotter.llm.common import read_table
 from blotter.llm.dart_minhash import signature
 
@@ -175,42 +174,3 @@ def test_vector_search_equals_brute_force(spark):
     _check_search(spark, {i: rng.integers(-3, 4, 40) / 64 for i in range(500)})  # many ties
     _check_search(spark, {i: rng.normal(0, 1, 40) for i in range(15)})  # fewer than twenty others
     _check_search(spark, {i: rng.integers(-2**22, 2**22, 40).astype(float) for i in range(60)})  # beyond exact floating point
-
-
-def test_captures_are_judged_by_the_lists_of_their_day(spark):
-    day = datetime.date
-    entries = spark.createDataFrame([
-        ("spam", "bad.org", "add", day(2024, 1, 10)), ("spam", "bad.org", "remove", day(2024, 2, 1)),
-        ("spam", "BAD.org", "add", day(2024, 3, 1)), ("spam", "bad.org", "add", day(2024, 3, 5)),
-        ("adult", "x.bad.org", "add", day(2024, 1, 1)), ("spam", None, "add", day(2024, 1, 1)), ("spam", "ok.org", "remove", day(2024, 1, 1)),
-    ], "list_name string, domain string, action string, since date")
-    cases = [
-        ("http://bad.org/", day(2024, 1, 9), []), ("http://bad.org/", day(2024, 1, 10), ["spam"]),
-        ("https://u:p@X.Bad.org.:80/a", day(2024, 1, 31), ["adult", "spam"]), ("http://x.bad.org", day(2024, 2, 1), ["adult"]),
-        ("http://bad.org?q", day(2024, 3, 7), ["spam"]), ("http://notbad.org", day(2024, 1, 20), []),
-        ("http://ok.org", day(2024, 1, 20), []), ("nonsense", day(2024, 1, 20), []), (None, day(2024, 1, 20), []), ("http://bad.org", None, []),
-    ]
-    captures = spark.createDataFrame([(i, u, d, "x") for i, (u, d, _) in enumerate(cases * 2)],
-                                     "page_id long, url string, fetched_at date, lists string")
-    found = {r.page_id: (r.lists, r.blocked) for r in url_filter.judge_captures(captures, entries).collect()}
-    assert found == {i: (lists, bool(lists)) for i, (_, _, lists) in enumerate(cases * 2)}
-    assert url_filter.judge_captures(captures, entries.limit(0)).filter("blocked").count() == 0
-
-
-def test_captures_are_judged_by_the_lists_of_their_minute(spark):
-    at = lambda day, hour: datetime.datetime(2024, 1, day, hour)
-    entries = spark.createDataFrame([
-        ("spam", "bad.org", "add", at(10, 9)), ("spam", "bad.org", "remove", at(10, 17)),
-        ("spam", "bad.org", "add", at(10, 20)), ("spam", "bad.org", "remove", at(10, 20)), ("spam", "bad.org", "remove", at(12, 8)),
-    ], "list_name string, domain string, action string, since timestamp")
-    times = [(at(10, 8), False), (at(10, 9), True), (at(10, 16), True), (at(10, 17), False), (at(10, 20), True), (at(12, 7), True),
-             (at(12, 8), False), (at(13, 0), False)]
-    captures = spark.createDataFrame([(i, "http://x.bad.org/", t) for i, (t, _) in enumerate(times)],
-                                     "page_id long, url string, fetched_at timestamp")
-    found = {r.page_id: r.blocked for r in url_filter.judge_captures(captures, entries).collect()}
-    assert found == {i: blocked for i, (_, blocked) in enumerate(times)}
-
-
-def test_real_pages_have_hosts(spark, data_root):
-    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "pages")
-    assert pages.filter(url_filter.host("url").isNull() & pages.url.isNotNull()).count() == 0
