@@ -1,7 +1,7 @@
 """Phrase collocations: word runs of two to four words that occur together more than their parts suggest.
 
 Texts become blocks of word numbers. For each length in turn, every block counts its phrases
-in a counting quotient filter (see ``quotient_filter``). Each filter is cut by the keys' top
+in a counting quotient filter (see ``quotient_filter``; single words in plain lists). Each filter is cut by the keys' top
 bits, and equal ranges of all blocks are merged. The merged range knows which phrases are frequent, and
 sends each block one number for each of its entries. A longer phrase is counted only where
 both shorter ones inside it are frequent. A key is always one 64-bit number: the frequent phrase that it
@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +34,9 @@ COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS, HELD_WORDS = 1 << 19, 1 << 22
 PART_WORDS = 1 << 20
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 #: Bits of a key for its last word; the others number the frequent phrase before it.
 WORD_BITS = 28
 
@@ -53,60 +55,148 @@ def _slices(folded: bytes) -> Iterator[bytes]:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as blocks of word numbers: block, lang, words, counts, codes.
+    """Texts as blocks of word numbers, each of one language.
 
-    ``codes`` are 32-bit numbers in reading order: 0 between pieces, otherwise the place of the
-    word in ``words``, from 1. A block holds texts of one language.
+    Columns: block, lang, n_words; its distinct words in the order of their checksums, as packed arrays
+    hashes, lengths, words and counts; and codes: 32-bit numbers in reading order, 0 between pieces and otherwise the
+    place of the word in that list, from 1.
     """
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.binary())),
-                        ("counts", pa.list_(pa.int64())), ("codes", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64())]
+                       + [(c, pa.binary()) for c in ("hashes", "lengths", "words", "counts", "codes")])
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = count(TaskContext.get().partitionId() << 32)
 
-        def fresh() -> tuple[dict[bytes, int], list[np.ndarray]]:
-            codes: dict[bytes, int] = defaultdict(count().__next__)
-            codes[BREAK]
-            return codes, []
-
-        held, words = defaultdict(fresh), 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, (codes, parts) in held.items():
-                numbers = np.concatenate(parts)
-                row = (next(number), lang, list(codes)[1:], np.bincount(numbers, minlength=len(codes))[1:], numbers.tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
-            held.clear()
+        class Held:
+            """A block in the making."""
+
+            def __init__(self):
+                self.codes: dict[bytes, int] = defaultdict(count().__next__)
+                self.codes[BREAK]
+                self.parts: list[np.ndarray] = []
+                self.size = 0
+
+        held: dict[str, Held] = defaultdict(Held)
+
+        def finish(lang: str) -> pa.RecordBatch:
+            block = held.pop(lang)
+            words = list(block.codes)[1:]
+            hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+            order = np.argsort(hashes, kind="stable")
+            numbers = np.concatenate(block.parts)
+            place = np.zeros(len(words) + 1, np.int32)
+            place[order + 1] = np.arange(1, len(words) + 1)
+            counts = np.bincount(numbers, minlength=len(words) + 1)[1:]
+            words = [words[i] for i in order.tolist()]
+            row = (next(number), lang, int(counts.sum()), hashes[order].tobytes(), np.fromiter(map(len, words), np.int32, len(words)).tobytes(),
+                   b"".join(words), counts[order].tobytes(), place[numbers].tobytes())
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for part in _slices(text.as_py().translate(FOLD)):
                     found = part.replace(BREAK, b" \xff ").split()
                     found.append(BREAK)
-                    codes, parts = held[lang]
-                    parts.append(np.fromiter(map(codes.__getitem__, found), np.int32, len(found)))
-                    words += len(found)
-                    if words >= BLOCK_WORDS:
-                        yield from flush()
-                        words = 0
-        yield from flush()
+                    block = held[lang]
+                    block.parts.append(np.fromiter(map(block.codes.__getitem__, found), np.int32, len(found)))
+                    block.size += len(found)
+                    if block.size >= BLOCK_WORDS:
+                        yield finish(lang)
+                    elif sum(b.size for b in held.values()) >= HELD_WORDS:  # very many languages
+                        yield finish(max(held, key=lambda k: held[k].size))
+        for lang in list(held):
+            yield finish(lang)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)), F.col("text").cast("binary")).dropna()
-    return texts.mapInArrow(code, "block long, lang string, words array<binary>, counts array<bigint>, codes binary")
+    return texts.mapInArrow(code, "block long, lang string, n_words long, hashes binary, lengths binary, words binary, counts binary, codes binary")
+
+
+def _words(lengths: bytes, words: bytes) -> pa.Array:
+    """Packed words as an array."""
+    offsets = np.append(np.int64(0), np.cumsum(np.frombuffer(lengths, np.int32), dtype=np.int64))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+
 
+def _packed(words: pa.Array) -> tuple[bytes, bytes]:
+    """``_words`` backwards."""
+    return pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int32).tobytes(), b"".join(words.to_pylist())
 
-def _numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored, with an ``id`` from 1 without gaps."""
-    rows = stored(df.select("*", F.spark_partition_id().alias("shard"), F.monotonically_increasing_id().alias("at")), name)
-    shards = rows.groupBy("shard").agg(F.count("*").alias("n"), F.min("at").alias("first"))
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("shard", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
-    # One row for each task that wrote the table.
-    return rows.join(F.broadcast(starts), "shard").withColumn("id", F.col("at") + F.col("start")).drop("shard", "at", "start")
 
+WORD_SECTION = "lang string, part long, block long, lengths binary, words binary, counts binary"
+MERGED_WORDS = "lang string, part long, block long, n long, ids binary, lengths binary, words binary, counts binary"
+
+
+def _word_sections(blocks: DataFrame, bits: int) -> DataFrame:
+    """Each block's words and counts, cut into 2^bits ranges of their checksums."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, lang, hashes, lengths, words, counts = (c[row].as_py() for c in batch.columns)
+                parts = (np.frombuffer(hashes, np.uint32).astype(np.int64) << bits) >> 32
+                starts = np.flatnonzero(np.append(len(parts) > 0, parts[1:] != parts[:-1])[:len(parts)])
+                ends = np.append(starts[1:], len(parts)).astype(np.int64)
+                edges = np.append(0, np.cumsum(np.frombuffer(lengths, np.int32), dtype=np.int64))
+                rows = [(lang, int(parts[a]), block, lengths[4 * a:4 * b], words[edges[a]:edges[b]], counts[8 * a:8 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                kinds = {"lang": pa.string(), "part": pa.int64(), "block": pa.int64(), "lengths": pa.binary(), "words": pa.binary(), "counts": pa.binary()}
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], names=list(kinds))
+
+    return blocks.select("block", "lang", "hashes", "lengths", "words", "counts").mapInArrow(send, WORD_SECTION)
+
+
+def _merged_words(sections: DataFrame, least: int) -> DataFrame:
+    """Each language's ranges of words merged over all blocks, in the form of ``_merged``."""
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        lang, part = group["lang"].iloc[0], int(group["part"].iloc[0])
+        coded = pa.concat_arrays([_words(*r) for r in zip(group["lengths"], group["words"])]).dictionary_encode()
+        place = coded.indices.to_numpy()
+        # Sums of counts are exact as floats up to 2^53.
+        totals = np.bincount(place, np.frombuffer(b"".join(group["counts"]), np.int64), len(coded.dictionary)).astype(np.int64)
+        frequent = totals >= least
+        ids = np.where(frequent, np.cumsum(frequent), 0).astype(np.int32)[place]
+        ends = np.cumsum(group["lengths"].map(len).to_numpy()) // 4
+        rows = [(lang, part, block, int(stop - start), ids[start:stop].tobytes(), None, None, None)
+                for block, start, stop in zip(group["block"], [0, *ends[:-1]], ends)]
+        rows.append((lang, part, None, int(frequent.sum()), None, *_packed(coded.dictionary.filter(pa.array(frequent))), totals[frequent].tobytes()))
+        return pd.DataFrame(rows, columns=["lang", "part", "block", "n", "ids", "lengths", "words", "counts"]).astype({"block": "Int64"})
 
-def _ids(column: pa.Array, row: int) -> np.ndarray:
-    return np.frombuffer(column[row].as_py(), np.int64)
+    return sections.groupBy("lang", "part").applyInPandas(merge, MERGED_WORDS)
+
+
+def _frequent_words(merged: DataFrame) -> DataFrame:
+    """The frequent words of merged ranges as rows: id, lang, word, n."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                start, lang, lengths, words, counts = (c[row].as_py() for c in batch.columns)
+                words = _words(lengths, words).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(start + np.arange(1, len(words) + 1)), pa.array([lang] * len(words), pa.string()), words,
+                                                  pa.array(np.frombuffer(counts, np.int64))], names=["id", "lang", "word", "n"])
+
+    return merged.filter("block is null").select("start", "lang", "lengths", "words", "counts").mapInArrow(
+        rows, "id long, lang string, word binary, n long")
+
+
+def _with_starts(merged: DataFrame, *ranges: str) -> DataFrame:
+    """Merged ranges with ``start``, how many frequent entries the ranges before hold."""
+    earlier = Window.orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
+    starts = merged.filter("block is null").select(*ranges, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return merged.join(starts, list(ranges))
+
+
+def _replies(merged: DataFrame) -> DataFrame:
+    """What merged ranges answer each block: block, replies (part, start, ids), in the order of its entries."""
+    return merged.filter("block is not null").groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("part", "start", "ids"))).alias("replies"))
+
+
+def _answered(replies: list[dict]) -> np.ndarray:
+    """The number of each entry of a block, 0 where it is not frequent."""
+    found = [np.frombuffer(r["ids"], np.int32).astype(np.int64) for r in replies]
+    return np.concatenate([np.where(ids > 0, ids + r["start"], 0) for ids, r in zip(found, replies)])
+
+
+def _ids(column: pa.Array, row: int, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(column[row].as_py(), kind)
 
 
 def _keys(words: np.ndarray, grams: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +219,7 @@ def _sections(state: DataFrame, n: int, bits: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, counts = np.unique(_keys(_ids(batch.column(1), row), _ids(batch.column(2), row), n)[1], return_counts=True)
+                keys, counts = np.unique(_keys(_ids(batch.column(1), row, np.int32), _ids(batch.column(2), row), n)[1], return_counts=True)
                 parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
                 starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(keys) else []
                 rows = [(int(parts[a]), batch.column(0)[row].as_py(), *qf.pack(keys[a:b], counts[a:b], bits))
@@ -165,21 +255,16 @@ def _with_replies(state: DataFrame, replies: DataFrame, n: int) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words, grams = _ids(batch.column(1), row), _ids(batch.column(2), row)
+                words, grams = _ids(batch.column(1), row, np.int32), _ids(batch.column(2), row)
                 at, keys = _keys(words, grams, n)
-                found = []
-                for reply in batch.column(3)[row].as_py():
-                    ids = np.frombuffer(reply["ids"], np.int32).astype(np.int64)
-                    found.append(np.where(ids > 0, ids + reply["start"], 0))
                 longer = np.zeros_like(grams)
-                longer[at] = np.concatenate(found)[np.unique(keys, return_inverse=True)[1]]
+                longer[at] = _answered(batch.column(3)[row].as_py())[np.unique(keys, return_inverse=True)[1]]
                 # A word is needed further only where a frequent phrase ends.
-                words = np.where(np.append(np.zeros(n - 1, np.int64), longer[:len(longer) - n + 1]) > 0, words, 0)
+                words = np.where(np.append(np.zeros(n - 1, np.int64), longer[:len(longer) - n + 1]) > 0, words, np.int32(0))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([words.tobytes()]), pa.array([longer.tobytes()])],
                                                  names=["block", "words", "grams"])
 
-    by_block = replies.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "start", "ids"))).alias("replies"))
-    return state.join(by_block, "block").select("block", "words", "grams", "replies").mapInArrow(update, STATE)
+    return state.join(replies, "block").select("block", "words", "grams", "replies").mapInArrow(update, STATE)
 
 
 def _frequent(merged: DataFrame) -> DataFrame:
@@ -202,43 +287,32 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     Returns (phrases, languages): lang, words, n of each phrase; lang and its number of words.
     """
     blocks = stored(word_blocks(docs), "word-blocks")
-    languages = stored(blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_lang")),
-                       "language-words")
+    languages = stored(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_lang")), "language-words")
     total = languages.agg(F.sum("n_lang")).first()[0] or 0
     bits = max(1, int(total // PART_WORDS).bit_length())
 
-    entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "entry")).select(
-        "block", "lang", "slot", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    words = _numbered(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "frequent-words")
+    merged = _with_starts(stored(_merged_words(_word_sections(blocks, bits - 1), least), "phrases-1"), "lang", "part")
+    words = stored(_frequent_words(merged).select("id", "lang", F.array(F.col("word").cast("string")).alias("words"), "n"), "frequent-1")
     if (words.agg(F.max("id")).first()[0] or 0) >> WORD_BITS:
         raise ValueError(f"more than 2^{WORD_BITS} frequent words; raise the least count")
-    known = entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
-        F.collect_list("slot").alias("slots"), F.collect_list("id").alias("ids"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                codes = np.frombuffer(batch.column(1)[row].as_py(), np.int32)
-                ids = np.zeros(int(codes.max()) + 1, np.int64)
-                ids[batch.column(2)[row].values.to_numpy() + 1] = batch.column(3)[row].values.to_numpy()
-                numbers = pa.array([ids[codes].tobytes()])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), numbers, numbers], names=["block", "words", "grams"])
-
-    state = stored(blocks.select("block", "codes").join(known, "block").select("block", "codes", "slots", "ids")
-                   .mapInArrow(number, STATE), "numbered-blocks")
-    spelled = words.select("id", "lang", F.array(F.col("word").cast("string")).alias("words"), "n")
-    levels = [spelled]
+                ids = np.append(0, _answered(batch.column(2)[row].as_py()))[np.frombuffer(batch.column(1)[row].as_py(), np.int32)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([ids.astype(np.int32).tobytes()]), pa.array([ids.tobytes()])],
+                                                 names=["block", "words", "grams"])
+
+    state = stored(blocks.select("block", "codes").join(_replies(merged), "block").mapInArrow(number, STATE), "numbered-blocks")
+    levels = [words]
     for n in range(2, longest + 1):
-        merged = stored(_merged(_sections(state, n, bits), bits, least), f"phrases-{n}")
-        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        starts = merged.filter("block is null").select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-        merged = merged.join(starts, "part")
-        last = spelled.select(F.col("id").alias("word_id"), F.col("words").alias("last"))
+        merged = _with_starts(stored(_merged(_sections(state, n, bits), bits, least), f"phrases-{n}"), "part")
+        last = words.select(F.col("id").alias("word_id"), F.col("words").alias("last"))
         before = levels[-1].select(F.col("id").alias("prefix"), "lang", "words")
         levels.append(stored(_frequent(merged).join(before, "prefix").join(last, "word_id")
                              .select("id", "lang", F.concat("words", "last").alias("words"), "n"), f"frequent-{n}"))
         if n < longest:
-            state = stored(_with_replies(state, merged.filter("block is not null"), n), f"blocks-{n}")
+            state = stored(_with_replies(state, _replies(merged), n), f"blocks-{n}")
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.union(level)
