@@ -34,7 +34,7 @@ COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-BLOCK_WORDS, HELD_WORDS = 1 << 19, 1 << 22
+BLOCK_WORDS, HELD_WORDS = 1 << 18, 1 << 21
 PART_WORDS = 1 << 20
 SLICE_BYTES = 1 << 21
 #: Bits of a key for its last word; the others number the frequent phrase before it.
@@ -206,6 +206,13 @@ def _keys(words: np.ndarray, grams: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return at, qf.permute(keys.astype(np.uint64))
 
 
+def _state_row(block: pa.Array, words: np.ndarray, grams: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
+    """A block without what is no longer needed; one place of each gap stays, to keep its sides apart."""
+    needed = needed | np.append(False, needed[:-1])
+    return pa.RecordBatch.from_arrays([block, pa.array([words[needed].astype(np.int32).tobytes()]), pa.array([grams[needed].astype(np.int64).tobytes()])],
+                                      names=["block", "words", "grams"])
+
+
 STATE = "block long, words binary, grams binary"
 SECTION = "part long, block long, n long, occupied binary, run_ends binary, remainders binary, counts binary"
 MERGED = "part long, block long, n long, ids binary, keys binary, counts binary"
@@ -259,10 +266,11 @@ def _with_replies(state: DataFrame, replies: DataFrame, n: int) -> DataFrame:
                 at, keys = _keys(words, grams, n)
                 longer = np.zeros_like(grams)
                 longer[at] = _answered(batch.column(3)[row].as_py())[np.unique(keys, return_inverse=True)[1]]
-                # A word is needed further only where a frequent phrase ends.
-                words = np.where(np.append(np.zeros(n - 1, np.int64), longer[:len(longer) - n + 1]) > 0, words, np.int32(0))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([words.tobytes()]), pa.array([longer.tobytes()])],
-                                                 names=["block", "words", "grams"])
+                # Only what lies inside frequent phrases is needed further.
+                inside = longer > 0
+                for _ in range(n - 1):
+                    inside = inside | np.append(False, inside[:-1])
+                yield _state_row(batch.column(0).slice(row, 1), np.where(inside, words, 0), longer, inside)
 
     return state.join(replies, "block").select("block", "words", "grams", "replies").mapInArrow(update, STATE)
 
@@ -300,8 +308,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = np.append(0, _answered(batch.column(2)[row].as_py()))[np.frombuffer(batch.column(1)[row].as_py(), np.int32)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([ids.astype(np.int32).tobytes()]), pa.array([ids.tobytes()])],
-                                                 names=["block", "words", "grams"])
+                yield _state_row(batch.column(0).slice(row, 1), ids, ids, ids > 0)
 
     state = stored(blocks.select("block", "codes").join(_replies(merged), "block").mapInArrow(number, STATE), "numbered-blocks")
     levels = [words]
