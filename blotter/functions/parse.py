@@ -73,6 +73,12 @@ def parse_ymd_date(c: str | Column) -> Column:
     return F.when(c.rlike(YMD_TEXT), F.try_to_date(c, "y-M-d"))
 
 
+def seconds_of_day(c: str | Column) -> Column:
+    """Seconds since midnight of a time ``[[H:]M:]S``; missing parts are 0. The cell must be a valid time."""
+    parts = F.reverse(F.split(col_of(c), ":"))
+    return sum((F.coalesce(F.get(parts, F.lit(i)).try_cast("int"), F.lit(0)) * size for i, size in enumerate((1, 60, 3600))), F.lit(0))
+
+
 def null_if(c: str | Column, value: str) -> Column:
     """The cell, or null where it equals ``value``."""
     c = col_of(c)

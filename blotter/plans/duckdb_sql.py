@@ -415,6 +415,89 @@ SELECT addr_pct_cd, boro_nm, n, n_precinct, n / n_precinct AS share, is_main FRO
 WHERE n_boroughs > 1""")
 
 # Query name to statement, for every query whose result SQL can state.
+_SECONDS = ("(list_sum(list_transform(list_zip(list_reverse(string_split({c}, ':')), [1, 60, 3600]), "
+            "lambda x: coalesce(TRY_CAST(x[1] AS BIGINT), 0) * x[2]))::BIGINT)")
+
+
+def _seconds(c: str) -> str:
+    return _SECONDS.format(c=c)
+
+
+NEAR_REPEATS = _with("""
+, spots AS (SELECT ofns_desc, cmplnt_fr_dt AS d, x_coord_cd::BIGINT AS x, y_coord_cd::BIGINT AS y FROM typed
+            WHERE cmplnt_fr_dt IS NOT NULL AND x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL),
+pairs AS (SELECT DISTINCT a.*, b.d - a.d AS days FROM (SELECT DISTINCT * FROM spots) a JOIN (SELECT DISTINCT * FROM spots) b
+          ON a.ofns_desc = b.ofns_desc AND b.d - a.d BETWEEN 1 AND 28 AND (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 1000000)
+SELECT ofns_desc, count(*) AS n,
+       count(*) FILTER (EXISTS (FROM pairs p WHERE p.ofns_desc = s.ofns_desc AND p.d = s.d AND p.x = s.x AND p.y = s.y AND days <= 14)) AS n_soon,
+       count(*) FILTER (EXISTS (FROM pairs p WHERE p.ofns_desc = s.ofns_desc AND p.d = s.d AND p.x = s.x AND p.y = s.y AND days > 14)) AS n_later
+FROM spots s GROUP BY ofns_desc""")
+
+SIGNIFICANT_HOTSPOTS = _with("""
+, squares AS (SELECT floor(x_coord_cd / 1000)::INTEGER AS cell_x, floor(y_coord_cd / 1000)::INTEGER AS cell_y, count(*) AS n
+              FROM typed WHERE x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL GROUP BY ALL),
+total AS (SELECT count(*) AS t, avg(n) AS m, stddev_pop(n) AS s FROM squares),
+around AS (SELECT a.cell_x, a.cell_y, any_value(a.n) AS n, count(*) AS w, sum(b.n) AS b FROM squares a
+           JOIN squares b ON abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1 GROUP BY ALL)
+SELECT cell_x, cell_y, n, CASE WHEN t > 1 AND s > 0 AND t > w THEN round((b - m * w) / (s * sqrt((t * w - w * w) / (t - 1))), 4) END AS z
+FROM around, total""")
+
+INCIDENT_HOURS = _with(f"""
+, timed AS (SELECT scope, weekday * 86400 + {_seconds("cmplnt_fr_tm")} AS a,
+                   CASE WHEN {_valid("cmplnt_to_tm")} THEN (cmplnt_to_dt - cmplnt_fr_dt) * 86400 + {_seconds("cmplnt_to_tm")} - {_seconds("cmplnt_fr_tm")} END AS length
+            FROM scoped WHERE cmplnt_fr_dt IS NOT NULL),
+parts AS (SELECT scope, a // 3600 % 168 AS slot, 1.0::DOUBLE AS weight FROM timed WHERE length IS NULL OR length <= 0
+          UNION ALL
+          SELECT scope, h % 168, (least(a + length, (h + 1) * 3600) - greatest(a, h * 3600)) / length
+          FROM (SELECT *, unnest(range(a // 3600, (a + length + 3599) // 3600)) AS h FROM timed WHERE length > 0))
+SELECT scope, (slot // 24)::INTEGER AS weekday, (slot % 24)::INTEGER AS hour, sum(weight) AS weight FROM parts GROUP BY ALL""")
+
+PRECINCT_SURGES = _with("""
+, days AS (SELECT unnest(range(min(cmplnt_fr_dt), max(cmplnt_fr_dt) + 1, INTERVAL 1 DAY))::DATE AS date FROM typed),
+filled AS (SELECT addr_pct_cd, date, count(cmplnt_num) AS n FROM (SELECT DISTINCT addr_pct_cd FROM typed) CROSS JOIN days
+           LEFT JOIN (SELECT addr_pct_cd AS p, cmplnt_fr_dt, coalesce(cmplnt_num, '') AS cmplnt_num FROM typed) ON p = addr_pct_cd AND cmplnt_fr_dt = date GROUP BY ALL),
+seen AS (SELECT *, count(*) OVER w AS judged, sum(n) OVER w AS s, sum(n * n) OVER w AS q FROM filled
+         WINDOW w AS (PARTITION BY addr_pct_cd ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT addr_pct_cd, date, n, s / 28 AS mean_before, sqrt(q / 28 - (s / 28) ** 2) AS sd_before FROM seen
+WHERE judged = 28 AND 28 * n > s AND (28 * n - s) ** 2 > 9 * (28 * q - s * s)""")
+
+PRECINCT_PERIOD_COMPARISON = _with("""
+, latest AS (SELECT max(cmplnt_fr_dt) AS d FROM typed),
+periods AS (SELECT period, a, d AS b FROM latest, (SELECT 'week' AS period, d - 6 AS a FROM latest UNION ALL SELECT 'four_weeks', d - 27 FROM latest
+            UNION ALL SELECT 'year_to_date', date_trunc('year', d)::DATE FROM latest)),
+counted AS (SELECT addr_pct_cd, ofns_desc, period, count(*) FILTER (cmplnt_fr_dt BETWEEN a AND b) AS n_now,
+                   count(*) FILTER (cmplnt_fr_dt BETWEEN a - INTERVAL 1 YEAR AND b - INTERVAL 1 YEAR) AS n_before
+            FROM typed CROSS JOIN periods GROUP BY ALL)
+SELECT *, CASE WHEN n_before > 0 THEN (n_now - n_before) / n_before * 100 END AS change_pct FROM counted WHERE n_now + n_before > 0""")
+
+EMPLOYMENT_CORRELATION = _with(f"""
+, series AS ({EMPLOYMENT_SERIES}),
+pairs AS (SELECT row_number() OVER () AS pair, * FROM series WHERE month IS NOT NULL AND employment IS NOT NULL),
+offenses AS (SELECT scope, ofns_desc, cmplnt_fr_dt FROM scoped UNION ALL SELECT scope, NULL, cmplnt_fr_dt FROM scoped),
+counted AS (SELECT g.scope, g.ofns_desc, pair, any_value(employment) AS employment, count(o.cmplnt_fr_dt) AS n
+            FROM (SELECT DISTINCT scope, ofns_desc FROM offenses) g CROSS JOIN pairs
+            LEFT JOIN offenses o ON o.scope = g.scope AND o.ofns_desc IS NOT DISTINCT FROM g.ofns_desc AND date_trunc('month', o.cmplnt_fr_dt) = date_trunc('month', month)
+            GROUP BY ALL)
+SELECT scope, ofns_desc, count(*) AS n_months, sum(n)::BIGINT AS n,
+       CASE WHEN min(n) < max(n) AND min(employment) < max(employment) THEN corr(employment, n) END AS correlation FROM counted GROUP BY ALL""")
+
+CONTRADICTORY_COMPLAINTS = _with(f"""
+, judged AS (SELECT *, list_filter([
+    CASE WHEN cmplnt_to_dt < cmplnt_fr_dt OR (cmplnt_to_dt = cmplnt_fr_dt AND cmplnt_to_tm <> '00:00:00' AND {_valid("cmplnt_to_tm")}
+              AND {_seconds("cmplnt_to_tm")} < {_seconds("cmplnt_fr_tm")}) THEN 'ends_before_start' END,
+    CASE WHEN rpt_dt < cmplnt_fr_dt THEN 'reported_before_start' END,
+    CASE WHEN {_dec(_PARTS.format(c="lat_lon") + "[1]")} <> latitude OR {_dec(_PARTS.format(c="lat_lon") + "[2]")} <> longitude THEN 'places_differ' END
+  ], lambda x: x IS NOT NULL) AS contradictions FROM typed)
+SELECT * FROM judged WHERE len(contradictions) > 0""")
+
+STANDARD_LABELS = _with("""
+, cells AS (UNPIVOT (SELECT ofns_desc, pd_desc, juris_desc, prem_typ_desc, parks_nm, hadevelopt FROM typed)
+            ON COLUMNS(*) INTO NAME column_name VALUE label),
+counts AS (SELECT column_name, label, count(*) AS n,
+                  trim(regexp_replace(replace(replace(strip_accents(upper(label)), chr(39), ''), '’', ''), '[^\\p{L}\\p{Nd}]+', ' ', 'g')) AS key
+           FROM cells WHERE label <> '' GROUP BY ALL)
+SELECT column_name, label, n, first_value(label) OVER (PARTITION BY column_name, key, CASE WHEN key = '' THEN label END ORDER BY n DESC, label) AS standard FROM counts""")
+
 STATEMENTS: dict[str, str] = {
     "clean_complaints": CLEAN_COMPLAINTS,
     "typed_complaints": TYPED_COMPLAINTS,
@@ -487,4 +570,12 @@ STATEMENTS: dict[str, str] = {
     "duplicate_complaints": DUPLICATE_COMPLAINTS,
     "latest_complaints": LATEST_COMPLAINTS,
     "precinct_borough_mismatch": PRECINCT_BOROUGH_MISMATCH,
+    "near_repeats": NEAR_REPEATS,
+    "significant_hotspots": SIGNIFICANT_HOTSPOTS,
+    "incident_hours": INCIDENT_HOURS,
+    "precinct_surges": PRECINCT_SURGES,
+    "precinct_period_comparison": PRECINCT_PERIOD_COMPARISON,
+    "employment_correlation": EMPLOYMENT_CORRELATION,
+    "contradictory_complaints": CONTRADICTORY_COMPLAINTS,
+    "standard_labels": STANDARD_LABELS,
 }

@@ -1,11 +1,12 @@
-"""Integrity reports on the cleaned complaints: repeated complaint numbers, split precincts."""
+"""Integrity reports on the cleaned complaints: repeated numbers, split precincts, contradicting cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter import schema
+from blotter import profile, schema
+from blotter.functions import parse, rules
 from blotter.functions.parse import is_blank, parse_mdy_date
 
 
@@ -84,3 +85,26 @@ def precinct_borough_mismatch(typed: DataFrame) -> DataFrame:
         .select("addr_pct_cd", "boro_nm", "n", "n_precinct",
                 (F.col("n") / F.col("n_precinct")).alias("share"), "is_main")
     )
+
+
+def contradictions(end_filler: str = profile.END_TIME_FILLER) -> Column:
+    """Names of the rules that a typed row breaks between its cells; a comparison with a null breaks none.
+
+    ``ends_before_start``, ``reported_before_start`` and ``places_differ`` (the coordinate pair isn't the latitude and
+    longitude beside it). An end time that is invalid, or the filler of cleaning, is not compared.
+    """
+    ended = rules.TIME.passes("cmplnt_to_tm") & (F.col("cmplnt_to_tm") != end_filler)
+    earlier = (F.col("cmplnt_to_dt") == F.col("cmplnt_fr_dt")) & F.when(ended, parse.seconds_of_day("cmplnt_to_tm") < parse.seconds_of_day("cmplnt_fr_tm"))
+    pair = F.split(F.translate("lat_lon", "()", ""), ",")
+    number = lambda i: parse.parse_decimal(F.get(pair, F.lit(i)))
+    broken = {
+        "ends_before_start": (F.col("cmplnt_to_dt") < F.col("cmplnt_fr_dt")) | earlier,
+        "reported_before_start": F.col("rpt_dt") < F.col("cmplnt_fr_dt"),
+        "places_differ": (number(0) != F.col("latitude")) | (number(1) != F.col("longitude")),
+    }
+    return F.array_compact(F.array(*(F.when(rule, F.lit(name)) for name, rule in broken.items())))
+
+
+def contradictory_complaints(typed: DataFrame) -> DataFrame:
+    """Cleaned complaints whose cells contradict each other, unchanged, with the ``contradictions``."""
+    return typed.withColumn("contradictions", contradictions()).filter(F.size("contradictions") > 0)

@@ -22,9 +22,9 @@ from blotter.functions import parse, rules
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
-from blotter.plans import bundle, crosstabs, explore, integrity, rankings, reports
+from blotter.plans import bundle, crosstabs, explore, integrity, places, rankings, reports, spellings, timing
 from blotter.session import run_folder
-from blotter.sources import store, tables
+from blotter.sources import sinks, store, tables
 from blotter.streaming import jobs as streams
 
 
@@ -182,6 +182,14 @@ watchlist_by_day = _report(rankings.watchlist_by_day)
 hotspots = _report(rankings.hotspots)
 approx_hotspots = _report(rankings.approx_hotspots)
 
+# Places and times.
+near_repeats = _report(places.near_repeats)
+significant_hotspots = _report(places.significant_hotspots)
+incident_hours = _report(timing.incident_hours)
+precinct_surges = _report(timing.precinct_surges)
+precinct_period_comparison = _report(timing.precinct_period_comparison)
+precinct_forecast = _report(timing.precinct_forecast)
+
 
 # Cross-tabs.
 
@@ -199,16 +207,23 @@ watchlist_month_pivot = _watchlist_pivot("month")
 watchlist_day_pivot = _watchlist_pivot("day")
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, for jobs that read a result more than once."""
+    path = run_folder(df.sparkSession, name)
+    sinks.write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def pivot_ranked_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top (offense, development) pairs as a cross-tab: one row per scope and development,
     one column per offense that reached the ranking."""
-    ranked = rankings.top_housing_offenses(typed(spark, data_dir))
+    ranked = _kept(rankings.top_housing_offenses(typed(spark, data_dir)), "ranked-housing-offenses")
     return reshape.pivot_ranked_by_offense(ranked, "hadevelopt")
 
 
 def pivot_ranked_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top offenses as a cross-tab: one row per scope and label, one column per offense code."""
-    ranked = rankings.top_offenses(typed(spark, data_dir))
+    ranked = _kept(rankings.top_offenses(typed(spark, data_dir)), "ranked-offenses")
     return reshape.pivot_ranked_by_code(ranked, "ofns_desc", "ky_cd")
 
 
@@ -255,6 +270,11 @@ def employment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.employment_series(raw)
 
 
+def employment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of each offense's monthly complaints with the city's employment."""
+    return timing.employment_correlation(typed(spark, data_dir), employment_series(spark, data_dir))
+
+
 # Integrity reports.
 
 def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +292,16 @@ def precinct_borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.precinct_borough_mismatch(typed(spark, data_dir))
 
 
+def contradictory_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned complaints whose cells contradict each other, written as a quarantine table."""
+    return _kept(integrity.contradictory_complaints(typed(spark, data_dir)), "contradictory-complaints")
+
+
+def standard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard spelling of every label; the complaints are written in it, too."""
+    return spellings.write_standard_labels(typed(spark, data_dir), run_folder(spark, "standard-labels"))
+
+
 # Whole-run jobs.
 
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
