@@ -66,6 +66,34 @@ def test_copies_that_only_resemble_their_original_stay_with_it(spark):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs).select("class_id", "class_size").collect()} == {(0, 151)}
 
 
+def test_pairs_in_a_crowd_of_related_texts_are_found(spark, monkeypatch):
+    rng = random.Random(12)
+    passage, texts = [f"w{i}" for i in range(300)], []
+    for k in range(600):  # all share 0.6 of their runs, every third has a near copy
+        base = passage + [f"x{k}_{i}" for i in range(100)]
+        texts.append(" ".join(base))
+        if k % 3 == 0:
+            copy = list(base)
+            for at in rng.sample(range(5, 390, 6), rng.randint(1, 7)):
+                copy[at] = f"y{k}_{at}"
+            texts.append(" ".join(copy))
+    expected = {i: (c if c != i else None) for i, c in enumerate(_pairs_in_order(texts))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared, plain = [], near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, *more: (compared.append(pairs.count()), plain(pairs, *more))[1])
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    copies = [i for i, c in expected.items() if c is not None]
+    assert sum(found[i] == expected[i] for i in copies) >= 0.9 * len(copies)
+    assert all(found[i] in (i, expected[i]) for i in found)
+    assert sum(compared) < 0.5 * len(texts) ** 2 / 2
+
+
+def _pairs_in_order(texts):
+    """The class of each text of a crowd in which a near copy directly follows its original."""
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    return [i - 1 if i and len(runs[i] & runs[i - 1]) >= 0.8 * len(runs[i] | runs[i - 1]) else i for i in range(len(texts))]
+
+
 def test_texts_that_repeat_their_content_stay_with_the_single_text(spark):
     rng = random.Random(9)
     texts = []
