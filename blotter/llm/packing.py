@@ -19,7 +19,6 @@ corpus, so the sweep needs no shuffle and equals the one-by-one algorithm.
 from __future__ import annotations
 
 import bisect
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -202,9 +201,5 @@ def packing_digest(docs: DataFrame, tokenizer_json: str | None = None) -> DataFr
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    @F.pandas_udf("long")
-    def checksum(ids):
-        return ids.map(zlib.crc32).astype("int64")
-
     pieces = token_pieces(docs, tokenizer_json or vocabulary())
-    return pack(stored(pieces.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32")), "packing-pieces"))
+    return pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "packing-pieces"))

@@ -13,7 +13,6 @@ again. A row is a block of up to ``BLOCK_IDS`` ids:
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,8 +109,4 @@ def token_files_digest(docs: DataFrame, tokenizer_json: str | None = None) -> Da
     path = run_folder(spark, "token-files")
     write_token_files(docs, path, tokenizer_json or vocabulary())
 
-    @F.pandas_udf("long")
-    def checksum(ids):
-        return ids.map(zlib.crc32).astype("int64")
-
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

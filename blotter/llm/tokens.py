@@ -77,9 +77,11 @@ class Encoder:
         """Ids of a text (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if UNSAFE.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.special):
             return self._encode(text).tobytes()
-        if UNEVEN.search(text):
+        if UNEVEN.search(text):  # which also finds every unsafe character
+            if UNSAFE.search(text):
+                return self._encode(text).tobytes()
             pieces = PIECE.findall(text)
         else:
             pieces = text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n").split(CUT)
