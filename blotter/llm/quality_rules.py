@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from blotter.llm.common import WORD, WORD_GAP
 
 SYMBOLS = r"[#*$%&|<>]"
-# A word with two or more capitals and no small letter.
-CAPITAL_WORD = (r"(?<![^\x20\x09-\x0D])[^\p{Ll}\x20\x09-\x0D]*\p{Lu}[^\p{Ll}\x20\x09-\x0D]*\p{Lu}"
-                r"[^\p{Ll}\x20\x09-\x0D]*(?![^\x20\x09-\x0D])")
+SMALL_LETTER, TWO_CAPITALS = r"\p{Ll}", r"\p{Lu}[^\p{Lu}]*\p{Lu}"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -111,7 +109,7 @@ def text_statistics(text: str | Column = "text") -> Column:
             "n_repeat_words": _let(_windows(words), _repeated_words),
             "n_stop_words": F.size(F.filter(words, lambda x: F.lower(x).isin(*STOP_WORDS))),
             "n_echo_words": F.size(F.filter(words, lambda x, i: x == F.get(words, i - 1))),
-            "n_capital_words": F.regexp_count(whole, F.lit(CAPITAL_WORD)),
+            "n_capital_words": F.size(F.filter(words, lambda x: x.rlike(TWO_CAPITALS) & ~x.rlike(SMALL_LETTER))),
         }.items()))
 
     return _let(F.array_remove(F.split(whole, WORD_GAP), ""), lambda words: _let(
