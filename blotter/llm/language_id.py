@@ -30,7 +30,6 @@ LEVEL = 12
 #: A text is rejected when the runner-up is within this share of the winner's size.
 NARROW_MARGIN = 0.02
 
-LETTER = re.compile(r"[^\W\d_]")
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -83,7 +82,7 @@ class Classifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score (0 to 1, by how much the runner-up is larger), and whether the margin suffices."""
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         plain = _plain(text)
         pieces = [plain[i:i + PIECE_CHARS].encode() for i in range(0, len(plain), PIECE_CHARS)]

@@ -83,3 +83,16 @@ def test_language_of_odd_texts(spark):
 
 def test_a_fifth_of_all_documents_is_held_out(spark):
     assert 0.18 < spark.range(10_000).filter(held_out("id")).count() / 10_000 < 0.22
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["½ ² Ⅷ 12", "_ ٣", "é", "² a"])], "doc_id long, text string")
+    known = spark.createDataFrame([(i, "en", "some words to learn from") for i in range(20)], "doc_id long, lang string, text string")
+    classifier = language_id.Classifier(language_id.language_dictionaries(known))
+    assert [classifier.classify(r.text)[0] for r in docs.collect()] == ["und", "und", "en", "en"]
+
+
+def test_a_long_word_in_capitals_takes_no_longer_than_others(spark):
+    docs = spark.createDataFrame([(0, "A" * 100_000 + "a"), (1, "AB 1C2D É É9É Ab aBC A"), (2, "A" * 100_000)], "doc_id long, text string")
+    found = docs.select("doc_id", quality_rules.text_statistics().alias("s")).select("doc_id", "s.n_capital_words")
+    assert dict(map(tuple, found.collect())) == {0: 0, 1: 3, 2: 1}
