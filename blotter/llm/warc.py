@@ -37,22 +37,26 @@ def _one_line(text: Column) -> Column:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages that repeat another's payload: page_id, refers_to (the smallest page_id that has it)."""
-    digests = stored(pages.filter(F.octet_length("html") >= LEAST_PAYLOAD)
-                     .select("page_id", F.unhex(F.sha2(F.encode("html", "UTF-8"), 256)).alias("digest")), "warc-digests")
+    """Payloads that another page has, too: page_id, digest, refers_to (the smallest page_id that has it)."""
+    digests = stored(pages.filter(F.octet_length("html") >= LEAST_PAYLOAD).select("page_id", _digest().alias("digest")), "warc-digests")
     firsts = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
-    return digests.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "refers_to")
+    return digests.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.encode("html", "UTF-8"), 256))
 
 
 def write_warc(pages: DataFrame, path: str) -> None:
     """A record for each page (page_id, url, html) in a new folder of WARC files.
 
     A null html is an empty payload, a null url leaves its header out. Rows that share
-    a page_id are all written, as that page's one kind of record.
+    a page_id are all written, each by its own payload.
     """
-    repeats = revisits(pages).dropDuplicates(["page_id"])
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).join(repeats, "page_id", "left")
+    repeats = revisits(pages).dropDuplicates(["page_id", "digest"])
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", _digest())
+    rows = rows.join(repeats, ["page_id", "digest"], "left")
     repeat = F.col("refers_to").isNotNull()
     http = F.concat(_lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
                            F.concat(F.lit("Content-Length: "), F.octet_length("html"))), F.lit("\r\n\r\n"))
@@ -63,7 +67,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
         F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), _one_line(F.col("url"))),
-        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.sha2(F.encode("html", "UTF-8"), 256)),
+        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.lower(F.hex("digest"))),
         F.when(repeat, F.concat(F.lit(f"WARC-Refers-To: <{RECORD_ID}"), F.col("refers_to"), F.lit(">"))),
         F.when(repeat, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         "Content-Type: application/http; msgtype=response",
@@ -147,7 +151,8 @@ def archive_digest(pages: DataFrame) -> DataFrame:
     read = stored(read_warc(spark, path).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to"), "warc-records")
-    originals = (read.filter("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original"))
-                 .dropDuplicates(["refers_to"]))
-    return read.join(originals, "refers_to", "left").select(
+    originals = (read.filter("record_type = 'response'")
+                 .select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("original"))
+                 .dropDuplicates(["refers_to", "payload_digest"]))
+    return read.join(originals, ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("payload_bytes", "original").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

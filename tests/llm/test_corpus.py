@@ -202,3 +202,13 @@ def test_vector_search_equals_brute_force(spark):
     _check_search(spark, {i: rng.integers(-3, 4, 40) / 64 for i in range(500)})  # many ties
     _check_search(spark, {i: rng.normal(0, 1, 40) for i in range(15)})  # fewer than twenty others
     _check_search(spark, {i: rng.integers(-2**22, 2**22, 40).astype(float) for i in range(60)})  # beyond exact floating point
+
+
+def test_a_page_with_two_payloads_keeps_both(spark):
+    shared, own = "s" * 200, "o" * 200
+    rows = [(3, "u", shared), (5, "u", shared), (5, "u", own), (5, "u", own), (7, "u", own)]
+    found = warc.archive_digest(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to or 0) for r in found) == sorted([
+        (3, 200, sha(shared), "response", 0), (5, 200, sha(shared), "revisit", 3), (5, 200, sha(own), "response", 0),
+        (5, 200, sha(own), "response", 0), (7, 200, sha(own), "revisit", 5)])
