@@ -3,7 +3,7 @@
     python -m blotter clean    --raw RAW --out DIR [--raw-format csv]
     python -m blotter profile  --raw RAW --out DIR
     python -m blotter analyze  --raw RAW --out DIR
-    python -m blotter explore  --data DIR --out DIR [--side-format csv]
+    python -m blotter explore  --data DIR --out DIR [--cleaned DIR/cleaned] [--raw-format csv] [--side-format csv]
 
 Every job overwrites its outputs, so a rerun after a stop replaces them.
 Run with ``python -m blotter`` or ``spark-submit blotter/cli.py`` against any
@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from blotter.operators import clean, quality
-from blotter.plans import bundle, explore, jobs, rankings, reports
+from blotter.plans import bundle, crosstabs, explore, jobs, rankings, reports
 from blotter.sources import sinks, tables
 
 RANKINGS = (
@@ -62,25 +62,22 @@ def run_analyze(spark: SparkSession, args) -> None:
     sinks.write_by_scope(reports.offense_counts_plain_labels(typed), f"{args.out}/offense_counts_plain_labels",
                          sort_by=("ky_cd", "ofns_desc"))
     sinks.write_by_scope(reports.offense_points(typed), f"{args.out}/offense_points")
+    crosstabs.write_crosstabs(typed, f"{args.out}/crosstabs")
     for period in ("year", "month", "day"):
         sinks.write_by_scope(rankings.watchlist_trend(typed, period),
                              f"{args.out}/watchlist_{period}_pivot", fmt="parquet")
 
 
 def run_explore(spark: SparkSession, args) -> None:
-    args.raw = tables.table_path(args.data, tables.COMPLAINTS_RAW)
-    args.raw_format = "parquet"
-    typed = _typed_from(spark, args)
-    census = tables.read_census(spark, tables.table_path(args.data, tables.CENSUS, args.side_format), args.side_format)
-    rates = explore.rate_per_100k(typed, census)
+    if args.cleaned:
+        # The table is read by several reports, and quoted CSV is slow to parse.
+        typed = jobs.kept(clean.typed_complaints(tables.read_columns(spark, args.cleaned)), "typed-cleaned")
+    else:
+        typed = jobs.stored_typed(spark, tables.table_path(args.data, tables.COMPLAINTS_RAW, args.raw_format), args.raw_format)
+    jobs.write_exploration(typed, args.data, args.out, args.side_format)
     sinks.write_table(explore.holiday_counts(typed, explore.holiday_calendar(spark), bounded=True),
                       f"{args.out}/holiday_counts")
-    sinks.write_table(rates, f"{args.out}/rate_per_100k")
-    sinks.write_table(explore.rates_pivot(rates), f"{args.out}/rates_pivot")
-    sinks.write_table(explore.single_month_by_year(typed), f"{args.out}/february_by_year")
-    employment = tables.read_employment_raw(
-        spark, tables.table_path(args.data, tables.EMPLOYMENT_RAW, args.side_format), args.side_format)
-    sinks.write_table(explore.employment_series(employment), f"{args.out}/employment")
+    sinks.write_table(explore.rates_pivot(spark.read.parquet(f"{args.out}/rate_per_100k")), f"{args.out}/rates_pivot")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -92,9 +89,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--raw-format", default="parquet", choices=("parquet", "csv"))
         p.add_argument("--out", required=True)
     p = sub.add_parser("explore")
-    p.add_argument("--data", required=True, help="folder with the complaints as Parquet, and the side tables")
+    p.add_argument("--data", required=True, help="folder with the raw complaints and the side tables")
+    p.add_argument("--cleaned", help="cleaned complaints as the clean job writes them, instead of the raw ones")
+    p.add_argument("--raw-format", default="parquet", choices=("parquet", "csv"), help="format of the raw complaints")
     p.add_argument("--side-format", default="parquet", choices=("parquet", "csv"),
-                   help="format of the census and employment tables")
+                   help="format of the census, employment and holiday tables")
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()

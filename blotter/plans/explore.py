@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,3 +153,30 @@ def employment_series(raw: DataFrame) -> DataFrame:
         parse_ymd_date("month_text").alias("month"),
         to_number("employment_text").alias("employment"),
     )
+
+
+def reports_on(typed: DataFrame, calendar: DataFrame, census: DataFrame, employment: DataFrame) -> dict[str, DataFrame]:
+    """The reports of a whole exploration by name, given a hand-kept wide calendar and the raw employment series."""
+    return {
+        "holiday_counts_user_calendar": holiday_counts(typed, calendar_from_table(calendar)),
+        "rate_per_100k": rate_per_100k(typed, census),
+        "single_month_by_year": single_month_by_year(typed),
+        "employment_series": employment_series(employment),
+    }
+
+
+# Columns of the reports that name a figure's group or date; all others are figures.
+LABELS, DATES = ("holiday", "scope"), ("date", "month", "year")
+
+
+def figures(reports: dict[str, DataFrame]) -> DataFrame:
+    """All figures of ``reports`` in one table: (report, label, date, measure, value); a year stands for its first day."""
+    def long(name: str, report: DataFrame) -> DataFrame:
+        label = next((F.col(c) for c in LABELS if c in report.columns), F.lit(None).cast("string"))
+        when = next(c for c in DATES if c in report.columns)
+        date = F.make_date(when, F.lit(1), F.lit(1)) if when == "year" else F.col(when)
+        measures = [c for c in report.columns if c not in LABELS + DATES]
+        cells = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures))
+        return report.select(F.lit(name).alias("report"), label.alias("label"), date.alias("date"), F.inline(cells))
+
+    return reduce(DataFrame.unionByName, (long(name, report) for name, report in reports.items()))

@@ -22,7 +22,7 @@ from blotter.functions import parse, rules
 from blotter.operators import clean as cleaning
 from blotter.operators import quality
 from blotter.operators import reshape
-from blotter.plans import bundle, crosstabs, explore, integrity, places, rankings, reports, spellings, timing
+from blotter.plans import bundle, crosstabs, explore, integrity, places, rankings, repair, reports, spellings, timing, trends
 from blotter.session import run_folder
 from blotter.sources import sinks, store, tables
 from blotter.streaming import jobs as streams
@@ -185,6 +185,8 @@ approx_hotspots = _report(rankings.approx_hotspots)
 # Places and times.
 near_repeats = _report(places.near_repeats)
 significant_hotspots = _report(places.significant_hotspots)
+place_concentration = _report(places.place_concentration)
+offense_trends = _report(trends.offense_trends)
 incident_hours = _report(timing.incident_hours)
 precinct_surges = _report(timing.precinct_surges)
 precinct_period_comparison = _report(timing.precinct_period_comparison)
@@ -207,7 +209,7 @@ watchlist_month_pivot = _watchlist_pivot("month")
 watchlist_day_pivot = _watchlist_pivot("day")
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
+def kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back, for jobs that read a result more than once."""
     path = run_folder(df.sparkSession, name)
     sinks.write_table(df, path)
@@ -217,13 +219,13 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
 def pivot_ranked_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top (offense, development) pairs as a cross-tab: one row per scope and development,
     one column per offense that reached the ranking."""
-    ranked = _kept(rankings.top_housing_offenses(typed(spark, data_dir)), "ranked-housing-offenses")
+    ranked = kept(rankings.top_housing_offenses(typed(spark, data_dir)), "ranked-housing-offenses")
     return reshape.pivot_ranked_by_offense(ranked, "hadevelopt")
 
 
 def pivot_ranked_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top offenses as a cross-tab: one row per scope and label, one column per offense code."""
-    ranked = _kept(rankings.top_offenses(typed(spark, data_dir)), "ranked-offenses")
+    ranked = kept(rankings.top_offenses(typed(spark, data_dir)), "ranked-offenses")
     return reshape.pivot_ranked_by_code(ranked, "ofns_desc", "ky_cd")
 
 
@@ -248,6 +250,11 @@ def holiday_counts_user_calendar(spark: SparkSession, data_dir: str) -> DataFram
     return explore.holiday_counts(typed(spark, data_dir), explore.calendar_from_table(wide))
 
 
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints on each holiday against those of ordinary days around it."""
+    return trends.holiday_effect(typed(spark, data_dir), explore.holiday_calendar(spark))
+
+
 def rate_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.rate_per_100k(typed(spark, data_dir), _census(spark, data_dir))
 
@@ -275,6 +282,33 @@ def employment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.employment_correlation(typed(spark, data_dir), employment_series(spark, data_dir))
 
 
+def exploration_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole exploration from CSV files: every report in a folder of its own, and all their figures in one table.
+
+    The cleaned complaints and the side tables are written as CSV first, the form in which users keep them.
+    """
+    run = run_folder(spark, "exploration")
+    sinks.write_cleaned(cleaned(spark, data_dir), f"{run}/cleaned")
+    for name in (tables.HOLIDAY_DATES_RAW, tables.CENSUS, tables.EMPLOYMENT_RAW):
+        sinks.write_cleaned(spark.read.parquet(tables.table_path(data_dir, name)), tables.table_path(run, name, "csv"))
+    typed_csv = kept(cleaning.typed_complaints(tables.read_columns(spark, f"{run}/cleaned")), "exploration-typed")
+    return write_exploration(typed_csv, run, f"{run}/reports", "csv", employment_header=True)
+
+
+def write_exploration(typed: DataFrame, side_dir: str, out_dir: str, side_format: str = "parquet", employment_header: bool = False) -> DataFrame:
+    """Write the exploration reports to ``out_dir/<report>`` and return all their figures; ``side_dir`` holds the side tables."""
+    spark = typed.sparkSession
+    path = lambda name: tables.table_path(side_dir, name, side_format)
+    reports_by_name = explore.reports_on(
+        typed, tables.read_holiday_dates(spark, path(tables.HOLIDAY_DATES_RAW), side_format), tables.read_census(spark, path(tables.CENSUS), side_format),
+        tables.read_employment_raw(spark, path(tables.EMPLOYMENT_RAW), side_format, employment_header))
+    written = {}
+    for name, report in reports_by_name.items():
+        sinks.write_table(report, f"{out_dir}/{name}")
+        written[name] = spark.read.schema(report.schema).parquet(f"{out_dir}/{name}")
+    return explore.figures(written)
+
+
 # Integrity reports.
 
 def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +328,13 @@ def precinct_borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contradictory_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned complaints whose cells contradict each other, written as a quarantine table."""
-    return _kept(integrity.contradictory_complaints(typed(spark, data_dir)), "contradictory-complaints")
+    return kept(integrity.contradictory_complaints(typed(spark, data_dir)), "contradictory-complaints")
+
+
+def repaired_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected complaints repaired from other evidence, written apart from the cleaned table."""
+    evidence = kept(repair.evidence_counts(cleaned(spark, data_dir)), "repair-evidence")
+    return kept(repair.repaired_complaints(rejected_complaints(spark, data_dir), evidence), "repaired-complaints")
 
 
 def standard_labels(spark: SparkSession, data_dir: str) -> DataFrame:

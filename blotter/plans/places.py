@@ -1,14 +1,18 @@
-"""Where complaints cluster: repeats near an earlier complaint, and areas busier than chance explains."""
+"""Where complaints cluster: repeats near an earlier complaint, areas busier than chance explains, and the few busiest places."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregate import count_by_scope
+
 NEAR_FEET = 1_000
 # Days after a complaint in which a repeat counts as soon, and as later.
 SOON, LATER = (1, 14), (15, 28)
 SQUARE_FEET = 1_000
+# Name of each share of an offense's complaints, and the part of them that it is.
+SHARES = {"places_25": 4, "places_50": 2}
 
 
 def _cell(c: str, side: int) -> Column:
@@ -93,3 +97,31 @@ def significant_hotspots(typed: DataFrame, side: int = SQUARE_FEET) -> DataFrame
     z = (all_squares * F.col("b") - F.col("total.sum") * w).cast("double") / F.sqrt(deviation / (all_squares - 1).cast("double"))
     return squares.join(around, ["cell_x", "cell_y"]).withColumn("total", total).select(
         "cell_x", "cell_y", "n", F.when((all_squares > 1) & (deviation > 0), F.round(z, 4)).alias("z"))
+
+
+def place_concentration(typed: DataFrame) -> DataFrame:
+    """How few places hold a quarter and half of an offense's complaints: (scope, ofns_desc, n, n_places, places_25, places_50).
+
+    A place is an exact pair of coordinates; rows without both take no part. A null ``ofns_desc`` stands for all offenses together.
+
+    Places with equally many complaints are alike, so each group is reduced to how many places have which count. That
+    table has few rows even where places number millions, and the busiest are added up in it, not place by place.
+    """
+    places = count_by_scope(typed.select("boro_nm", "ofns_desc", "latitude", "longitude").dropna(subset=["latitude", "longitude"]),
+                            ["ofns_desc", "latitude", "longitude"])
+    together = places.groupBy("scope", "latitude", "longitude").agg(F.sum("n").alias("n")).select(
+        "scope", F.lit(None).cast("string").alias("ofns_desc"), "latitude", "longitude", "n")
+    group = ["scope", "ofns_desc"]
+    alike = places.unionByName(together).groupBy(*group, "n").agg(F.count("*").alias("places"))
+    busier = Window.partitionBy(*group).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.col("n") * F.col("places")
+    ranked = alike.select(*group, "n", "places", held.alias("held"), F.sum(held).over(Window.partitionBy(*group)).alias("total"),
+                          *(F.coalesce(F.sum(c).over(busier), F.lit(0)).alias(name) for name, c in (("held_before", held), ("places_before", F.col("places")))))
+
+    def needed(part: int) -> Column:
+        missing = F.col("total") - F.col("held_before") * part
+        reached = (missing > 0) & (missing <= F.col("held") * part)
+        return F.max(F.when(reached, F.col("places_before") + F.ceil(missing / (F.col("n") * part))))
+
+    return ranked.groupBy(*group).agg(F.sum("held").alias("n"), F.sum("places").alias("n_places"),
+                                      *(needed(part).alias(name) for name, part in SHARES.items()))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from blotter import schema
 
@@ -18,6 +20,15 @@ def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def _quoted(reader: DataFrameReader, header: bool, multiline: bool = True) -> DataFrameReader:
+    """Options for CSV as the writers of this library and spreadsheets quote it; edge spaces are kept.
+
+    With ``multiline`` cells may hold line breaks, but a file is then read by one task.
+    """
+    return (reader.option("header", header).option("quote", '"').option("escape", '"').option("multiLine", multiline).option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE"))
+
+
 def read_complaints(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw extract as 24 nullable text columns, nothing parsed or trimmed.
 
@@ -45,20 +56,25 @@ def read_census(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """Population estimates: county, year, population, density."""
     reader = spark.read.schema(schema.CENSUS_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return _quoted(reader, header=True).csv(path)
     return reader.parquet(path)
 
 
-def read_employment_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The monthly employment series as downloaded: two text columns, header row included."""
+def read_employment_raw(spark: SparkSession, path: str, fmt: str = "parquet", header: bool = False) -> DataFrame:
+    """The monthly employment series as downloaded: two text columns, header row included.
+
+    A CSV file with a header line of its own before the series takes ``header``.
+    """
     reader = spark.read.schema(schema.EMPLOYMENT_RAW_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", False).csv(path)
+        return _quoted(reader, header).csv(path)
     return reader.parquet(path)
 
 
-def read_holiday_dates(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept holiday calendar in wide form: one text column per holiday."""
+def read_holiday_dates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A hand-kept holiday calendar in wide form: one text column per holiday, named in the header line of a CSV file."""
+    if fmt == "csv":
+        return _quoted(spark.read, header=True).csv(path)
     return spark.read.parquet(path)
 
 
@@ -73,12 +89,6 @@ def read_counts(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     )
 
 
-def read_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Chosen columns of a cleaned table written as CSV with a header line."""
-    return (
-        spark.read.schema(schema.RAW_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .csv(path)
-        .select(*columns)
-    )
+def read_columns(spark: SparkSession, path: str, columns: Sequence[str] = schema.COLUMNS) -> DataFrame:
+    """Chosen columns of a cleaned table written as CSV with a header line (see ``sinks.write_cleaned``)."""
+    return _quoted(spark.read.schema(schema.RAW_SCHEMA), header=True).csv(path).select(*columns)

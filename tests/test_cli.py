@@ -42,10 +42,16 @@ def test_clean_profile_analyze_explore(spark, data_root, scratch):
     trend = spark.read.parquet(f"{scratch}/analysis/watchlist_year_pivot")
     assert "robbery" in trend.columns and trend.select("scope").distinct().count() == 6
 
-    cli.run_explore(spark, SimpleNamespace(data=data, out=f"{scratch}/explore", side_format="parquet"))
-    for name in ("holiday_counts", "rate_per_100k", "rates_pivot", "february_by_year",
-                 "employment"):
-        assert spark.read.parquet(f"{scratch}/explore/{name}").count() > 0
+    cli.run_explore(spark, SimpleNamespace(data=data, out=f"{scratch}/explore", side_format="parquet", raw_format="parquet", cleaned=None))
+    # The same from CSV: the table that the clean job wrote, and the side tables as users keep them.
+    for name in (tables.CENSUS, tables.HOLIDAY_DATES_RAW, tables.EMPLOYMENT_RAW):
+        spark.read.parquet(tables.table_path(data, name)).write.option("header", name != tables.EMPLOYMENT_RAW).csv(f"{scratch}/side/{name}.csv")
+    cli.run_explore(spark, SimpleNamespace(data=f"{scratch}/side", out=f"{scratch}/explore-csv", side_format="csv", cleaned=f"{scratch}/clean/cleaned"))
+    for name in ("holiday_counts", "holiday_counts_user_calendar", "rate_per_100k", "rates_pivot", "single_month_by_year", "employment_series"):
+        rows, from_csv = (sorted(map(tuple, spark.read.parquet(f"{scratch}/{folder}/{name}").collect()), key=str) for folder in ("explore", "explore-csv"))
+        assert rows and rows == from_csv, name
+    cells = spark.read.parquet(f"{scratch}/analysis/crosstabs/cells")
+    assert cells.select("ranking").distinct().count() == 15 and os.path.isdir(f"{scratch}/analysis/crosstabs/top_park_offenses")
 
 
 def test_side_tables_read_alike_from_csv(spark, data_root, scratch):
