@@ -69,18 +69,20 @@ def features(text: str | None, declared_chars: float | None) -> tuple[np.ndarray
     lines = text.split("\n")
     hashed = word_hashes(chars)
     n = max(1, len(hashed))
-    distinct, counts = np.unique(hashed, return_counts=True)
+    distinct = len(np.unique(hashed))
+    # Words that share a bucket are one feature, so a text never has more features than there are buckets.
+    words = np.bincount((hashed % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS)
+    buckets = np.flatnonzero(words)
     histogram = np.bincount(chars, minlength=256)
     missing = declared_chars is None or not np.isfinite(declared_chars)
     structure = (
         1.0, np.log1p(len(hashed)) / 10, np.log1p(len(lines)) / 10, min(len(text) / n, 40) / 10,
         *(histogram @ BYTE_SCALES / max(1, histogram.sum())),
-        len(distinct) / n, np.count_nonzero(hashed[1:] == hashed[:-1]) / n, 1 - len(set(lines)) / len(lines),
+        distinct / n, np.count_nonzero(hashed[1:] == hashed[:-1]) / n, 1 - len(set(lines)) / len(lines),
         0.0 if missing else np.log1p(max(0.0, declared_chars)) / 10, float(missing),
     )
-    buckets = (distinct % np.uint64(WORD_BUCKETS)).astype(np.int64)
     return (np.concatenate([np.arange(len(STRUCTURE)), len(STRUCTURE) + buckets]),
-            np.concatenate([np.asarray(structure, np.float64), np.sqrt(counts / n)]))
+            np.concatenate([np.asarray(structure, np.float64), np.sqrt(words[buckets] / n)]))
 
 
 @dataclass
@@ -161,7 +163,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> FactorisationMachin
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document: doc_id, held_out, score, predicted. An empty or null text has a score too."""
+    """Score every document: doc_id, held_out, score, predicted.
+
+    An empty or null text has a score too; repeated rows have the same score each.
+    """
     model = fit_quality_model(docs, labels)
 
     @F.pandas_udf("double")

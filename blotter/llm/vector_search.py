@@ -22,6 +22,8 @@ TOP = 20
 QUERY_EVERY = 20
 DIMENSIONS_AT_ONCE = 16
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 4_096, 256
+#: Blocks of candidates that one task compares with a block of queries, about.
+BLOCKS_PER_TASK = 32
 
 
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -36,6 +38,17 @@ def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     return usable.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 
+def one_row_each(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with one row for each vec_id: the smallest vector, if rows repeat. A null vec_id takes no part.
+
+    Only the ids are shuffled to find those that repeat, which are few, if any.
+    """
+    vectors = vectors.filter("vec_id is not null")
+    repeated = stored(vectors.groupBy("vec_id").count().filter("count > 1").select("vec_id"), "repeated-vectors")
+    chosen = vectors.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return vectors.join(repeated, "vec_id", "left_anti").unionByName(chosen)
+
+
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     """Vectors packed by columns: dims, ids, matrix (dims x vectors, 64-bit). A block holds one vector length."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,15 +109,19 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFr
 
     ``vectors`` has vec_id and ``vector`` (whole numbers); ``is_query`` picks the queries.
     Columns: query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id, and
-    scores must fit 64 bits. Vectors of different lengths are never compared.
+    scores must fit 64 bits. Vectors of different lengths are never compared. Of rows with
+    the same vec_id one takes part (see ``one_row_each``).
     """
+    vectors = one_row_each(vectors.select("vec_id", "vector"))
     queries = stored(_blocks(vectors.filter(is_query), QUERIES_PER_BLOCK).select(
         F.monotonically_increasing_id().alias("block"), "dims", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries")),
         "query-blocks")
-    # Every block of queries meets every block of candidates of its vector length. Candidates are
-    # dealt out by the query block they are to meet, so that the blocks spread over the tasks.
-    meetings = _blocks(vectors, CANDIDATES_PER_BLOCK).join(queries.select("dims", "block"), "dims")
-    pairs = meetings.join(queries, ["dims", "block"])
+    # Every block of queries meets every block of candidates of its vector length. Candidates are dealt out by the
+    # query block they are to meet and by parts of bounded size, so no task reads the whole table.
+    parts = 1 + vectors.count() // (CANDIDATES_PER_BLOCK * BLOCKS_PER_TASK)
+    candidates = _blocks(vectors, CANDIDATES_PER_BLOCK).withColumn("part", F.crc32("ids") % parts)
+    meetings = candidates.join(queries.select("dims", "block"), "dims")
+    pairs = meetings.join(queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))), ["dims", "block", "part"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

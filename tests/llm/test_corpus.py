@@ -170,6 +170,28 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_are_taken_by_their_own_odds(spark):
+    rng = random.Random(6)
+    rows = [(i, "word " * rng.choice([1, 20, 300, 3_000]), rng.choice("abbb")) for i in range(3_000)] * 2  # every row is repeated
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    chance = {r.doc_id: r.u for r in docs.select("doc_id", mixing._chance().alias("u")).collect()}
+    found = {r.doc_id: r for r in mixing.mix_sources(docs).collect()}
+    for source in "ab":
+        texts = {i: text for i, text, s in rows if s == source}
+        size = 2 * sum(len(t) // 5 for t in texts.values())
+        share = found[next(iter(texts))].target / size
+        whole, rest = int(share), share % 1
+        pull = {i: 1000 * len(t) // (len(t) + 2_000) for i, t in texts.items()}
+        mean = 2 * sum(pull[i] * len(t) // 5 for i, t in texts.items()) / size
+        own = {i: rest + min(rest, 1 - rest) / 2 * (p - mean) / 1000 for i, p in pull.items()}
+        assert all(0 < p < 1 for p in own.values())
+        assert abs(2 * sum(p * len(texts[i]) / 5 for i, p in own.items()) - rest * size) < 1e-4 * size
+        order = sorted(texts, key=lambda i: chance[i] / (1 - chance[i]) / (own[i] / (1 - own[i])))
+        extra = [i for i in order if found[i].taken > whole * found[i].size]
+        assert extra == order[:len(extra)] and 0 < len(extra) < len(order)
+        assert abs(sum(2 * found[i].taken for i in texts) - found[order[0]].target) <= 6_000
+
+
 def test_archive_round_trip(spark):
     long = "<p>" + "é" * 100
     inside = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
@@ -185,6 +207,16 @@ def test_archive_round_trip(spark):
     assert warc.archive_digest(pages.limit(0)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 2)  # several parts
+    monkeypatch.setattr(vector_search, "BLOCKS_PER_TASK", 2)
+    rows = [(i, [i / 64, 1.0]) for i in range(30)] * 3 + [(29, [9.0, 9.0]), (None, [1.0, 1.0])]
+    found = vector_search.embedding_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert [(r.vec_id, r.score) for r in found.filter("query_id = 20").orderBy("rank").collect()] == [
+        (i, 20 * i + 4096) for i in range(29, 8, -1) if i != 20]
+    assert vector_search.embedding_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def _check_search(spark, vectors):
     odd = [(1000, None), (1001, [None] * 40), (1002, [float("nan")] * 40), (1003, [float("inf")] * 40)]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()] + odd, "vec_id long, embedding array<double>")

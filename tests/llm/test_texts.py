@@ -96,3 +96,11 @@ def test_a_long_word_in_capitals_takes_no_longer_than_others(spark):
     docs = spark.createDataFrame([(0, "A" * 100_000 + "a"), (1, "AB 1C2D É É9É Ab aBC A"), (2, "A" * 100_000)], "doc_id long, text string")
     found = docs.select("doc_id", quality_rules.text_statistics().alias("s")).select("doc_id", "s.n_capital_words")
     assert dict(map(tuple, found.collect())) == {0: 0, 1: 3, 2: 1}
+
+
+def test_words_in_one_bucket_are_one_feature(monkeypatch):
+    monkeypatch.setattr(quality_model, "WORD_BUCKETS", 8)
+    text = " ".join(f"w{i}" for i in range(1_000))
+    index, value = quality_model.features(text, 5.0)
+    own = len(quality_model.STRUCTURE)
+    assert list(index) == list(range(own + 8)) and abs((value[own:] ** 2).sum() - 1) < 1e-9
