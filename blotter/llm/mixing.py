@@ -75,8 +75,9 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     buckets = F.ceil(F.sqrt("n_docs"))
     ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * buckets))
     in_order = Window.partitionBy("source").orderBy("bucket")
-    starts = (ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-              .select("source", "bucket", (F.sum("words").over(in_order) - F.col("words")).alias("before")))
+    # Stored, because the join would else deal all documents out by source alone, as this window does.
+    starts = stored(ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+                    .select("source", "bucket", (F.sum("words").over(in_order) - F.col("words")).alias("before")), "mixing-buckets")
     inside = Window.partitionBy("source", "bucket").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     summed = (ranked.withColumn("upto", F.sum("size").over(inside)).alias("r")
               .join(starts.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.bucket") == F.col("s.bucket")))
