@@ -85,8 +85,9 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     # The document across the target is taken if that comes nearer to it.
     taken = F.col("before") + F.col("upto") - F.col("size") / 2 <= F.col("target") - F.col("whole") * F.col("source_size")
     last = summed.filter(taken).groupBy("source").agg(F.max("rank").alias("last"))
-    return (targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
-            .select("t.source", "source_size", "target", F.struct(*PLAN).alias("plan")))
+    plan = targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
+    # Stored, so that its size is known before documents are joined to it: a small plan is sent to them instead.
+    return stored(plan.select("t.source", "source_size", "target", F.struct(*PLAN).alias("plan")), "mixing-plan")
 
 
 # What a document's copies depend on beside its own length.
