@@ -19,6 +19,12 @@ def _cell(c: str, side: int) -> Column:
     return F.floor(F.col(c) / side)
 
 
+def _around(c: str, feet: int) -> Column:
+    """The two strips, twice as wide as ``feet``, that hold everything within ``feet`` of coordinate ``c``."""
+    own = _cell(c, 2 * feet)
+    return F.array(own, own + F.when(F.pmod(c, F.lit(2 * feet)) < feet, -1).otherwise(1))
+
+
 def near_repeats(typed: DataFrame, feet: int = NEAR_FEET) -> DataFrame:
     """How many complaints are followed by the same offense close by: (ofns_desc, n, n_soon, n_later).
 
@@ -27,8 +33,9 @@ def near_repeats(typed: DataFrame, feet: int = NEAR_FEET) -> DataFrame:
 
     Complaints only ask whether a follower exists, so busy spots need no list of pairs. The city is cut
     into cells so small that any two places in one are close. The dates on which a cell saw an offense
-    answer most complaints. Only those left over look at places in the cells around, in bins of two weeks,
-    and stop at the first match.
+    answer most complaints. Only those left over look at single places, in bins of two weeks, and stop at the
+    first match. For this the city is cut into squares twice as wide as the distance, so the surroundings of a place lie
+    in four of them: its own and those beyond the nearest sides.
     """
     side = int(feet / 2 ** 0.5)
     while 2 * side * side <= feet * feet:  # the largest whole side whose furthest corners are close
@@ -44,22 +51,18 @@ def near_repeats(typed: DataFrame, feet: int = NEAR_FEET) -> DataFrame:
         *where, "day", *(F.max("day").over(ahead.rangeBetween(*span)).isNotNull().alias(name) for name, span in (("soon", SOON), ("later", LATER))))
     spots = spots.join(own, [*where, "day"])
 
-    # How far apart places in two cells are at least decides which cells to look at.
-    reach = range(-(feet // side) - 1, feet // side + 2)
-    gap = lambda k: max(abs(k) * side - side + 1, 0)
-    around = [(a, b) for a in reach for b in reach if (a, b) != (0, 0) and gap(a) ** 2 + gap(b) ** 2 <= feet * feet]
     width = SOON[1] - SOON[0] + 1
-    others = spots.select(F.col("ofns_desc").alias("o"), F.col("cx").alias("ox"), F.col("cy").alias("oy"),
+    others = spots.select(F.col("ofns_desc").alias("o"), _cell("x", 2 * feet).alias("ox"), _cell("y", 2 * feet).alias("oy"),
                           F.floor(F.col("day") / width).alias("bin"), F.col("day").alias("other_day"), F.col("x").alias("x2"), F.col("y").alias("y2"))
     key = ["ofns_desc", "x", "y", "day"]
 
     def followed(name: str, span: tuple[int, int]) -> DataFrame:
-        """Spots without a follower in their own cell that have one in a cell around."""
+        """Spots without a follower in their own cell that have one elsewhere."""
         first, last = (F.floor((F.col("day") + d) / width) for d in span)
         asking = spots.filter(~F.col(name)).select(
-            *key, "cx", "cy", F.explode(F.sequence(first, last)).alias("bin")).select(
-            *key, "bin", "cx", "cy", F.inline(F.array(*(F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a, b in around)))).select(
-            *key, "bin", (F.col("cx") + F.col("dx")).alias("ox"), (F.col("cy") + F.col("dy")).alias("oy")).alias("p")
+            *key, F.explode(F.sequence(first, last)).alias("bin")).select(
+            *key, "bin", F.explode(_around("x", feet)).alias("ox")).select(
+            *key, "bin", "ox", F.explode(_around("y", feet)).alias("oy")).alias("p")
         q = others.alias("q")
         dx, dy = F.col("p.x") - F.col("q.x2"), F.col("p.y") - F.col("q.y2")
         match = ((F.col("p.ofns_desc") == F.col("q.o")) & (F.col("p.ox") == F.col("q.ox")) & (F.col("p.oy") == F.col("q.oy"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 
 from blotter.operators import clean
 from blotter.plans import jobs, places, spellings, timing
@@ -34,6 +35,21 @@ def test_near_repeats_count_each_complaint_once(spark):
     assert found == {("ROBBERY", 8, 4, 1), ("ARSON", 1, 0, 0)}
 
 
+def test_surroundings_lie_in_two_strips(spark):
+    found = spark.range(-25, 25).select("id", places._around("id", 5).alias("strips")).collect()
+    assert all(len(r.strips) == 2 and {(r.id + d) // 10 for d in range(-5, 6)} <= set(r.strips) for r in found)
+
+
+def test_near_repeats_equal_the_comparison_of_all_pairs(spark):
+    rng = random.Random(3)
+    spots = [(rng.choice("AB"), rng.randrange(-4_000, 4_000), rng.randrange(-4_000, 4_000), rng.randrange(150)) for _ in range(400)]
+    followed = lambda s, first, last: any(
+        s[0] == t[0] and first <= t[3] - s[3] <= last and (s[1] - t[1]) ** 2 + (s[2] - t[2]) ** 2 <= 1_000_000 for t in spots)
+    expected = {(o, sum(s[0] == o for s in spots), *(sum(s[0] == o and followed(s, *span) for s in spots) for span in ((1, 14), (15, 28)))) for o in "AB"}
+    rows = [dict(ofns_desc=o, x_coord_cd=x, y_coord_cd=y, cmplnt_fr_dt=_day(d)) for o, x, y, d in spots]
+    assert {tuple(r) for r in places.near_repeats(_rows(spark, rows)).collect()} == expected
+
+
 def test_squares_that_do_not_differ_have_no_score(spark):
     rows = [dict(x_coord_cd=x) for x in (0, 999, 1_000, 1_500, -1, -1_000, 9_000, 9_001)]
     found = places.significant_hotspots(_rows(spark, rows))
