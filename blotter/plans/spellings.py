@@ -37,7 +37,8 @@ def standard_labels(typed: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
     def key(labels: pd.Series) -> pd.Series:
         return labels.map(spelling_key)
 
-    keyed = counts.withColumn("key", key("label"))
+    # Spark moves filters on a deterministic key below the count, which would make a key for each cell.
+    keyed = counts.withColumn("key", key.asNondeterministic()("label"))
     own = keyed.filter("key = ''").select("column_name", "label", "n", F.col("label").alias("standard"))
     named = keyed.filter("key <> ''")
     standards = named.groupBy("column_name", "key").agg(F.min(F.struct(-F.col("n"), "label"))["label"].alias("standard"))

@@ -50,6 +50,15 @@ def test_near_repeats_equal_the_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in places.near_repeats(_rows(spark, rows)).collect()} == expected
 
 
+def test_labels_are_counted_before_their_names_are_compared(spark, monkeypatch):
+    compared, plain = spark.sparkContext.accumulator(0), spellings.spelling_key
+    monkeypatch.setattr(spellings, "spelling_key", lambda label: (compared.add(1), plain(label))[1])
+    labels = spark.range(600).selectExpr("if(id % 3 = 0, 'ROBBERY', 'Robbery') AS ofns_desc")
+    found = {tuple(r) for r in spellings.standard_labels(labels, ["ofns_desc"]).collect()}
+    assert found == {("ofns_desc", "ROBBERY", 200, "Robbery"), ("ofns_desc", "Robbery", 400, "Robbery")}
+    assert 0 < compared.value < 50
+
+
 def test_squares_that_do_not_differ_have_no_score(spark):
     rows = [dict(x_coord_cd=x) for x in (0, 999, 1_000, 1_500, -1, -1_000, 9_000, 9_001)]
     found = places.significant_hotspots(_rows(spark, rows))
