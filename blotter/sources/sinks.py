@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Complaints in one CSV file: cells may hold line breaks, so one task reads a whole file.
+CSV_ROWS = 100_000
+
+
 def _csv(writer, header: bool):
     return (
         writer.option("header", header)
@@ -20,14 +24,16 @@ def _csv(writer, header: bool):
 
 
 def write_cleaned(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """The cleaned table: CSV with a header line, every value quoted, nothing trimmed.
+    """The cleaned table: CSV with a header line in each file, every value quoted, nothing trimmed.
+
+    A file holds at most ``CSV_ROWS`` rows, so that reading is shared out however large the table is.
 
     CSV keeps no difference between a null and an empty cell: both are
     written as ``""`` and read back as null, and both are blank to every rule.
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        _csv(writer, header=True).csv(path)
+        _csv(writer, header=True).option("maxRecordsPerFile", CSV_ROWS).csv(path)
     else:
         writer.parquet(path)
 

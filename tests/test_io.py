@@ -73,3 +73,12 @@ def test_files_of_a_scope_keep_their_order(spark, scratch):
                 with open(f"{folder}/{file}") as lines:
                     keys += [int(line.split(",")[0].strip('"')) for line in list(lines)[header:]]
             assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_a_large_cleaned_table_is_read_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS", 10)
+    rows = [row(cmplnt_num=str(100000000 + i), ofns_desc='line\nbreak, "quoted"') for i in range(45)]  # made up for the test
+    sinks.write_cleaned(spark.createDataFrame(rows, schema.RAW_SCHEMA).coalesce(1), f"{scratch}/parts")
+    back = tables.read_columns(spark, f"{scratch}/parts")
+    assert len(back.inputFiles()) == 5
+    assert sorted(r.cmplnt_num for r in back.filter("ofns_desc like 'line\n%'").collect()) == sorted(str(100000000 + i) for i in range(45))
