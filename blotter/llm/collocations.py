@@ -36,6 +36,8 @@ UNKNOWN_LANGUAGE = "und"
 
 BLOCK_WORDS, HELD_WORDS = 1 << 18, 1 << 21
 PART_WORDS = 1 << 20
+#: Blocks in one stored file; each has up to 3 MB.
+FILE_BLOCKS = 8
 SLICE_BYTES = 1 << 21
 #: Bits of a key for its last word; the others number the frequent phrase before it.
 WORD_BITS = 28
@@ -294,7 +296,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
 
     Returns (phrases, languages): lang, words, n of each phrase; lang and its number of words.
     """
-    blocks = stored(word_blocks(docs), "word-blocks")
+    blocks = stored(word_blocks(docs), "word-blocks", FILE_BLOCKS)
     languages = stored(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_lang")), "language-words")
     total = languages.agg(F.sum("n_lang")).first()[0] or 0
     bits = max(1, int(total // PART_WORDS).bit_length())
@@ -310,7 +312,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
                 ids = np.append(0, _answered(batch.column(2)[row].as_py()))[np.frombuffer(batch.column(1)[row].as_py(), np.int32)]
                 yield _state_row(batch.column(0).slice(row, 1), ids, ids, ids > 0)
 
-    state = stored(blocks.select("block", "codes").join(_replies(merged), "block").mapInArrow(number, STATE), "numbered-blocks")
+    state = stored(blocks.select("block", "codes").join(_replies(merged), "block").mapInArrow(number, STATE), "numbered-blocks", FILE_BLOCKS)
     levels = [words]
     for n in range(2, longest + 1):
         merged = _with_starts(stored(_merged(_sections(state, n, bits), bits, least), f"phrases-{n}"), "part")
@@ -319,7 +321,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
         levels.append(stored(_frequent(merged).join(before, "prefix").join(last, "word_id")
                              .select("id", "lang", F.concat("words", "last").alias("words"), "n"), f"frequent-{n}"))
         if n < longest:
-            state = stored(_with_replies(state, _replies(merged), n), f"blocks-{n}")
+            state = stored(_with_replies(state, _replies(merged), n), f"blocks-{n}", FILE_BLOCKS)
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.union(level)

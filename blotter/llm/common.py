@@ -19,15 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, most_rows: int = 0) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
     Later steps start from the files: an expensive step runs once, and a lost
-    executor costs only the tasks that read them.
+    executor costs only the tasks that read them. A file ends after ``most_rows`` rows, if given: large
+    rows are held in memory until their file is full, and again when it is read.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", most_rows).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from blotter.llm import collocations, quotient_filter as qf
 from blotter.llm.common import read_table
@@ -83,6 +84,17 @@ def test_collocations_equal_plain_counting(spark, monkeypatch):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_no_file_holds_many_blocks(spark, monkeypatch):
+    docs = spark.range(400).selectExpr("'en' AS lang", "'one two three four five' AS text").coalesce(1)
+    tables, plain = {}, collocations.stored
+    monkeypatch.setattr(collocations, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(collocations, "stored", lambda df, name, *more: tables.setdefault(name, plain(df, name, *more)))
+    assert collocations.collocations(docs).count() == 2
+    for name in ("word-blocks", "numbered-blocks", "blocks-2", "blocks-3"):
+        files = tables[name].groupBy(F.input_file_name()).count().collect()
+        assert sum(r["count"] for r in files) == 45 and max(r["count"] for r in files) <= 8
+
+
 def test_collocations_of_whole_documents(spark, data_root):
     docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents")
     found = sorted(map(tuple, collocations.collocations(docs).collect()))
