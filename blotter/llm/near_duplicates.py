@@ -7,12 +7,10 @@
    with the bucket's two leaders only, so a bucket of n nodes makes at most 2n pairs.
 3. Pairs are kept if the similarity of the texts' distinct five-word runs is enough.
    Connected nodes form a class.
-4. Buckets whose other nodes are still in several classes elect four more leaders, those
-   with most links so far, who are paired with nodes of other classes. What is left after that is split by
-   further darts of the signature, in each band by others, and elects leaders again, until
-   each part holds one class. Pairs grow with the number of nodes, not with its square. Two similar
-   texts in a crowd of others that resemble them a little less share ten bands or so, and have to stay together in one
-   of them. ``full`` compares every two nodes of a bucket instead and loses no link, but its pairs grow with the square of a crowd.
+4. Buckets whose other nodes are still in several classes elect more leaders, four times as many each round, who
+   are paired with nodes of other classes until every two nodes of a bucket have been compared or share a class. No
+   similar pair is given up, so in a crowd of texts that resemble each other a little less, the comparisons grow with the
+   square of the crowd. They are spread over all tasks, and most of them only compare signatures.
 """
 
 from __future__ import annotations
@@ -30,8 +28,10 @@ from blotter.llm.dart_minhash import WordHashes, scramble, shingles, signature
 
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
-# Leaders that a crowded bucket elects at a time, and darts that it is first split by; then by twice as many each time.
-LEADERS, SPLIT = 4, 3
+# Leaders that a crowded bucket elects at first.
+LEADERS = 4
+# Darts out of BANDS * ROWS that agree at least in similar texts: fewer do in one of 600,000 pairs that are just similar enough.
+AGREEING = 96
 
 
 def signatures(rows: DataFrame) -> DataFrame:
@@ -106,14 +106,17 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
         F.col("similarity") >= least)
 
 
-def _split(members: DataFrame, darts: DataFrame, used: int, more: int) -> DataFrame:
-    """Members of crowded buckets with keys that also depend on ``more`` further darts, after their band and those ``used``."""
-    start = (F.col("band") + 1) * ROWS + used
-    own = F.transform(F.sequence(start, start + more - 1), lambda i: F.substring("darts", (i % (BANDS * ROWS)).cast("int") + 1, F.lit(1)))
-    return members.join(darts, "node").select("node", "band", F.xxhash64("key", own).alias("key"), "component")
+def _alike(led: DataFrame) -> DataFrame:
+    """The rows whose ``darts`` and ``leader_darts`` agree as often as those of similar texts do."""
+    @F.pandas_udf("boolean")
+    def agree(a: pd.Series, b: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(c), np.uint8).reshape(len(c), BANDS * ROWS) for c in (a, b))
+        return pd.Series((one == other).sum(axis=1) >= AGREEING)
 
+    return led.filter(agree("darts", "leader_darts"))
 
-def linked_nodes(first: DataFrame, texts: DataFrame, full: bool = False) -> tuple[DataFrame, DataFrame]:
+
+def linked_nodes(first: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links (a, b, similarity) that connect similar nodes, and the component of every linked node.
 
     ``first`` has node, bands and darts, ``texts`` node and text, a row for each node.
@@ -127,26 +130,24 @@ def linked_nodes(first: DataFrame, texts: DataFrame, full: bool = False) -> tupl
     links = compare(candidate_pairs(members))
     components = connected_components(links)
     rest = stored(_unsettled(_followers(members), components), "near-unsettled")
-    slots, used = LEADERS, 0
-    while used < (BANDS - 1) * ROWS and not rest.isEmpty():
+    slots = LEADERS
+    while not rest.isEmpty():
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        leaders = (rest.join(degrees, "node", "left")
-                   .groupBy("band", "key", F.pmod(F.xxhash64("node", F.lit(used)), F.lit(slots)).alias("slot"))
-                   .agg(F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node", "component")).alias("lead"))
-                   .select("band", "key", F.col("lead.node").alias("leader"), F.col("lead.component").alias("side")))
-        found = compare(_pairs(rest.join(leaders, ["band", "key"]).filter("component != side")))
+        leaders = stored(rest.join(degrees, "node", "left")
+                         .groupBy("band", "key", F.pmod(F.xxhash64("node", F.lit(slots)), F.lit(slots)).alias("slot"))
+                         .agg(F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node", "component")).alias("lead"))
+                         .select("band", "key", F.col("lead.node").alias("leader"), F.col("lead.component").alias("side")), "near-leaders")
+        darts = first.select("node", "darts")
+        led = (rest.join(darts, "node")
+               .join(leaders.join(darts.select(F.col("node").alias("leader"), F.col("darts").alias("leader_darts")), "leader"), ["band", "key"])
+               .filter("component != side"))
+        found = compare(_pairs(_alike(led)))
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
         led = leaders.select("band", "key", F.col("leader").alias("node"))
-        rest = _unsettled(rest.join(led, ["band", "key", "node"], "left_anti"), components)
-        if full:
-            slots *= 4
-        else:
-            more = min(used + SPLIT, (BANDS - 1) * ROWS - used)
-            rest = _unsettled(_split(rest, first.select("node", "darts"), used, more), components)
-            used += more
-        rest = stored(rest, "near-unsettled")
+        rest = stored(_unsettled(rest.join(led, ["band", "key", "node"], "left_anti"), components), "near-unsettled")
+        slots *= 4
     return links, components
 
 
@@ -155,13 +156,13 @@ def _numbered(docs: DataFrame, row: str) -> DataFrame:
     return stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-rows")
 
 
-def _classed(rows: DataFrame, full: bool = False) -> DataFrame:
+def _classed(rows: DataFrame) -> DataFrame:
     """``rows`` (row, doc_id, text) with their classes: row, doc_id, component, class_id, class_size, links."""
     signed = stored(signatures(rows), "near-signatures")
     nodes = signed.groupBy("node").agg(F.min("row").alias("row"))
     first = signed.join(nodes.select("row"), "row", "left_semi").select("node", "bands", "darts")
     texts = rows.select("row", "text").join(nodes, "row").select("node", "text")
-    links, joined = linked_nodes(first, texts, full)
+    links, joined = linked_nodes(first, texts)
     found = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     copies = signed.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     classed = (copies.join(joined, "node", "left").join(found, "node", "left")
@@ -172,17 +173,17 @@ def _classed(rows: DataFrame, full: bool = False) -> DataFrame:
     return signed.select("row", "doc_id", "node").join(by_node, "node").drop("node")
 
 
-def near_duplicates(docs: DataFrame, full: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of every document: doc_id, class_id (its smallest doc_id), class_size, links.
 
     ``links`` counts the different texts that the document's text was found similar to
     (copies of one text count once). Texts are compared by words, so white space makes no
     difference; texts without words, null included, are copies of one another. Every input
     row gives one output row, also if its doc_id is null or repeated; a class without any
-    doc_id has a null class_id. ``full`` compares crowds of merely related texts pair by pair.
+    doc_id has a null class_id.
     """
     rows = _numbered(docs.select(F.col("doc_id").cast("long"), "text"), "row")
-    return _classed(rows, full).select("doc_id", "class_id", "class_size", "links")
+    return _classed(rows).select("doc_id", "class_id", "class_size", "links")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:

@@ -88,6 +88,22 @@ def test_pairs_in_a_crowd_of_related_texts_are_found(spark, monkeypatch):
     assert sum(compared) < 0.5 * len(texts) ** 2 / 2
 
 
+def test_no_pair_in_a_crowd_of_related_texts_is_lost(spark):
+    rng = random.Random(7)
+    passage, texts = [f"w{i}" for i in range(300)], []
+    for k in range(400):  # all share 0.7 of their runs, every second one has a copy that is just similar enough
+        base = passage + [f"x{k}_{i}" for i in range(60)]
+        texts.append(" ".join(base))
+        if k % 2 == 0:
+            copy = list(base)
+            for at in rng.sample(range(5, 350, 6), 7):
+                copy[at] = f"y{k}_{at}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == _pairs_in_order(texts)
+
+
 def _pairs_in_order(texts):
     """The class of each text of a crowd in which a near copy directly follows its original."""
     runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
