@@ -7,10 +7,11 @@
    with the bucket's two leaders only, so a bucket of n nodes makes at most 2n pairs.
 3. Pairs are kept if the similarity of the texts' distinct five-word runs is enough.
    Connected nodes form a class.
-4. Buckets whose other nodes are still in several classes elect more leaders, four times as many each round, who
-   are paired with nodes of other classes until every two nodes of a bucket have been compared or share a class. No
-   similar pair is given up, so in a crowd of texts that resemble each other a little less, the comparisons grow with the
-   square of the crowd. They are spread over all tasks, and most of them only compare signatures.
+4. Texts of buckets whose other nodes are still in several classes are compared by their rarest runs. Two similar texts
+   always share a run among the first fifth of each, if all runs are ordered from rare to frequent; a passage that many texts
+   have in common comes last and brings none of them together. The text with the fewest rare runs is compared with
+   the others that share a run first, which joins the copies of one original; then all that may still be similar
+   and are not in one class yet. So no similar pair that shares a bucket is left in two classes.
 """
 
 from __future__ import annotations
@@ -28,37 +29,31 @@ from blotter.llm.dart_minhash import WordHashes, scramble, shingles, signature
 
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
-# Leaders that a crowded bucket elects at first.
-LEADERS = 4
-# Darts out of BANDS * ROWS that agree at least in similar texts: fewer do in one of 600,000 pairs that are just similar enough.
-AGREEING = 96
 
 
 def signatures(rows: DataFrame) -> DataFrame:
-    """For each of ``rows`` (row, doc_id, text): row, doc_id, node (a hash of its words), bands (a hash of each band), darts (a byte of each)."""
+    """For each of ``rows`` (row, doc_id, text): row, doc_id, node (a hash of its words), bands (a hash of each band)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import xxhash
 
         hashes = WordHashes()
         for batch in batches:
             node, keys = np.empty(len(batch), np.uint64), np.empty((len(batch), BANDS), np.uint64)
-            short = []
             for i, text in enumerate(batch["text"]):
                 runs = shingles(text, hashes)
                 node[i] = xxhash.xxh3_64_intdigest(runs.tobytes())
                 elements = np.unique(runs)
                 darts = signature(elements, np.ones(len(elements)), BANDS * ROWS).reshape(BANDS, ROWS)
-                short.append(darts.astype(np.uint8).tobytes())
                 key = np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
                     key = scramble(key + darts[:, k])
                 keys[i] = key
-            yield batch[["row", "doc_id", "named"]].assign(node=node.view(np.int64), bands=list(keys.view(np.int64)), darts=short)
+            yield batch[["row", "doc_id", "named"]].assign(node=node.view(np.int64), bands=list(keys.view(np.int64)))
 
     # Pandas would turn a column of ids with nulls into floats, which round large ids.
     whole = rows.select("row", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
-    signed = whole.mapInPandas(sign, "row long, doc_id long, named boolean, node long, bands array<bigint>, darts binary")
-    return signed.select("row", F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "node", "bands", "darts")
+    signed = whole.mapInPandas(sign, "row long, doc_id long, named boolean, node long, bands array<bigint>")
+    return signed.select("row", F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "node", "bands")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
@@ -67,10 +62,7 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     leaders = (members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                .filter("low < high"))
     led = members.join(leaders, ["band", "key"])
-    return _pairs(led.select("node", F.explode(F.array("low", "high")).alias("leader")).filter("node != leader"))
-
-
-def _pairs(led: DataFrame) -> DataFrame:
+    led = led.select("node", F.explode(F.array("low", "high")).alias("leader")).filter("node != leader")
     return led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
@@ -81,24 +73,30 @@ def _followers(members: DataFrame) -> DataFrame:
     return members.join(crowded, ["band", "key"]).filter("node != low AND node != high").select("node", "band", "key")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (node, band, key, component) of the buckets that hold more than one component."""
-    placed = (members.select("node", "band", "key").join(components, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-             .filter("first < last"))
-    return placed.join(mixed, ["band", "key"], "left_semi")
+def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``nodes`` with their component; a node without links is one of its own."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
 
+def _mixed(members: DataFrame, *bucket: str) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    mixed = members.groupBy(*bucket).agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first < last")
+    return members.join(mixed, [*bucket], "left_semi")
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough, with their similarity; ``texts`` has node and text."""
+
+def run_sets(texts: DataFrame) -> DataFrame:
+    """The distinct five-word runs of each of ``texts`` (node, text), hashed: node, runs."""
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "runs": [
                 np.unique((shingles(t, hashes) >> np.uint64(32)).astype(np.uint32)).view(np.int32) for t in batch["text"]]})
 
-    sets = texts.select("node", "text").mapInPandas(runs, "node long, runs array<int>")
+    return texts.select("node", "text").mapInPandas(runs, "node long, runs array<int>")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough, with their similarity; ``sets`` has node and runs."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b"))
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
@@ -106,48 +104,60 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
         F.col("similarity") >= least)
 
 
-def _alike(led: DataFrame) -> DataFrame:
-    """The rows whose ``darts`` and ``leader_darts`` agree as often as those of similar texts do."""
-    @F.pandas_udf("boolean")
-    def agree(a: pd.Series, b: pd.Series) -> pd.Series:
-        one, other = (np.frombuffer(b"".join(c), np.uint8).reshape(len(c), BANDS * ROWS) for c in (a, b))
-        return pd.Series((one == other).sum(axis=1) >= AGREEING)
+def rare_runs(sets: DataFrame) -> DataFrame:
+    """The rarest runs of each set, as many as it takes for two similar sets to have one in common.
 
-    return led.filter(agree("darts", "leader_darts"))
+    Columns: node, size (runs of the set), run, left (runs of the set from this one on that other sets have too). Runs of a
+    single set come first in the order, but only count: a set with too many of them is like no other and has no row.
+    """
+    each = sets.select("node", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    common = each.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
+    ordered = each.join(common, "run").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
+    # A similar set lacks at most a fifth of the runs. The small addend makes up for rounding.
+    spare = F.floor(F.col("size") * (1 - SIMILARITY) + 0.001).cast("int") - F.col("size") + F.size("common")
+    first = ordered.withColumn("spare", spare).filter("spare >= 0").select(
+        "node", "size", F.size("common").alias("n_common"), F.posexplode(F.slice("common", F.lit(1), F.col("spare") + 1)).alias("at", "rare"))
+    return first.select("node", "size", F.col("rare.run").alias("run"), (F.col("n_common") - F.col("at")).alias("left"))
+
+
+def _possible_pairs(members: DataFrame, central: bool) -> DataFrame:
+    """Distinct pairs (a < b) of different components that share a rare run and may be similar.
+
+    ``members`` has the columns of ``rare_runs`` and component. With ``central``, only pairs with the text of each run that has the
+    fewest rarer ones.
+    """
+    other = members
+    if central:
+        lead = F.max(F.struct((F.col("left") / F.col("size")).alias("share"), "node", "size", "left", "component")).alias("lead")
+        other = members.groupBy("run").agg(lead).select("run", "lead.*")
+    other = other.select("run", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "left", "component")))
+    # Similar sets share at least this many runs, all of them from the first common one on.
+    needed = (F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 0.001
+    met = members.join(other, "run").filter((F.col("component") != F.col("other_component")) & (F.least("left", "other_left") >= needed))
+    if not central:
+        met = met.filter("node < other_node")
+    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def linked_nodes(first: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links (a, b, similarity) that connect similar nodes, and the component of every linked node.
 
-    ``first`` has node, bands and darts, ``texts`` node and text, a row for each node.
+    ``first`` has node and bands, ``texts`` node and text, a row for each node. Nodes that are already connected are not compared again.
     """
-    def compare(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "near-candidates")
-        paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return stored(similar_pairs(pairs, texts.join(paired, "node", "left_semi")), "near-links")
-
     members = first.select("node", F.posexplode("bands").alias("band", "key"))
-    links = compare(candidate_pairs(members))
+    pairs = stored(candidate_pairs(members), "near-candidates")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = stored(similar_pairs(pairs, run_sets(texts.join(paired, "node", "left_semi"))), "near-links")
     components = connected_components(links)
-    rest = stored(_unsettled(_followers(members), components), "near-unsettled")
-    slots = LEADERS
-    while not rest.isEmpty():
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        leaders = stored(rest.join(degrees, "node", "left")
-                         .groupBy("band", "key", F.pmod(F.xxhash64("node", F.lit(slots)), F.lit(slots)).alias("slot"))
-                         .agg(F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node", "component")).alias("lead"))
-                         .select("band", "key", F.col("lead.node").alias("leader"), F.col("lead.component").alias("side")), "near-leaders")
-        darts = first.select("node", "darts")
-        led = (rest.join(darts, "node")
-               .join(leaders.join(darts.select(F.col("node").alias("leader"), F.col("darts").alias("leader_darts")), "leader"), ["band", "key"])
-               .filter("component != side"))
-        found = compare(_pairs(_alike(led)))
+    apart = _mixed(_placed(_followers(members), components), "band", "key").select("node").distinct()
+    sets = stored(run_sets(texts.join(apart, "node", "left_semi")), "near-runs")
+    rare = stored(rare_runs(sets), "near-rare-runs")
+    for central in (True, False):
+        rare = stored(_mixed(_placed(rare.drop("component"), components), "run"), "near-rare-runs")
+        found = stored(similar_pairs(stored(_possible_pairs(rare, central), "near-candidates"), sets), "near-links")
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
-        led = leaders.select("band", "key", F.col("leader").alias("node"))
-        rest = stored(_unsettled(rest.join(led, ["band", "key", "node"], "left_anti"), components), "near-unsettled")
-        slots *= 4
     return links, components
 
 
@@ -160,7 +170,7 @@ def _classed(rows: DataFrame) -> DataFrame:
     """``rows`` (row, doc_id, text) with their classes: row, doc_id, component, class_id, class_size, links."""
     signed = stored(signatures(rows), "near-signatures")
     nodes = signed.groupBy("node").agg(F.min("row").alias("row"))
-    first = signed.join(nodes.select("row"), "row", "left_semi").select("node", "bands", "darts")
+    first = signed.join(nodes.select("row"), "row", "left_semi").select("node", "bands")
     texts = rows.select("row", "text").join(nodes, "row").select("node", "text")
     links, joined = linked_nodes(first, texts)
     found = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))

@@ -102,6 +102,23 @@ def test_no_pair_in_a_crowd_of_related_texts_is_lost(spark):
     assert {tuple(r) for r in joined.select("node", "component").collect()} == {(40, 40), (41, 40)}
 
 
+def test_a_crowd_of_altered_copies_is_classed_without_comparing_all_pairs(spark, monkeypatch):
+    rng = random.Random(15)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for k in range(300):  # from 0.93 of the original's runs down to a third of them; the original itself is missing
+        copy = list(base)
+        for at in rng.sample(range(5, 145), rng.choice((1, 2, 3, 8, 12, 20))):
+            copy[at] = f"x{k}_{at}"
+        texts.append(" ".join(copy))
+    first = spark.createDataFrame([(k, [7]) for k in range(len(texts))], "node long, bands array<bigint>")
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    compared, plain = [], near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, *more: (compared.append(pairs.count()), plain(pairs, *more))[1])
+    found = {r.node: r.component for r in near_duplicates.linked_nodes(first, nodes)[1].collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == _classes(texts)
+    assert sum(compared) < 0.2 * len(texts) ** 2 / 2
+
+
 def _pairs_in_order(texts):
     """The class of each text of a crowd in which a near copy directly follows its original."""
     runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
