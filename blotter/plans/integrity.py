@@ -49,15 +49,17 @@ def latest_complaints(cleaned: DataFrame) -> DataFrame:
     One scan and one ``max`` over a (report date, row) struct: rows group by
     their number, and a blank-number row by its own row id (derived from its
     scan partition and position, so a recomputed partition gets the same
-    ids). The aggregate is partial, so a number repeated on a third of all
-    rows still reaches the shuffle as one row per task.
+    ids). Such a ``max`` sorts the rows of its task, so rows are spread
+    evenly first: a task's memory then does not depend on how large the input
+    files are. The aggregate is partial, so a number repeated on a third of all
+    rows still reaches the second shuffle as one row per task.
     """
     blank = is_blank("cmplnt_num")
     candidate = F.struct(parse_mdy_date("rpt_dt").alias("reported"),
                          F.struct(*[F.col(c) for c in schema.COLUMNS]).alias("row"))
-    keyed = cleaned.select(
+    keyed = cleaned.withColumn("_row_id", F.monotonically_increasing_id()).repartition("_row_id").select(
         F.when(~blank, F.col("cmplnt_num")).alias("_number"),
-        F.when(blank, F.monotonically_increasing_id()).alias("_blank_row"),
+        F.when(blank, F.col("_row_id")).alias("_blank_row"),
         candidate.alias("_candidate"),
     )
     latest = keyed.groupBy("_number", "_blank_row").agg(F.max("_candidate").alias("_latest"))

@@ -49,6 +49,11 @@ def test_raw_jobs_scan_once(spark, data_dir, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_latest_complaints_sorts_no_whole_input_part(spark, data_dir):
+    plan = plan_of(jobs.latest_complaints(spark, data_dir))
+    assert plan.rindex("Exchange") > plan.rindex("Sort ["), plan  # the rows are spread before any sort
+
+
 def test_quality_summary_shuffles_no_rows(spark, data_dir):
     plan = plan_of(jobs.quality_summary(spark, data_dir))
     assert "SinglePartition" in plan and "hashpartitioning" not in plan
