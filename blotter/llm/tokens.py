@@ -20,6 +20,8 @@ UNSAFE = re.compile(r"[\x1c-\x1f]")
 # the end. They can be cut before each of these, which takes a fraction of the time.
 CUT = "\0"
 UNEVEN = re.compile(r"\s\s(?:\s|\Z)|[^\S \n]|\0")
+# Whatever UNEVEN finds holds one of these. Looking for them is several times faster than the pattern.
+HINTS = [*(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"), CUT, "  ", " \n", "\n ", "\n\n"]
 
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -48,7 +50,7 @@ class Encoder:
     not added); most words recur, so few of them reach the tokenizer.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
@@ -79,7 +81,7 @@ class Encoder:
             return b""
         if any(s in text for s in self.special):
             return self._encode(text).tobytes()
-        if UNEVEN.search(text):  # which also finds every unsafe character
+        if any(map(text.__contains__, HINTS)) and UNEVEN.search(text):  # which also finds every unsafe character
             if UNSAFE.search(text):
                 return self._encode(text).tobytes()
             pieces = PIECE.findall(text)
@@ -87,10 +89,14 @@ class Encoder:
             pieces = text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n").split(CUT)
             if not pieces[0]:  # the text starts with white space
                 del pieces[0]
-        new = set(pieces).difference(self.known)
-        if new and len(self.known) + len(new) > self.remembered:
-            self.older, self.known, new = self.known, {}, set(pieces)
-        if new:
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            new = {pieces[i] for i in missing}
+            if len(self.known) + len(new) > self.remembered:
+                self.older, self.known = self.known, {}
             self.known.update((p, self.older[p]) for p in new if p in self.older)
             self._learn([p for p in new if p not in self.known])
-        return b"".join(map(self.known.__getitem__, pieces))
+            for i in missing:
+                found[i] = self.known[pieces[i]]
+        return b"".join(found)

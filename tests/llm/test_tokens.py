@@ -35,6 +35,13 @@ def test_encoder_equals_the_tokenizer(text):
     assert np.frombuffer(_encoder().encode(text), "<u4").tolist() == _plain().encode(text, add_special_tokens=False).ids
 
 
+def test_evenly_spaced_texts_need_no_pattern_search(monkeypatch):
+    encoder, text = tokens.Encoder(tokens.vocabulary(), remembered=5), "One line, of words.\nAnd one more line, of the same words."
+    monkeypatch.setattr(tokens, "UNEVEN", None)
+    for _ in range(3):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain().encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 10**6), max_size=300))
 def test_elias_fano_returns_every_number(gaps):
