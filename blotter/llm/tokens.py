@@ -23,6 +23,9 @@ UNEVEN = re.compile(r"\s\s(?:\s|\Z)|[^\S \n]|\0")
 # Whatever UNEVEN finds holds one of these. Looking for them is several times faster than the pattern.
 HINTS = [*(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"), CUT, "  ", " \n", "\n ", "\n\n"]
 
+# Between a letter or digit and these marks the tokenizer always cuts, so that a word has the same ids with and without them.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The text of a tokenizer file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
@@ -50,7 +53,7 @@ class Encoder:
     not added); most words recur, so few of them reach the tokenizer.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 690_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
@@ -66,14 +69,26 @@ class Encoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces. Words after white space are encoded in one go: far cheaper than one by one."""
-        together = [p for p in pieces if p[0] in " \n" and not p.isspace()]
-        self.known.update((p, self._encode(p).tobytes()) for p in set(pieces).difference(together))
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces. Marks at the end are encoded apart: most words recur with others or none."""
+        # Up to ɏ, letters and digits are the same in every version of Unicode.
+        marked = {p: word for p in pieces if (word := p.rstrip(MARKS)) != p and word[-1:].isalnum() and word[-1] <= "ɏ"}
+        marks = {p: p[len(word):] for p, word in marked.items()}
+        new = self._new(pieces.difference(marked).union(marked.values(), marks.values()))
+        # Words after white space are encoded in one go: far cheaper than one by one.
+        together = [p for p in new if p[0] in " \n" and not p.isspace()]
+        self.known.update([(p, self._encode(p).tobytes()) for p in new.difference(together)])
         ids = self._encode("".join(together))
         starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
         raw = ids.tobytes()
         self.known.update(zip(together, [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]))
+        self.known.update([(p, self.known[word] + self.known[marks[p]]) for p, word in marked.items()])
+
+    def _new(self, pieces: set[str]) -> set[str]:
+        """Those of the pieces that have no ids yet. Words that were known before move back."""
+        new = pieces.difference(self.known)
+        self.known.update([(p, self.older[p]) for p in new if p in self.older])
+        return new.difference(self.known)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text (null: none) as little-endian unsigned 32-bit integers."""
@@ -89,14 +104,9 @@ class Encoder:
             pieces = text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n").split(CUT)
             if not pieces[0]:  # the text starts with white space
                 del pieces[0]
-        found = list(map(self.known.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            new = {pieces[i] for i in missing}
+        if new := set(pieces).difference(self.known):
             if len(self.known) + len(new) > self.remembered:
                 self.older, self.known = self.known, {}
-            self.known.update((p, self.older[p]) for p in new if p in self.older)
-            self._learn([p for p in new if p not in self.known])
-            for i in missing:
-                found[i] = self.known[pieces[i]]
-        return b"".join(found)
+                new = set(pieces)
+            self._learn(self._new(new))
+        return b"".join(map(self.known.__getitem__, pieces))

@@ -42,6 +42,16 @@ def test_evenly_spaced_texts_need_no_pattern_search(monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain().encode(text, add_special_tokens=False).ids
 
 
+def test_known_words_are_not_encoded_again_for_the_marks_after_them(monkeypatch):
+    encoder, sent = tokens.Encoder(tokens.vocabulary()), []
+    encoder.encode("So few words. Here, déjà vu!")
+    library = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: sent.append(text) or library(text))
+    text = "So words, few. Here! déjà, vu."
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain().encode(text, add_special_tokens=False).ids
+    assert "".join(sent) == ""
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 10**6), max_size=300))
 def test_elias_fano_returns_every_number(gaps):
